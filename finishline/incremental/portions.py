@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from finishline.incremental.batches import AppendTable
 from finishline.operators.early import early_rows
+from finishline.operators.skew import spread
 from finishline.relational.aggregates import aggregate_rows, aggregate_visits
 from finishline.relational.definitions import Feature
-from finishline.relational.matrix import rows_for, side_by_side, split_by_grain, visits_for
+from finishline.relational.matrix import join_passes, passes, rows_for, split_by_grain, visits_for
 from finishline.schema import EARLY_WINDOW
 from finishline.session import run_for_each
 from finishline.sources.workspace import Workspace
@@ -63,9 +64,9 @@ class PortionedFeatureJob:
 
         def store(portion: int) -> None:
             own = F.col("portion") == portion
-            blocks = [aggregate_visits(visits.filter(own), by_visit)] if by_visit else []
-            blocks += [aggregate_rows(rows_for(early.filter(own), course, by_row), by_row)] if by_row else []
-            matrix = side_by_side(blocks, self.features).withColumn("run_no", F.lit(run_no))
+            blocks = [aggregate_visits(spread(visits.filter(own), "user_id"), part) for part in passes(by_visit)]
+            blocks += [aggregate_rows(rows_for(early.filter(own), course, part), part) for part in passes(by_row)]
+            matrix = join_passes(blocks, self.features).withColumn("run_no", F.lit(run_no))
             self._finished.append(f"portion-{portion}-run-{run_no}", matrix)
 
         run_for_each(self.workspace.spark, store, due)

@@ -7,7 +7,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +48,24 @@ class ForestSettings:
     seed: int = DEFAULT_SEED
 
 
+class _Forest(RandomForestClassificationModel):
+    """A fitted forest that wraps its trees in Python objects only on request.
+
+    The base class does so while it is constructed, which holds the interpreter for about a second
+    per fit and keeps concurrent fits waiting.
+    """
+
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        """The single trees."""
+        return super().trees
+
+
+class _ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _Forest:
+        return _Forest(java_model)
+
+
 def grow_forest(
     vectors: DataFrame, class_sizes: dict[bool, int], settings: ForestSettings
 ) -> RandomForestClassificationModel:
@@ -54,7 +76,7 @@ def grow_forest(
     # exactly, so the order in which tasks finish cannot change a split.
     label = F.col(LABEL).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     weight = class_weight(class_sizes).cast("float").alias("weight")
-    return RandomForestClassifier(
+    return _ForestClassifier(
         featuresCol=VECTOR,
         weightCol="weight",
         probabilityCol="_probability",

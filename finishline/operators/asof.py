@@ -3,32 +3,37 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finishline.functions.actions import UNKNOWN_RANK, action_bit, action_order
 from finishline.functions.clock import MICROS_PER_SECOND, epoch_micros, period_number, period_start
+from finishline.operators.matrices import stack
 from finishline.operators.ordered import running_totals, totals_asof
+from finishline.operators.skew import Stage, lookup_join, unstaged
 from finishline.operators.steps import early_passes, pass_rate, pass_score
 from finishline.schema import ACTIONS, DAY, EARLY_WINDOW, HOUR
 
 
 class _Statistic(NamedTuple):
     formula: str
-    totals: tuple[str, ...]
+    inputs: tuple[str, ...]
 
 
-# What is tracked along a step's timeline, and how two stretches of it combine.
+# What is added up along a step's timeline, and how two stretches of it combine.
 _TOTALS = {
     "rows": F.sum,
     "users": F.sum,
     "actions": F.bit_or,
     "earliest": F.min,
     "latest": F.max,
-    "last_row": F.max,
-    "leader": F.max,
+    "standing": F.max,
     **dict.fromkeys(ACTIONS, F.sum),
 }
+# A user's standing orders by their rows and then by the smaller id. As one number, unlike a struct,
+# it can be aggregated without sorting.
+_STANDING = f"cast(rows AS decimal(16, 0)) * {2**64} - user_id"
+_STANDING_USER = f"bigint(pmod({2**63} - standing, {2**64}) - {2**63})"
 _ROWS_PER_ACTION = f"array({', '.join(ACTIONS)})"
 _STATISTICS = {
     "asof_rows": _Statistic("coalesce(rows, 0)", ("rows",)),
@@ -37,18 +42,25 @@ _STATISTICS = {
     "asof_avg_gap": _Statistic("try_divide(latest - earliest, rows - 1)", ("rows", "earliest", "latest")),
     "asof_since_first": _Statistic("timestamp - earliest", ("earliest",)),
     "asof_since_last": _Statistic("timestamp - latest", ("latest",)),
-    "asof_mode_user": _Statistic("~leader.inverted_user", ("leader",)),
-    "asof_last_user": _Statistic("last_row.user_id", ("last_row",)),
+    "asof_mode_user": _Statistic(_STANDING_USER, ("standing",)),
+    "asof_last_user": _Statistic("last_user", ("last_user",)),
     "asof_mode_action": _Statistic(
         f"int(array_position({_ROWS_PER_ACTION}, nullifzero(array_max({_ROWS_PER_ACTION}))) - 1)", ACTIONS
     ),
-    "asof_last_action": _Statistic(f"nullif(last_row.action_order, {UNKNOWN_RANK})", ("last_row",)),
+    "asof_last_action": _Statistic(f"nullif(last_action, {UNKNOWN_RANK})", ("last_action",)),
 }
 
 ASOF_MEASURES = ("asof_rows", "asof_users", "asof_actions", "asof_avg_gap", "asof_since_first", "asof_since_last")
 ASOF_USERS = ("asof_mode_user", "asof_last_user")
 ASOF_ACTION_RANKS = ("asof_mode_action", "asof_last_action")
 
+_PAIR = ["step_id", "user_id"]
+
+
+def _first_times(rows: DataFrame, *extra_keys: str) -> DataFrame:
+    """When each user first appears on each step. Counting these rows counts distinct users or steps."""
+    return rows.groupBy(*_PAIR, *extra_keys).agg(F.min("timestamp").alias("timestamp"))
+
 
 def _traffic(interactions: DataFrame) -> DataFrame:
     """What each row adds to its step's timeline by itself."""
@@ -59,51 +71,65 @@ def _traffic(interactions: DataFrame) -> DataFrame:
         action_bit().alias("actions"),
         F.col("timestamp").alias("earliest"),
         F.col("timestamp").alias("latest"),
-        F.struct("timestamp", "user_id", action_order().alias("action_order")).alias("last_row"),
+        F.col("user_id").alias("last_user"),
+        action_order().alias("last_action"),
         *(F.expr(f"if(action = '{action}', 1, 0) AS {action}") for action in ACTIONS),
     )
 
 
-def _first_times(rows: DataFrame, *extra_keys: str) -> DataFrame:
-    """When each user first appears on each step. Counting these rows counts distinct users or steps."""
-    return rows.groupBy("step_id", "user_id", *extra_keys).agg(F.min("timestamp").alias("timestamp"))
+def _contenders(interactions: DataFrame) -> DataFrame:
+    """The steps' users who can ever have had the most rows there: usually a handful per step.
 
+    Whoever does not reach, even in the end, the rows of someone who had already left the step for
+    good when they arrived was never in the lead. Leaving them out changes no result.
+    """
+    stays = interactions.groupBy(*_PAIR).agg(
+        F.count("*").alias("rows"), F.min("timestamp").alias("arrived"), F.max("timestamp").alias("left")
+    )
+    hours = F.array(period_number("arrived", HOUR), period_number("left", HOUR))
+    ends = stays.select(*_PAIR, "rows", F.posexplode(hours).alias("has_left", "hour"))
+    earlier_hours = Window.partitionBy("step_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    records = (
+        ends.groupBy("step_id", "hour")
+        .agg(F.max(F.when(F.col("has_left") == 1, F.col("rows"))).alias("record"))
+        .withColumn("record", F.coalesce(F.max("record").over(earlier_hours), F.lit(0)))
+    )
+    arrivals = ends.filter(F.col("has_left") == 0).join(records, ["step_id", "hour"])
+    return arrivals.filter(F.col("rows") >= F.col("record")).select(*_PAIR)
 
-def _leaders(interactions: DataFrame) -> DataFrame:
-    """Each user's rows on a step so far. Counts only grow, so their running maximum is the modal user."""
-    keys = ["step_id", "user_id"]
-    per_second = interactions.groupBy(*keys, "timestamp").agg(F.count("*").alias("rows"))
-    so_far = running_totals(per_second, keys, ["timestamp"], period_number("timestamp", DAY), {"rows": F.sum})
-    leader = F.struct("rows", F.bitwise_not("user_id").alias("inverted_user"))
-    return so_far.select("step_id", "timestamp", leader.alias("leader"))
 
+def _standings(interactions: DataFrame, stage: Stage) -> DataFrame:
+    """Each contender's standing on a step over time. It only grows, so the best one so far is the modal user's."""
+    contending = lookup_join(interactions, stage(_contenders(interactions)), _PAIR)
+    per_second = contending.groupBy(*_PAIR, "timestamp").agg(F.count("*").alias("rows"))
+    so_far = running_totals(per_second, _PAIR, ["timestamp"], period_number("timestamp", DAY), {"rows": F.sum})
+    return so_far.selectExpr("step_id", "timestamp", f"{_STANDING} AS standing")
 
-def step_statistics(interactions: DataFrame, visits: DataFrame, statistics: Sequence[str]) -> DataFrame:
-    """For each distinct ``(step_id, cutoff)`` of ``visits``, statistics of all users' rows on the step by then.
+
+def with_step_statistics(
+    visits: DataFrame, interactions: DataFrame, names: Sequence[str], stage: Stage = unstaged
+) -> DataFrame:
+    """To rows with a ``step_id`` and a ``cutoff``, add statistics of all users' rows on the step up to then.
 
     ``asof_mode_user`` has the most rows, the smallest id on ties; ``asof_last_user`` has the latest
-    row, the largest id on ties. The modal and the last action are given by rank.
+    row, the largest id on ties. The modal and the last action are ranks, and break ties likewise.
     """
-    totals = {name: _TOTALS[name] for statistic in statistics for name in _STATISTICS[statistic].totals}
-    changes = _traffic(interactions)
-    if "users" in totals:
-        arrivals = _first_times(interactions).withColumn("users", F.lit(1))
-        changes = changes.unionByName(arrivals, allowMissingColumns=True)
-    if "leader" in totals:
-        changes = changes.unionByName(_leaders(interactions), allowMissingColumns=True)
-
-    known = totals_asof(changes, visits.selectExpr("step_id", "cutoff AS timestamp"), "step_id", totals)
-    return known.selectExpr(
-        "step_id", "timestamp AS cutoff", *(f"{_STATISTICS[name].formula} AS {name}" for name in statistics)
-    )
-
-
-def with_step_statistics(visits: DataFrame, interactions: DataFrame, statistics: Sequence[str]) -> DataFrame:
-    """Add :func:`step_statistics` to rows that have a ``step_id`` and a ``cutoff``."""
-    if not statistics:
+    if not names:
         return visits
-    known = step_statistics(interactions, visits, statistics)
-    return visits.join(known, ["step_id", "cutoff"], "left").select(*visits.columns, *statistics)
+    inputs = list(dict.fromkeys(column for name in names for column in _STATISTICS[name].inputs))
+    changes = [_traffic(interactions)]
+    if "users" in inputs:
+        changes.append(_first_times(interactions).withColumn("users", F.lit(1)))
+    if "standing" in inputs:
+        changes.append(_standings(interactions, stage))
+
+    totals = {column: _TOTALS[column] for column in inputs if column in _TOTALS}
+    latest = [column for column in inputs if column not in totals]
+    instants = visits.select("step_id", F.col("cutoff").alias("timestamp"))
+    known = totals_asof(stack(changes), instants, "step_id", totals, latest).selectExpr(
+        "step_id", "timestamp AS cutoff", *(f"{_STATISTICS[name].formula} AS {name}" for name in names)
+    )
+    return visits.join(known, ["step_id", "cutoff"], "left").select(*visits.columns, *names)
 
 
 def with_lagging_step_counts(visits: DataFrame, interactions: DataFrame, period: int = 6 * HOUR) -> DataFrame:

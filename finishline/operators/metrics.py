@@ -20,9 +20,8 @@ def usable_score() -> Column:
     return F.when(F.col(SCORE).between(0, 1), F.col(SCORE))
 
 
-def _class_counts(score: Column) -> list[Column]:
-    counted = score.isNotNull()
-    return [F.count_if(counted & F.col(LABEL)).alias("positives"), F.count_if(counted & ~F.col(LABEL)).alias("negatives")]
+def _classes() -> dict[str, Column]:
+    return {"positives": F.col(LABEL), "negatives": ~F.col(LABEL)}
 
 
 def _merge_ranges(ranges: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -44,13 +43,17 @@ def _pairs() -> Column:
     return F.col("positives").cast("double") * F.col("negatives")
 
 
+def _share_won() -> Column:
+    return F.try_divide(F.least("wins", _pairs()), _pairs())
+
+
 def _tied_scores(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     """The narrowest score ranges: a row per distinct ``value``, whose pairs are ties and count half."""
     value = F.col("value")
     return (
         scored.select(*by, LABEL, F.nanvl(F.col(score).cast("double"), F.lit(None)).alias("value"))
         .groupBy(*by, "value")
-        .agg(*_class_counts(value))
+        .agg(*(F.count_if(value.isNotNull() & member).alias(name) for name, member in _classes().items()))
         .withColumns({"wins": _pairs() / 2, "distinct_values": F.expr("int(positives + negatives > 0)")})
     )
 
@@ -68,7 +71,7 @@ def roc_auc(scored: DataFrame, by: Sequence[str], score: str = SCORE) -> DataFra
     ranges = _tied_scores(scored, by, score).withColumn("fine", (F.signum(value) * magnitude * 2**32).cast("long"))
     ranges = _merge_ranges(ranges, [*by, "fine"], "value").withColumn("coarse", F.shiftright("fine", 22))
     groups = _merge_ranges(_merge_ranges(ranges, [*by, "coarse"], "fine"), by, "coarse")
-    return groups.withColumn("auc", F.try_divide("wins", _pairs())).drop("wins")
+    return groups.withColumn("auc", _share_won()).drop("wins")
 
 
 def approximate_roc_auc(scored: DataFrame, by: Sequence[str], quantiles: int = 500) -> DataFrame:
@@ -82,19 +85,15 @@ def approximate_roc_auc(scored: DataFrame, by: Sequence[str], quantiles: int = 5
         F.count(score).alias("rows"), F.percentile_approx(score, shares, 20 * quantiles).alias("values")
     )
     # Every quantile stands for the same share of its class, so it can carry the class size as its weight.
-    weights = {"positives": F.col(LABEL), "negatives": ~F.col(LABEL)}
     points = (
-        sketches.withColumn("value", F.explode_outer("values"))
-        .repartition(*by)
+        sketches.repartition(*by)
+        .withColumn("value", F.explode_outer("values"))
         .groupBy(*by, "value")
-        .agg(*(F.sum(F.when(member, F.col("rows")).otherwise(0)).alias(name) for name, member in weights.items()))
+        .agg(*(F.sum(F.when(member, F.col("rows")).otherwise(0)).alias(name) for name, member in _classes().items()))
         .withColumns({"wins": _pairs() / 2, "distinct_values": F.lit(1)})
     )
-    return _merge_ranges(points, by, "value").select(
-        *by,
-        *(F.expr(f"{name} div {quantiles}").alias(name) for name in weights),
-        F.least(F.lit(1.0), F.try_divide("wins", _pairs())).alias("auc"),
-    ).withColumn("auc", F.when(_pairs() > 0, F.col("auc")))
+    sizes = (F.expr(f"{name} div {quantiles}").alias(name) for name in _classes())
+    return _merge_ranges(points, by, "value").select(*by, *sizes, _share_won().alias("auc"))
 
 
 def confusion_counts(scored: DataFrame, by: Sequence[str], threshold: float = 0.5) -> DataFrame:

@@ -19,47 +19,66 @@ Merge = Callable[[str], Column]
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, totals: Mapping[str, Merge]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    totals: Mapping[str, Merge],
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Replace each column in ``totals`` by its aggregate over the key's rows up to the current one.
 
-    ``order`` must identify a row within its key, and ``block`` must never decrease along it.
+    ``order`` must identify a row within its key, and ``block`` must never decrease along it. All
+    rows count, but only the ``wanted`` ones, by default all, are returned.
     """
-    rows = rows.withColumn("_block", block)
+    rows = rows.withColumns({"_block": block, "_wanted": F.lit(True) if wanted is None else wanted})
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
         rows.groupBy(*keys, "_block")
-        .agg(*(merge(name).alias(name) for name, merge in totals.items()))
-        .select(*keys, "_block", *(merge(name).over(earlier_blocks).alias(name) for name, merge in totals.items()))
+        .agg(F.max("_wanted").alias("_wanted"), *(merge(name).alias(name) for name, merge in totals.items()))
+        .withColumns({name: merge(name).over(earlier_blocks) for name, merge in totals.items()})
+        .filter("_wanted")
     )
     so_far = Window.partitionBy(*keys, "_block").orderBy("_own", *order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.withColumn("_own", F.lit(True))
         .unionByName(inherited.withColumn("_own", F.lit(False)), allowMissingColumns=True)
         .withColumns({name: merge(name).over(so_far) for name, merge in totals.items()})
-        .filter("_own")
-        .drop("_block", "_own")
+        .filter(F.col("_own") & F.col("_wanted"))
+        .drop("_block", "_own", "_wanted")
     )
 
 
 def totals_asof(
-    changes: DataFrame, instants: DataFrame, key: str, totals: Mapping[str, Merge], block_seconds: int = DAY
+    changes: DataFrame,
+    instants: DataFrame,
+    key: str,
+    totals: Mapping[str, Merge],
+    latest: Sequence[str] = (),
+    block_seconds: int = DAY,
 ) -> DataFrame:
     """As-of aggregate: for each distinct ``(key, timestamp)`` of ``instants``, the key's changes up to then.
 
+    Columns in ``totals`` are merged over all those changes. Columns in ``latest`` give their largest
+    value in the last second that has one. Both are null at an instant before the key's first change.
+
     Changes and instants meet on one timeline with a row per key and second, so the cost grows with
-    their sum and not with their product, and a window holds at most ``block_seconds`` rows. Totals
-    are null at an instant before the key's first change.
+    their sum and not with their product, and a window holds at most ``block_seconds`` rows.
     """
     asked = instants.select(key, "timestamp", F.lit(True).alias("_asked"))
+    per_second = {**totals, **dict.fromkeys([*latest, "_asked"], F.max)}
+    times = {f"_time_of_{name}": F.when(F.col(name).isNotNull(), F.col("timestamp")) for name in latest}
     timeline = (
-        changes.select(key, "timestamp", *totals)
+        changes.select(key, "timestamp", *totals, *latest)
         .unionByName(asked, allowMissingColumns=True)
         .groupBy(key, "timestamp")
-        .agg(F.max("_asked").alias("_asked"), *(merge(name).alias(name) for name, merge in totals.items()))
+        .agg(*(merge(name).alias(name) for name, merge in per_second.items()))
+        .withColumns(times)
     )
+    newest = dict.fromkeys(latest, lambda name: F.max_by(name, f"_time_of_{name}"))
+    merges = {**totals, **newest, **dict.fromkeys(times, F.max)}
     block = period_number("timestamp", block_seconds)
-    return running_totals(timeline, [key], ["timestamp"], block, totals).filter("_asked").drop("_asked")
+    return running_totals(timeline, [key], ["timestamp"], block, merges, F.col("_asked")).drop("_asked", *times)
 
 
 def predecessors(rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[str]) -> DataFrame:

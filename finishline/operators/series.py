@@ -73,7 +73,8 @@ def action_channels(interactions: DataFrame, levels: Mapping[str, int] = RANK_LE
 
 def _words(interactions: DataFrame) -> DataFrame:
     """Per user and word: a bit per point in ``present``, and per channel a bit where its action occurred."""
-    points = _points(interactions).withColumn("place", F.lit(1))
+    # Every point counts 1. Deriving that from ``actions`` lets the count and the words share one shuffle.
+    points = _points(interactions).withColumn("place", (F.col("actions") >= 0).cast("int"))
     placed = running_totals(points, ["user_id"], ["timestamp"], period_number("timestamp", DAY), {"place": F.sum})
     first_word = f"greatest(place - 1 - {_REACH}, 0) div {_WORD_POINTS}"
     last_word = f"(place - 1) div {_WORD_POINTS}"
@@ -127,7 +128,8 @@ def series_matrix(statistics: DataFrame) -> DataFrame:
     """Statistics per user and channel as one row per user, with the columns ``SERIES_FEATURES``."""
     entries = F.collect_list(F.struct("channel", F.struct(*SERIES_STATISTICS)))
     cells = [f"channels['{name}'].{stat} AS {name}__{stat}" for name in ACTIONS for stat in SERIES_STATISTICS]
-    return statistics.groupBy("user_id").agg(F.map_from_entries(entries).alias("channels")).selectExpr("user_id", *cells)
+    by_user = statistics.groupBy("user_id").agg(F.map_from_entries(entries).alias("channels"))
+    return by_user.selectExpr("user_id", *cells)
 
 
 def series_by_channel(matrix: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Building blocks for data in which one user, step or repeated row can hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, Row
@@ -11,12 +11,40 @@ from finishline.errors import DataError
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 COPIES_PER_CHUNK = 50_000
+MIN_PARTITION_INPUT_BYTES, MAX_PARTITION_INPUT_BYTES = 512 << 10, 32 << 20
+
+# Stores an intermediate table and reads it back, as ``Workspace.stage`` does. Spark then knows its size.
+Stage = Callable[[DataFrame], DataFrame]
+
+
+def unstaged(table: DataFrame) -> DataFrame:
+    """The ``Stage`` that stores nothing and leaves the table part of the plan."""
+    return table
+
+
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(table._jdf.queryExecution().optimizedPlan()) <= limit
+
+
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Partition by ``key`` ahead of work that multiplies the rows.
+
+    Adaptive execution would size these partitions by their few bytes and leave cores idle. Their
+    number follows the size of the input files instead: it grows fast until all cores have work, and
+    slowly from there to ``spark.sql.shuffle.partitions``.
+    """
+    spark = table.sparkSession
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    size = max(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size()))
+    for_cores = min(size // MIN_PARTITION_INPUT_BYTES + 1, spark.sparkContext.defaultParallelism)
+    for_size = min(size // MAX_PARTITION_INPUT_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return table.repartition(max(for_cores, for_size, 2), key)
 
 
 def lookup_join(

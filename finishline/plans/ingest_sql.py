@@ -4,6 +4,7 @@ from finishline.plans.shared_sql import each
 from finishline.schema import LOG_NUMBERS
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+_NUMBER = "try_cast(regexp_extract(fields[list_position(names, '#')], '^[0-9]{1,18}$') AS BIGINT) AS #"
 
 PARSED_FILES = rf"""
 WITH split AS (
@@ -21,7 +22,7 @@ WITH split AS (
     FROM fields WHERE line_no = 1
 ), body AS (
     SELECT delivery_id, log,
-        {each("try_cast(regexp_extract(fields[list_position(names, '#')], '^[0-9]{1,18}$') AS BIGINT) AS #", LOG_NUMBERS)},
+        {each(_NUMBER, LOG_NUMBERS)},
         nullif(fields[list_position(names, if(log = 'event', 'action', 'submission_status'))], '') AS action,
         len(fields) = len(names) AS complete
     FROM fields JOIN headers USING (delivery_id) WHERE line_no > 1 AND line <> ''

@@ -78,11 +78,11 @@ def step_scores_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return asof.leak_free_step_scores(Tables(spark, data_dir).interactions())
 
 
-def step_stats_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def step_stats_asof(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """For each step that a user touched early, everyone's traffic on it up to that user's cutoff."""
-    interactions = Tables(spark, data_dir).interactions()
+    interactions, workspace = Tables(spark, data_dir).interactions(), Workspace.open(spark, work_dir)
     statistics = asof.ASOF_MEASURES + asof.ASOF_USERS
-    return asof.with_step_statistics(_steps_touched_early(interactions), interactions, statistics)
+    return asof.with_step_statistics(_steps_touched_early(interactions), interactions, statistics, workspace.stage)
 
 
 def approx_step_stats_asof(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ FROM stacked GROUP BY step_id"""
 
 TRAINING_WEIGHTS = f"(SELECT step_id, step_weight FROM ({STEP_FUNNEL}))"
 
-STORED_STEP_WEIGHTS = f"SELECT unnest([1, 2]) AS call_no, *, unnest([false, true]) AS from_store FROM {TRAINING_WEIGHTS}"
+STORED_STEP_WEIGHTS = f"""
+SELECT unnest([1, 2]) AS call_no, *, unnest([false, true]) AS from_store FROM {TRAINING_WEIGHTS}"""
 
 USER_STEP_COUNTS = f"""{TRAINING_LOGS}
 SELECT user_id, step_id, {each("count(*) FILTER (action = '#') AS #", ACTIONS)},

@@ -18,7 +18,8 @@ EXPORT_FEATURE_MATRIX = f"""
 SELECT * EXCLUDE (cohort, referrals, legacy_index) REPLACE ({each("nullif(#, '') AS #", ["device", "goal_note"])})
 FROM {_POOLED} WHERE cohort = 'train'"""
 
-LOAD_FEATURES_MEAN_FILLED = f"SELECT * REPLACE ({each('coalesce(#, avg(#) OVER (), 0) AS #', _MEASURES)}) FROM {_POOLED}"
+LOAD_FEATURES_MEAN_FILLED = f"""
+SELECT * REPLACE ({each("coalesce(#, avg(#) OVER (), 0) AS #", _MEASURES)}) FROM {_POOLED}"""
 
 LOAD_FEATURES_CONSTANT_FILLED = f"""
 SELECT cohort, user_id, {each("coalesce(#, -1) AS #", _LISTED)},

@@ -4,28 +4,39 @@ All skip missing values except ``percent_true``, for which missing is false, and
 reports it. ``count``, ``sum``, ``num_unique`` and ``percent_true`` are 0 without values and the rest
 null. ``std`` is that of a sample, ``skew`` is bias-corrected, ``median`` is exact, ``mode`` takes the
 smallest on ties, and ``trend`` is a slope per day.
+
+Most features are ``MOMENTS`` of numbers. Side by side they would need hundreds of running sums, too
+many for whole-stage code generation. So their operands are turned into rows, reduced by one narrow
+aggregate, and only then turned back into columns.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finishline.functions import statistics
-from finishline.functions.actions import action_name, action_order, action_rank
-from finishline.functions.clock import calendar_parts, distance_to_cutoff
-from finishline.relational.definitions import ACTION_OPERANDS, Feature
+from finishline.functions.actions import action_name
+from finishline.relational.definitions import ACTION_OPERANDS, OPERANDS, Condition, Feature
 from finishline.relational.visits import VISIT_TOTALS, total_column
 from finishline.schema import DAY
 
+MOMENTS = ("sum", "mean", "percent_true", "std", "skew", "trend")
+_CENTRED = ("std", "skew", "trend")
+_ZERO_WITHOUT_VALUES = ("sum", "percent_true")
+# Up to this many results still fit side by side into generated code.
+_NARROW = 48
+
 # The visit totals that an aggregate needs besides ``rows``.
 _EXTRA_TOTALS = {
     "avg_time_between": ("oldest", "newest"),
     "time_since_first": ("oldest",),
     "time_since_last": ("newest",),
-    "trend": ("age_sum", "age_squares"),
+    "trend": ("age_sum", "age_variance"),
 }
 
+Formula = Callable[[Feature], str]
+
 
 def totals_needed(features: Iterable[Feature]) -> list[str]:
     """Those of ``VISIT_TOTALS`` that the features are computed from."""
@@ -33,104 +44,147 @@ def totals_needed(features: Iterable[Feature]) -> list[str]:
     return [total for total in VISIT_TOTALS if total in needed]
 
 
+def _columns(condition: Condition | None, *totals: str) -> list[str]:
+    return [total_column(total, condition) for total in totals]
+
+
 def _over_visits(feature: Feature) -> str:
-    value, offset = feature.operand, f"offset__{feature.operand}"
-    rows, oldest, newest, age_sum, age_squares = (total_column(total, feature.condition) for total in VISIT_TOTALS)
-    # Age runs against time, hence the sign.
-    slope = statistics.weighted_slope(offset, rows, f"(-centred_{age_sum})", f"centred_{age_squares}")
+    value = feature.operand
+    rows, oldest, newest, times, squares = _columns(feature.condition, "rows", "oldest", "newest", "times", "squares")
     return {
         "count": f"coalesce(sum({rows}), 0)",
         "avg_time_between": f"try_divide(max({oldest}) - min({newest}), sum({rows}) - 1)",
         "time_since_first": f"max({oldest})",
         "time_since_last": f"min({newest})",
-        "sum": f"coalesce({statistics.weighted_sum(f'double({value})', rows)}, 0D)",
-        "mean": statistics.weighted_mean(f"double({value})", rows),
+        "sum": statistics.weighted_sum(value, rows),
+        "mean": statistics.weighted_mean(value, rows),
+        "percent_true": statistics.weighted_mean(value, rows),
+        "std": statistics.weighted_std("offset", rows),
+        "skew": statistics.weighted_skewness("offset", rows),
+        "trend": f"{statistics.weighted_slope('offset', rows, times, squares)} * {DAY}",
         "min": f"double(min({value}))",
         "max": f"double(max({value}))",
         "median": f"percentile({value}, 0.5D, {rows})",
-        "std": statistics.weighted_std(offset, rows),
-        "skew": statistics.weighted_skewness(offset, rows),
-        "trend": f"{slope} * {DAY}",
         "last": f"max_by({value}, struct(recency, step_id))",
         "num_unique": f"bigint(size(collect_set({value})))",
         "mode": f"min_by({value}, struct({value} IS NULL, -support__{value}, {value}))",
-        "percent_true": f"coalesce(sum(if({value}, {rows}, 0)) / sum({rows}), 0D)",
     }[feature.aggregate]
 
 
-def _with_group_context(visits: DataFrame, features: Sequence[Feature], keys: Sequence[str]) -> DataFrame:
-    """Add what a visit must know about its group: values and times relative to it, and how common a value is."""
-    partition = f"PARTITION BY {', '.join(keys)}"
-    group = f"OVER ({partition} ORDER BY step_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    context, centred = {}, {}
-    for aggregate, value, condition in features:
-        if aggregate in ("std", "skew", "trend"):
-            context[f"offset__{value}"] = f"double({value} - max_by({value}, if({value} IS NULL, NULL, rows)) {group})"
-        if aggregate == "mode":
-            context[f"support__{value}"] = f"sum(rows) OVER ({partition}, {value})"
-        if aggregate == "trend":
-            names = ("rows", "age_sum", "age_squares", "centre")
-            rows, ages, squares, centre = (total_column(name, condition) for name in names)
-            context[centre] = f"cast(sum({ages}) {group} div sum({rows}) {group} AS decimal(10, 0))"
-            centred[f"centred_{ages}"] = f"double({ages} - {rows} * bigint({centre}))"
-            centred[f"centred_{squares}"] = f"double({squares} - {centre} * (2 * {ages} - {rows} * bigint({centre})))"
-    for columns in (context, centred):
-        visits = visits.selectExpr("*", *(f"{formula} AS {name}" for name, formula in columns.items()))
-    return visits
-
-
 def _over_rows(feature: Feature) -> str:
     value = "action_rank" if feature.operand == "action" else feature.operand
-    met = f"meets__{feature.condition.slug}" if feature.condition else "true"
-    observed = f"if({met}, {value}, NULL)"
-    n, constant = f"count({observed})", f"min({observed}) = max({observed})"
-    slope = f"coalesce(regr_slope({observed}, timestamp - cutoff), 0D)"
+    if feature.condition:
+        value = f"if(meets__{feature.condition.slug}, {value}, NULL)"
+    n, constant = f"count({value})", f"min({value}) = max({value})"
+    slope = f"coalesce(regr_slope({value}, -time_since), 0D)"
     return {
-        "sum": f"coalesce(double(sum({observed})), 0D)",
-        "mean": f"avg({observed})",
-        "min": f"double(min({observed}))",
-        "max": f"double(max({observed}))",
-        "median": f"median({observed})",
-        "std": f"stddev_samp({observed})",
-        "skew": statistics.corrected_skewness(f"skewness({observed})", n, constant),
+        "sum": f"sum({value})",
+        "mean": f"avg({value})",
+        "percent_true": f"avg({value})",
+        "std": f"stddev_samp({value})",
+        "skew": statistics.corrected_skewness(f"skewness({value})", n, constant),
         "trend": f"if({n} >= 3, if({constant}, 0D, {slope} * {DAY}), NULL)",
+        "min": f"double(min({value}))",
+        "max": f"double(max({value}))",
+        "median": f"median({value})",
         "last": f"max_by({value}, struct(timestamp, action_order, step_id, further_copy))",
-        "num_unique": f"bigint(size(collect_set({observed})))",
-        "mode": f"mode({observed}, true)",
-        "percent_true": f"coalesce(try_divide(count_if({observed}), count_if({met})), 0D)",
+        "num_unique": f"bigint(size(collect_set({value})))",
+        "mode": f"mode({value}, true)",
     }[feature.aggregate]
 
 
-def _aggregate(table: DataFrame, keys: Sequence[str], formulas: dict[Feature, str]) -> DataFrame:
+def _side_by_side(table: DataFrame, keys: Sequence[str], features: Sequence[Feature], formula: Formula) -> DataFrame:
+    """One aggregate expression per feature."""
     columns = [
-        action_name(F.expr(formula)).alias(feature.name)
+        action_name(F.expr(formula(feature))).alias(feature.name)
         if feature.operand in ACTION_OPERANDS and feature.aggregate in ("mode", "last")
-        else F.expr(f"{formula} AS {feature.name}")
-        for feature, formula in formulas.items()
+        else F.expr(f"{formula(feature)} AS {feature.name}")
+        for feature in features
     ]
     return table.groupBy(*keys).agg(*columns)
 
 
+def _operands_as_columns(results: DataFrame, keys: Sequence[str], cells: Mapping[str, tuple[int, str]]) -> DataFrame:
+    """From a row per ``operand`` to a row per group, with a column for each named pair of operand and result."""
+    if len(cells) <= _NARROW:
+        picks = (f"max(if(operand = {operand}, {result}, NULL)) AS {name}" for name, (operand, result) in cells.items())
+        return results.groupBy(*keys).agg(*map(F.expr, picks))
+    entry = F.struct("operand", F.struct(*results.drop(*keys, "operand").columns))
+    return (
+        results.groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("results"))
+        .selectExpr(*keys, *(f"results[{operand}].{result} AS {name}" for name, (operand, result) in cells.items()))
+    )
+
+
+def _operand_by_operand(
+    table: DataFrame, keys: Sequence[str], features: Sequence[Feature], formula: Formula, offsets: Mapping[str, str]
+) -> DataFrame:
+    """One aggregate expression per aggregate and condition, over rows that each hold one operand's ``value``.
+
+    Missing values are dropped, except those of the first operand, which keep every group in the result.
+    """
+    operands = list(dict.fromkeys(feature.operand for feature in features))
+    values = (f"if({name}, 1D, 0D)" if OPERANDS[name].role == "boolean" else f"double({name})" for name in operands)
+    shapes = {feature: feature._replace(operand="value") for feature in features}
+    results = (
+        table.selectExpr("*", f"array({', '.join(offsets.get(name, '0D') for name in operands)}) AS offsets")
+        .selectExpr("*", f"posexplode(array({', '.join(values)})) AS (operand, value)")
+        .filter(F.col("value").isNotNull() | (F.col("operand") == 0))
+        .withColumn("offset", F.get("offsets", "operand"))
+        .groupBy(*keys, "operand")
+        .agg(*(F.expr(f"{formula(shape)} AS {shape.name}") for shape in dict.fromkeys(shapes.values())))
+    )
+    cells = {feature.name: (operands.index(feature.operand), shape.name) for feature, shape in shapes.items()}
+    zeros = [feature.name for feature in features if feature.aggregate in _ZERO_WITHOUT_VALUES]
+    return _operands_as_columns(results, keys, cells).selectExpr(
+        *keys, *(f"coalesce({name}, 0D) AS {name}" if name in zeros else name for name in cells)
+    )
+
+
+def _visit_moments(visits: DataFrame, features: Sequence[Feature], keys: Sequence[str]) -> DataFrame:
+    """Values are taken relative to the group's heaviest visit and times to its mean, so that no digits cancel."""
+    frame = "ORDER BY step_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    group = f"OVER (PARTITION BY {', '.join(keys)} {frame})"
+    centred = dict.fromkeys(feature.operand for feature in features if feature.aggregate in _CENTRED)
+    origins = [f"max_by({name}, if({name} IS NULL, NULL, rows)) {group} AS origin__{name}" for name in centred]
+    time_totals = []
+    for condition in dict.fromkeys(feature.condition for feature in features if feature.aggregate == "trend"):
+        rows, ages, variance = _columns(condition, "rows", "age_sum", "age_variance")
+        times, squares = _columns(condition, "times", "squares")
+        origins.append(f"double({rows} * (sum({ages}) {group} div sum({rows}) {group}) - {ages}) AS {times}")
+        # Squares of whole seconds add up to a whole number, so rounding makes this exact.
+        time_totals.append(f"rint({rows} * {variance} + {times} * {times} / {rows}) AS {squares}")
+    visits = visits.selectExpr("*", *origins).selectExpr("*", *time_totals)
+    offsets = {name: f"double({name} - origin__{name})" for name in centred}
+    return _operand_by_operand(visits, keys, features, _over_visits, offsets)
+
+
+def _are_moments(features: Sequence[Feature]) -> bool:
+    kinds = {feature.aggregate in MOMENTS for feature in features}
+    if len(kinds) != 1:
+        raise ValueError("one pass computes either moments or other aggregates")
+    return kinds.pop()
+
+
 def aggregate_visits(visits: DataFrame, features: Sequence[Feature], keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """A column per feature, from visits that carry the features' operands and their conditions' totals."""
-    formulas = {feature: _over_visits(feature) for feature in features}
-    return _aggregate(_with_group_context(visits, features, keys), keys, formulas)
+    """One pass over visits that carry the features' operands and their conditions' totals: a column per feature."""
+    if _are_moments(features):
+        return _visit_moments(visits, features, keys)
+    support = [
+        f"sum(rows) OVER (PARTITION BY {', '.join(keys)}, {feature.operand}) AS support__{feature.operand}"
+        for feature in features
+        if feature.aggregate == "mode"
+    ]
+    return _side_by_side(visits.selectExpr("*", *support), keys, features, _over_visits)
 
 
-def aggregate_rows(early: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """A column per feature of an operand that varies by row. Gaps and block names must be there if they are used.
+def aggregate_rows(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """One pass over early rows that carry the features' operands and conditions: a column per feature.
 
     Rows are reduced before the shuffle. That includes medians and modes, which keep a count per value:
     every such operand is a whole number of seconds or days within the window, or a calendar value.
     """
-    conditions = dict.fromkeys(feature.condition for feature in features if feature.condition)
-    operands = {
-        "action_rank": action_rank(),
-        "action_order": action_order(),
-        **calendar_parts(),
-        **distance_to_cutoff(),
-        **{f"meets__{condition.slug}": condition.holds() for condition in conditions},
-    }
-    if "further_copy" not in early.columns:
-        operands["further_copy"] = F.lit(False)
-    return _aggregate(early.withColumns(operands), ["user_id"], {feature: _over_rows(feature) for feature in features})
+    if _are_moments(features):
+        return _operand_by_operand(rows, ["user_id"], features, _over_rows, offsets={})
+    return _side_by_side(rows, ["user_id"], features, _over_rows)

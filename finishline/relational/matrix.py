@@ -1,27 +1,28 @@
 """From logs and course to a matrix of relational features, one row per user."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from finishline.functions.actions import action_order, action_rank
+from finishline.functions.clock import calendar_parts, distance_to_cutoff
 from finishline.operators.asof import with_step_statistics
 from finishline.operators.course import with_course
 from finishline.operators.early import early_rows
 from finishline.operators.gaps import GAPS, with_user_gaps
 from finishline.operators.interactions import all_users
-from finishline.relational.aggregates import aggregate_rows, aggregate_visits, totals_needed
+from finishline.operators.skew import Stage, spread, unstaged
+from finishline.relational.aggregates import MOMENTS, aggregate_rows, aggregate_visits, totals_needed
 from finishline.relational.definitions import OPERANDS, Condition, Feature
 from finishline.relational.visits import early_visits, total_column, with_block_totals
 from finishline.schema import COURSE_TYPES, EARLY_WINDOW
 from finishline.session import run_for_each, run_together
 
-# Planning and code generation grow faster than linearly with the width of an aggregate.
-FEATURES_PER_PASS = 320
-
-# Stores an intermediate table and reads it back, such as ``Workspace.stage``.
-Stage = Callable[[DataFrame], DataFrame]
+# A mean and a trend take about a dozen running sums, and code generation stops at a hundred.
+CONDITIONS_PER_PASS = 8
 
 
 def _conditions(features: Iterable[Feature]) -> list[Condition]:
@@ -42,15 +43,30 @@ def split_by_grain(features: Sequence[Feature]) -> tuple[list[Feature], list[Fea
     return [feature for feature in features if feature not in by_row], by_row
 
 
+def passes(features: Sequence[Feature]) -> list[list[Feature]]:
+    """Features of one grain in groups that are each computed by one aggregate."""
+    moments = [feature for feature in features if feature.aggregate in MOMENTS]
+    groups = [
+        [feature for feature in moments if feature.condition in conditions]
+        for conditions in batched(dict.fromkeys(feature.condition for feature in moments), CONDITIONS_PER_PASS)
+    ]
+    others = [feature for feature in features if feature.aggregate not in MOMENTS]
+    return [*groups, others] if others else groups
+
+
 def visits_for(
-    early: DataFrame, interactions: DataFrame, course: DataFrame | None, features: Sequence[Feature]
+    early: DataFrame,
+    interactions: DataFrame,
+    course: DataFrame | None,
+    features: Sequence[Feature],
+    stage: Stage = unstaged,
 ) -> DataFrame:
     """The visits among the ``early`` rows of ``interactions``, with just what the features are computed from."""
     operands = list(dict.fromkeys(feature.operand for feature in features))
     history = [name for name in operands if OPERANDS[name].source == "step_history"]
     conditions = _conditions(features)
 
-    visits = with_step_statistics(early_visits(early, conditions), interactions, history)
+    visits = with_step_statistics(early_visits(early, conditions), interactions, history, stage)
     visits = with_block_totals(_with_needed_attributes(visits, course, features), conditions, totals_needed(features))
     totals = {total_column(total, feature.condition) for feature in features for total in totals_needed([feature])}
     used = {"user_id", "step_id", "recency", "rows", *operands, *totals}
@@ -58,15 +74,20 @@ def visits_for(
 
 
 def rows_for(early: DataFrame, course: DataFrame | None, features: Sequence[Feature]) -> DataFrame:
-    """The ``early`` rows with the gaps and block names that the features need."""
+    """The ``early`` rows with the features' operands, and with whether they meet the features' conditions."""
     rows = _with_needed_attributes(early, course, features)
-    return with_user_gaps(rows) if any(feature.operand in GAPS for feature in features) else rows
+    if any(feature.operand in GAPS for feature in features):
+        rows = with_user_gaps(rows)
+    else:
+        rows = rows.withColumn("further_copy", F.lit(False))
+    met = {f"meets__{condition.slug}": condition.holds() for condition in _conditions(features)}
+    ranks = {"action_rank": action_rank(), "action_order": action_order()}
+    return rows.withColumns({**ranks, **calendar_parts(), **distance_to_cutoff(), **met})
 
 
-def side_by_side(blocks: Iterable[DataFrame], features: Sequence[Feature]) -> DataFrame:
-    """Blocks of features for the same users as one matrix, with its columns in the order of ``features``."""
+def join_passes(blocks: Iterable[DataFrame], features: Sequence[Feature]) -> DataFrame:
+    """The passes' results as one matrix, with its columns in the order of ``features`` and all durations fractional."""
     matrix = reduce(lambda left, right: left.join(right, "user_id"), blocks)
-    # Durations are fractional in a matrix, whether they are averaged or not.
     columns = (f"double({item.name}) AS {item.name}" if item.operand == "date" else item.name for item in features)
     return matrix.selectExpr("user_id", *columns)
 
@@ -75,7 +96,7 @@ def feature_matrix(
     interactions: DataFrame,
     course: DataFrame | None,
     features: Sequence[Feature],
-    stage: Stage = lambda table: table,
+    stage: Stage = unstaged,
     window: int = EARLY_WINDOW,
 ) -> DataFrame:
     """The features of every user at that user's cutoff. ``course`` may be None if no feature refers to it.
@@ -89,17 +110,14 @@ def feature_matrix(
     early = stage(early_rows(interactions, window).drop("log"))
     by_visit, by_row = split_by_grain(features)
 
-    def row_blocks() -> list[DataFrame]:
-        return [stage(aggregate_rows(rows_for(early, course, by_row), by_row))] if by_row else []
+    def from_rows(part: list[Feature]) -> DataFrame:
+        return stage(aggregate_rows(rows_for(early, course, part), part))
 
-    def visit_blocks() -> list[DataFrame]:
+    def from_visits() -> list[DataFrame]:
         if not by_visit:
             return []
-        visits = stage(visits_for(early, interactions, course, by_visit))
-        if len(by_visit) <= FEATURES_PER_PASS:
-            return [aggregate_visits(visits, by_visit)]
-        passes = batched(by_visit, FEATURES_PER_PASS)
-        return run_for_each(spark, lambda part: stage(aggregate_visits(visits, part)), passes)
-
-    from_visits, from_rows = run_together(spark, visit_blocks, row_blocks)
-    return side_by_side(from_visits + from_rows, features)
+        visits = spread(stage(visits_for(early, interactions, course, by_visit, stage)), "user_id")
+        return [aggregate_visits(visits, part) for part in passes(by_visit)]
+
+    visit_blocks, row_blocks = run_together(spark, from_visits, lambda: run_for_each(spark, from_rows, passes(by_row)))
+    return join_passes(visit_blocks + row_blocks, features)

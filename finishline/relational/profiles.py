@@ -10,6 +10,7 @@ from finishline.functions.clock import distance_to_cutoff
 from finishline.operators.course import block_names
 from finishline.operators.early import early_rows
 from finishline.operators.gaps import GAPS, with_user_gaps
+from finishline.operators.skew import spread
 from finishline.relational.aggregates import aggregate_visits, totals_needed
 from finishline.relational.definitions import Feature, condition_label, conditions_for
 from finishline.relational.matrix import visits_for
@@ -40,7 +41,7 @@ def _visits_by_condition(
         for condition in conditions
     ]
     return (
-        visits.repartition("user_id")
+        spread(visits, "user_id")
         .withColumn("opening", F.col("oldest") == window)
         .select("user_id", "step_id", "recency", "opening", *sorted(operands), F.inline(F.array(*cases)))
         .filter(F.col("rows").isNotNull() | F.col("opening"))
@@ -107,7 +108,7 @@ def describe_steps(
     """Per user and numeric course attribute or step statistic: its distribution over the user's early rows."""
     features = [Feature("mean", operand) for operand in operands]
     visits = visits_for(early_rows(interactions, window), interactions, course, features)
-    return _describe(visits.repartition("user_id").selectExpr("user_id", "rows", _row_per_operand(operands)))
+    return _describe(spread(visits, "user_id").selectExpr("user_id", "rows", _row_per_operand(operands)))
 
 
 def describe_pace(interactions: DataFrame, window: int = EARLY_WINDOW) -> DataFrame:

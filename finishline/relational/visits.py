@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from finishline.functions.actions import UNKNOWN_RANK, action_order
 from finishline.relational.definitions import Condition
 
-# What a visit keeps of its rows. ``age`` is a row's distance to the cutoff in seconds. Squares are
-# added as decimals, which stay exact for any number of rows.
+# What a visit keeps of its rows. ``age`` is a row's distance to the cutoff in seconds.
 _TOTALS = {
     "rows": "sum(if({age} IS NULL, NULL, 1))",
     "oldest": "max({age})",
     "newest": "min({age})",
     "age_sum": "sum({age})",
-    "age_squares": "sum(cast({age} * {age} AS decimal(20, 0)))",
+    "age_variance": "var_pop({age})",
 }
 VISIT_TOTALS = tuple(_TOTALS)
 

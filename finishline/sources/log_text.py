@@ -25,14 +25,16 @@ from finishline.schema import ACTION_COLUMN, EVENT, LOG_NUMBERS, SUBMISSION
 from finishline.sources import unzip
 
 LINES_PER_BLOCK = 25_000
+# What counts as an id or a time: in a delivered export, and in a file that is trusted.
+DELIVERED_NUMBER, ANY_NUMBER = r"\A[0-9]{1,18}\z", r"\A-?[0-9]+\z"
 # The statuses of an archive that could not be opened or verified.
 BROKEN_ARCHIVE = ("no_content", "damaged")
 
 cloudpickle.register_pickle_by_value(unzip)
 
 
-def _number(text: Column) -> Column:
-    return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text).cast("long")
+def _number(name: str, pattern: str) -> Column:
+    return F.when(F.col(name).rlike(pattern), F.col(name)).try_cast("long")
 
 
 def _with_layout(blocks: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def _line_problem() -> Column:
     )
 
 
-def _parse_blocks(blocks: DataFrame, ids: Sequence[str]) -> DataFrame:
+def _parse_blocks(blocks: DataFrame, ids: Sequence[str], number: str) -> DataFrame:
     columns = (*LOG_NUMBERS, "action")
     return (
         _with_layout(blocks.repartition(*ids, "first_line"))
@@ -77,7 +79,7 @@ def _parse_blocks(blocks: DataFrame, ids: Sequence[str]) -> DataFrame:
         .withColumn("line", csv_text.without_carriage_return(F.col("line")))
         .withColumn("fields", csv_text.split_fields(F.col("line")))
         .withColumns({name: csv_text.unquote(F.try_element_at("fields", f"{name}_at")) for name in columns})
-        .withColumns({name: _number(F.col(name)) for name in LOG_NUMBERS})
+        .withColumns({name: _number(name, number) for name in LOG_NUMBERS})
         .withColumn("problem", _line_problem())
         .select(
             *ids,
@@ -104,14 +106,14 @@ def parse_files(deliveries: DataFrame) -> DataFrame:
         .select("delivery_id", "fault", "header", F.posexplode_outer("texts").alias("block", "text"))
         .withColumn("first_line", F.col("block").cast("long") * LINES_PER_BLOCK + 1)
     )
-    return _parse_blocks(blocks, ["delivery_id"])
+    return _parse_blocks(blocks, ["delivery_id"], DELIVERED_NUMBER)
 
 
-def parse_archives(deliveries: DataFrame) -> DataFrame:
+def parse_archives(deliveries: DataFrame, number: str = DELIVERED_NUMBER) -> DataFrame:
     """Parse deliveries whose ``content`` is a zip archive: every UTF-8 member whose name ends in ``.csv``."""
     archives = deliveries.select("delivery_id", "content")
     blocks = archives.mapInArrow(unzip.unzip_batches, from_arrow_schema(unzip.BLOCK_SCHEMA))
-    return _parse_blocks(blocks, ["delivery_id", "member"])
+    return _parse_blocks(blocks, ["delivery_id", "member"], number)
 
 
 def _is_good() -> Column:
@@ -179,6 +181,15 @@ def read_log_csv(spark: SparkSession, path: str, log: str) -> DataFrame:
 
     def required(name: str) -> Column:
         unreadable = F.raise_error(F.format_string(f"unreadable {name} '%s' in the {log} log", name))
-        return F.coalesce(_number(F.col(name)), unreadable).alias(name)
+        return F.coalesce(_number(name, ANY_NUMBER), unreadable).alias(name)
 
     return text.select(*map(required, LOG_NUMBERS), ACTION_COLUMN[log])
+
+
+def read_log_zip(spark: SparkSession, path: str, log: str) -> DataFrame:
+    """A log from zipped CSV files. This too is for trusted files: damage or a bad line stops the job."""
+    lines = parse_archives(read_archive_files(spark, path), ANY_NUMBER)
+    fault = F.format_string("%s in %s, member %s, line %s", "problem", F.lit(path), "member", "line_no")
+    harmless = F.col("problem").isNull() | (F.col("problem") == "not_csv")
+    is_row = F.when(harmless, _is_good() & (F.col("log") == log)).otherwise(F.raise_error(fault))
+    return lines.filter(is_row).select(*LOG_NUMBERS, F.col("action").alias(ACTION_COLUMN[log]))

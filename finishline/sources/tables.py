@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from finishline import schema
-from finishline.operators.interactions import single_log, stack_logs
+from finishline.operators.interactions import stack_logs
 from finishline.schema import COHORTS, EVENT, SCORING, SUBMISSION, TRAIN
 from finishline.sources.course_text import read_course_csv
-from finishline.sources.log_text import good_rows, parse_archives, read_archive_files, read_log_csv
+from finishline.sources.log_text import read_log_csv, read_log_zip
 from finishline.sources.workspace import path_exists
 
 LOG_TABLES = {
@@ -44,8 +44,7 @@ class Tables:
             case "csv":
                 return read_log_csv(self.spark, f"{self.folder}/{name}.csv", log)
             case "zip":
-                lines = parse_archives(read_archive_files(self.spark, f"{self.folder}/{name}.zip"))
-                return single_log(good_rows(lines), log).drop("delivery_id", "member")
+                return read_log_zip(self.spark, f"{self.folder}/{name}.zip", log)
         return self._parquet(name, schema.LOG_SCHEMA[log])
 
     def interactions(self, cohort: str = TRAIN) -> DataFrame:

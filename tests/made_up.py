@@ -52,7 +52,8 @@ _ARROW_TYPES = {
     "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-TEXTS = [None, "", " padded ", "NA", 'say "hi", twice', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "#1", "зачёт 🎓"]
+TEXTS = [None, "", " padded ", "NA", 'say "hi", twice', "back\\slash\\", '\\"', "two\nlines"]
+TEXTS += ["cr\r\nlf", "#1", "зачёт 🎓"]
 
 HEADER = "step_id,user_id,timestamp,action"
 LOG_TEXTS = [
@@ -66,7 +67,8 @@ LOG_TEXTS = [
     f"{HEADER}\n1,2,3,viewed\n1,2,3,viewed\n\n{HEADER}\n1,2,3\n1,2,3,viewed,0\n \n1,2,4,\n1,2,5, passed \n1,2,6,vie",
     f'{HEADER}\n1,2,3,"open\n1,2,4,viewed\n1,2,5,"a, ""b"""\n1,2,6,""\n1,2,7,"x"y\n1,2,8,in"side\n1,2,9,\\"a\\"\n',
     f"{HEADER}\n-1,2,3,a\n+1,2,3,a\n 1,2,3,a\n1.0,2,3,a\n١,2,3,a\n,2,3,a\n007,2,{'9' * 18},a\n1,{'1' * 19},3,a\n",
-    '\N{BYTE ORDER MARK}"no","submission_status","timestamp","user_id","step_id"\r\n"1","wrong","30","8589934592","4"\r\n'
+    '\N{BYTE ORDER MARK}"no","submission_status","timestamp","user_id","step_id"\r\n'
+    '"1","wrong","30","8589934592","4"\r\n'
     '\r\n"2","correct","31","8589934592","4"\r\n"3","correct","32","85',
     "submission_status,action,user_id,step_id,timestamp\ncorrect,viewed,5,6,1700000000\n",
 ]
