@@ -26,6 +26,7 @@ from finishline.sources.tables import Tables
 from finishline.sources.workspace import Workspace, scratch_space
 
 SERIES, RELATIONAL, STEP_WEIGHTS = "series_features", "relational_features", "step_weights"
+SELECTED_FEATURES, SELECTED_STEPS = "selected_generated_features", "selected_steps"
 KEYS = ("cohort", "user_id")
 
 # The series statistics that the models use, by channel.
@@ -170,3 +171,16 @@ def final(
 
     generated = _generated_blocks(tables, workspace, series_names, relational_names)
     return _assemble(tables, parts, {**generated, "ratio": ratios, "score": scores})
+
+
+def read_selected(workspace: Workspace, name: str) -> list:
+    """A list of confirmed features or steps that a selection job stored."""
+    return sorted(row[0] for row in workspace.read(name).collect())
+
+
+def selected(tables: Tables, workspace: Workspace) -> Dataset:
+    """The :func:`final` dataset with the features and steps that selection confirmed, instead of the default lists."""
+    names = read_selected(workspace, SELECTED_FEATURES)
+    series_names = [name for name in names if name in series.SERIES_FEATURES]
+    relational_names = [name for name in names if name not in series_names]
+    return final(tables, workspace, series_names, relational_names, read_selected(workspace, SELECTED_STEPS))

@@ -69,7 +69,7 @@ class PortionedFeatureJob:
             matrix = join_passes(blocks, self.features).withColumn("run_no", F.lit(run_no))
             self._finished.append(f"portion-{portion}-run-{run_no}", matrix)
 
-        run_for_each(self.workspace.spark, store, due)
+        run_for_each(self.workspace.spark, store, due, at_once=2)
         return due
 
     def result(self) -> DataFrame:

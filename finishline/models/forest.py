@@ -2,9 +2,10 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -22,7 +23,7 @@ from finishline.operators.guards import require_columns
 from finishline.operators.labels import LABEL, class_weight
 from finishline.operators.metrics import SCORE
 from finishline.schema import DEFAULT_SEED
-from finishline.session import small_table
+from finishline.session import run_for_each, small_table
 from finishline.sources.workspace import Workspace
 
 VECTOR = "_features"
@@ -30,6 +31,7 @@ TOP_FEATURES = 15
 # Every partition sends a histogram per tree node, whatever its size, so partitions should be large.
 VALUES_PER_PARTITION = 8_000_000
 MIN_PARTITION_USERS = 500
+TASKS_PER_CORE = 3
 
 
 @dataclass(frozen=True)
@@ -70,8 +72,6 @@ def grow_forest(
     vectors: DataFrame, class_sizes: dict[bool, int], settings: ForestSettings
 ) -> RandomForestClassificationModel:
     """Fit a forest to labelled feature vectors, so that the classes, of the given sizes, weigh the same."""
-    if not class_sizes:
-        raise DataError("there are no labelled users to fit a model to")
     # Declaring two classes keeps the model binary if only one occurs. Single-precision weights add up
     # exactly, so the order in which tasks finish cannot change a split.
     label = F.col(LABEL).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
@@ -139,6 +139,16 @@ class TrainingSet:
     rows: DataFrame
     assembler: VectorAssembler
     sizes: dict[tuple[int, bool], int]
+    partitions: int
+
+    def run_fits(self, fit: Callable[[Any], Any], items: Iterable) -> list:
+        """Apply ``fit`` to the items, overlapping as many fits as it takes to keep the cores busy.
+
+        A fit holds its own working copy of the rows, so on data that fills the cluster they take turns.
+        """
+        spark = self.rows.sparkSession
+        tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        return run_for_each(spark, fit, items, at_once=math.ceil(tasks / self.partitions))
 
     def class_sizes(self, without_fold: int | None = None) -> dict[bool, int]:
         """The number of users in each class that occurs."""
@@ -161,30 +171,34 @@ def _partition_count(users: int, features: int, cores: int) -> int:
 
 
 @contextmanager
-def training_set(labelled: DataFrame, features: Sequence[str], fits_at_once: int = 1) -> Iterator[TrainingSet]:
+def training_set(labelled: DataFrame, features: Sequence[str], fits: int = 1) -> Iterator[TrainingSet]:
     """Prepare a table with ``user_id``, the label, the features and optionally ``fold`` for fitting.
 
+    ``fits`` is how many forests could be grown at the same time, and so share the cores.
     Rows are laid out by user id, so a forest does not depend on the order in which they came, and a
     cached partition that is lost is rebuilt exactly. ``labelled`` is read twice.
     """
     require_columns(labelled, features)
     fold = F.col("fold") if "fold" in labelled.columns else F.lit(0).alias("fold")
     sizes = {(number, label): users for number, label, users in labelled.groupBy(fold, LABEL).count().collect()}
+    if not sizes:
+        raise DataError("there are no labelled users to fit a model to")
     if any(label is None for _, label in sizes):
         raise DataError("some users to fit a model to have no label")
 
-    cores = max(labelled.sparkSession.sparkContext.defaultParallelism // fits_at_once, 2)
+    cores = max(labelled.sparkSession.sparkContext.defaultParallelism // fits, 2)
+    partitions = _partition_count(sum(sizes.values()), len(features), cores)
     assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR)
     rows = (
         assembler.transform(labelled)
         .select("user_id", LABEL, fold, VECTOR)
-        .repartition(_partition_count(sum(sizes.values()), len(features), cores), "user_id")
+        .repartition(partitions, "user_id")
         .sortWithinPartitions("user_id")
         .persist()
     )
     try:
         rows.count()
-        yield TrainingSet(rows, assembler, sizes)
+        yield TrainingSet(rows, assembler, sizes, partitions)
     finally:
         rows.unpersist()
 

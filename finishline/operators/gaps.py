@@ -11,7 +11,7 @@ from finishline.functions.actions import action_name, action_order
 from finishline.functions.clock import period_number
 from finishline.operators.ordered import predecessors
 from finishline.operators.skew import collapse_copies, expand_copies
-from finishline.schema import HOUR
+from finishline.schema import HOUR, LOG_NUMBERS, MINUTE
 
 _SCOPES = {"gap_by_user": ["user_id"], "gap_by_step": ["user_id", "step_id"]}
 GAPS = tuple(_SCOPES)
@@ -22,7 +22,7 @@ def _distinct_rows(interactions: DataFrame) -> DataFrame:
 
 
 def _further_copies(distinct: DataFrame) -> DataFrame:
-    return expand_copies(distinct.withColumn("copies", F.col("copies") - 1)).drop("copy")
+    return expand_copies(distinct.withColumn("copies", F.col("copies") - 1), LOG_NUMBERS).drop("number")
 
 
 def _seconds_since_previous(window: Window) -> Column:
@@ -54,10 +54,11 @@ def with_user_gaps(interactions: DataFrame, block_seconds: int = HOUR) -> DataFr
     return _all_rows(originals, _further_copies(distinct).withColumns(dict.fromkeys(GAPS, F.lit(0))))
 
 
-def with_traffic_gaps(interactions: DataFrame, block_seconds: int = HOUR) -> DataFrame:
+def with_traffic_gaps(interactions: DataFrame, block_seconds: int = MINUTE) -> DataFrame:
     """Add ``gap_seconds`` since anyone's previous row on the step, and that row's ``previous_user_id``.
 
     Rows are ordered by time, user and action rank. Columns pass through as in :func:`with_user_gaps`.
+    Blocks are short because, unlike one user, a whole cohort can descend on a step within minutes.
     """
     distinct = _distinct_rows(interactions)
     rows = distinct.withColumn("block", period_number("timestamp", block_seconds))

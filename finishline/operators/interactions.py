@@ -40,9 +40,10 @@ def with_time_columns(rows: DataFrame) -> DataFrame:
 
 
 def number_interactions(interactions: DataFrame) -> DataFrame:
-    """Sort the log and number each user's rows from 1 in ``seq``, which makes ``(user_id, seq)`` a key.
+    """Number each user's rows from 1 in ``seq``, which makes ``(user_id, seq)`` a key.
 
     The order is time, action rank, step, log. Unknown actions become null and come last in their second.
+    Every partition is sorted by that key, so files written from it can be searched by user.
     """
     order = ["timestamp", "action_order", "step_id", "log"]
     distinct = collapse_copies(interactions.withColumn("action_order", action_order()).select("user_id", *order))
@@ -52,10 +53,10 @@ def number_interactions(interactions: DataFrame) -> DataFrame:
         order,
         period_number("timestamp", HOUR),
         {"rows_so_far": F.sum},
-    ).withColumn("rows_before", F.col("rows_so_far") - F.col("copies"))
-    return expand_copies(counted, sort_by=["user_id", "rows_before"]).select(
+    )
+    return expand_copies(counted, ["user_id"], "rows_so_far").select(
         "user_id",
-        (F.col("rows_before") + F.col("copy")).alias("seq"),
+        F.col("number").alias("seq"),
         "step_id",
         "timestamp",
         "log",

@@ -3,14 +3,14 @@
 from collections.abc import Callable, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from finishline.errors import DataError
 
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
-COPIES_PER_CHUNK = 50_000
+COPIES_PER_RUN = 50_000
 MIN_PARTITION_INPUT_BYTES, MAX_PARTITION_INPUT_BYTES = 512 << 10, 32 << 20
 
 # Stores an intermediate table and reads it back, as ``Workspace.stage`` does. Spark then knows its size.
@@ -32,19 +32,22 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table._jdf.queryExecution().optimizedPlan()) <= limit
 
 
-def spread(table: DataFrame, key: str) -> DataFrame:
-    """Partition by ``key`` ahead of work that multiplies the rows.
-
-    Adaptive execution would size these partitions by their few bytes and leave cores idle. Their
-    number follows the size of the input files instead: it grows fast until all cores have work, and
-    slowly from there to ``spark.sql.shuffle.partitions``.
-    """
+def _partition_count(table: DataFrame) -> int:
+    """Follows the size of the input files: fast until all cores have work, then slowly up to the session's setting."""
     spark = table.sparkSession
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
     size = max(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size()))
     for_cores = min(size // MIN_PARTITION_INPUT_BYTES + 1, spark.sparkContext.defaultParallelism)
     for_size = min(size // MAX_PARTITION_INPUT_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return table.repartition(max(for_cores, for_size, 2), key)
+    return max(for_cores, for_size, 2)
+
+
+def spread(table: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame:
+    """Partition by ``keys`` ahead of work that multiplies the rows.
+
+    The number of partitions is fixed here, because adaptive execution would merge them by their few bytes.
+    """
+    return table.repartition(max(_partition_count(table), at_least), *keys)
 
 
 def lookup_join(
@@ -85,16 +88,19 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def expand_copies(rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered from 1 in ``copy`` and optionally sorted.
+def expand_copies(rows: DataFrame, keys: Sequence[str], last_number: str = "copies") -> DataFrame:
+    """Repeat each row ``copies`` times, with consecutive values of ``number`` that end at ``last_number``.
 
-    A large number of copies is first cut into chunks that are dealt to different tasks.
+    A key's numbers are dealt to tasks in runs, so even one row with billions of copies is expanded by
+    many tasks. Each task's rows come out sorted by key and number.
     """
-    starts = F.sequence(F.lit(1).cast("long"), F.col("copies"), F.lit(COPIES_PER_CHUNK).cast("long"))
-    chunks = rows.filter(F.col("copies") > 0).withColumn("_start", F.explode(starts))
-    if sort_by:
-        chunks = chunks.repartitionByRange(*sort_by, "_start").sortWithinPartitions(*sort_by, "_start")
-    else:
-        chunks = chunks.repartition(*chunks.columns)
-    end = F.least(F.col("_start") + (COPIES_PER_CHUNK - 1), F.col("copies"))
-    return chunks.withColumn("copy", F.explode(F.sequence("_start", end))).drop("copies", "_start")
+    last = F.col(last_number)
+    starts = F.sequence(last - F.col("copies") + 1, last, F.lit(COPIES_PER_RUN).cast("long"))
+    runs = rows.filter(F.col("copies") > 0).withColumn("_start", F.explode(starts))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return (
+        spread(runs, *keys, F.floor(F.col("_start") / COPIES_PER_RUN), at_least=cores)
+        .sortWithinPartitions(*keys, "_start")
+        .withColumn("number", F.explode(F.sequence("_start", F.least(F.col("_start") + (COPIES_PER_RUN - 1), last))))
+        .drop("copies", "_start")
+    )

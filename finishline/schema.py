@@ -1,5 +1,6 @@
 """The vocabulary of the logs and the declared shape of every input table."""
 
+MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when that costs a following aggregate its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A feature job has more stages than the default cache holds, and both cohorts need the same code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -36,16 +38,18 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+def run_together(spark: SparkSession, *jobs: Callable[[], Any], at_once: int = MAX_CONCURRENT_JOBS) -> list:
     """Submit independent Spark jobs at once, so that one fills the cores another leaves idle.
 
     Returns their results in order. The jobs inherit the caller's job group and tags.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
 
 
-def run_for_each(spark: SparkSession, job: Callable[[Any], Any], items: Iterable) -> list:
-    """Apply ``job`` to all items at once; see :func:`run_together`."""
-    return run_together(spark, *(partial(job, item) for item in items))
+def run_for_each(
+    spark: SparkSession, job: Callable[[Any], Any], items: Iterable, at_once: int = MAX_CONCURRENT_JOBS
+) -> list:
+    """Apply ``job`` to the items side by side; see :func:`run_together`."""
+    return run_together(spark, *(partial(job, item) for item in items), at_once=at_once)

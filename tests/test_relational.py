@@ -77,6 +77,15 @@ def test_an_unknown_feature_stops_the_job(spark, sample_dir, name):
         relational.relational_feature_job(spark, sample_dir, features=["count__rows", name])
 
 
+def test_a_trial_computes_features_from_the_drawn_users_alone(spark, awkward_dir):
+    names = ["count__rows", "mean__asof_users"]
+    trial = relational.trial_relational_features(spark, awkward_dir, features=names, users=10)
+    drawn = list(keyed(trial, "user_id"))
+    assert len(drawn) == 10
+    log = Tables(spark, awkward_dir).interactions().filter(F.col("user_id").isin(drawn))
+    assert_same_rows(trial, feature_matrix(log, None, features_named(names)))
+
+
 def test_the_models_use_278_features():
     assert len(features_named(RELATIONAL_FEATURES)) == 278
 

@@ -78,7 +78,7 @@ def test_totals_as_of_instants_before_on_and_long_after_changes(spark):
 
 
 def test_a_huge_group_of_copies_keeps_every_row(spark):
-    copies = 2 * skew.COPIES_PER_CHUNK + 17
+    copies = 2 * skew.COPIES_PER_RUN + 17
     log = made_up.interactions(spark, [(1, 10, 0, "viewed"), (1, 10, 5_000, "viewed"), (1, 10, 5_007, "passed")])
     repeats = F.sequence(F.lit(1), F.when(F.col("timestamp") == made_up.START + 5_000, copies).otherwise(1))
     log = log.withColumn("copy", F.explode(repeats)).drop("copy")
