@@ -72,14 +72,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name. The exit status is 1 if it stops on bad data."""
+    """Run the job that the arguments name. The exit status is 1 if it stops on bad data or folders."""
     options = vars(build_parser().parse_args(argv))
     job, output = all_jobs()[options.pop("job")], options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("finishline").setLevel(logging.INFO)
     try:
         result = job(build_session(), **options)
-    except DataError as error:
+    except (DataError, FileExistsError, FileNotFoundError) as error:
         print(f"{job.__name__} stopped: {error}", file=sys.stderr)
         return 1
     if output:

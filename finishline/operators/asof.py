@@ -129,6 +129,7 @@ def with_step_statistics(
     known = totals_asof(stack(changes), instants, "step_id", totals, latest).selectExpr(
         "step_id", "timestamp AS cutoff", *(f"{_STATISTICS[name].formula} AS {name}" for name in names)
     )
+    # Both sides are shuffled for this join, so adaptive execution can split a cutoff that many users share.
     return visits.join(known, ["step_id", "cutoff"], "left").select(*visits.columns, *names)
 
 

@@ -31,7 +31,8 @@ def running_totals(
     ``order`` must identify a row within its key, and ``block`` must never decrease along it. All
     rows count, but only the ``wanted`` ones, by default all, are returned.
     """
-    rows = rows.withColumns({"_block": block, "_wanted": F.lit(True) if wanted is None else wanted})
+    # With the totals last, as the window will want them, both readers of ``rows`` can share one shuffle.
+    rows = rows.select(block.alias("_block"), (F.lit(True) if wanted is None else wanted).alias("_wanted"), "*")
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
         rows.groupBy(*keys, "_block")

@@ -15,8 +15,7 @@ from finishline.operators.ordered import running_totals
 from finishline.operators.skew import lookup_join
 from finishline.schema import DEFAULT_SEED
 
-# Users are ranked within 2**14 equal ranges of their hash.
-_RANGE_BITS = 14
+RANGES_PER_PARTITION = 4
 
 
 def _ticket(seed: int, *more: str) -> Column:
@@ -24,8 +23,13 @@ def _ticket(seed: int, *more: str) -> Column:
 
 
 def with_random_place(users: DataFrame, seed: int = DEFAULT_SEED, strata: Sequence[str] = ()) -> DataFrame:
-    """Number distinct users from 1 in ``place``: stratum after stratum, at random within each."""
-    block = F.struct(*strata, F.shiftright("_ticket", 64 - _RANGE_BITS).alias("range"))
+    """Number distinct users from 1 in ``place``: stratum after stratum, at random within each.
+
+    Users are ranked within equal ranges of their hash, and only the ranges' sizes meet in one task.
+    The number of ranges follows the session's parallelism and has no effect on the places.
+    """
+    ranges = RANGES_PER_PARTITION * int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = F.struct(*strata, F.shiftright("_ticket", 64 - ranges.bit_length()).alias("range"))
     tickets = users.withColumns({"_ticket": _ticket(seed), "place": F.lit(1)})
     return running_totals(tickets, [], ["_ticket", "user_id"], block, {"place": F.sum}).drop("_ticket")
 

@@ -76,14 +76,16 @@ def _over_rows(feature: Feature) -> str:
     if feature.condition:
         value = f"if(meets__{feature.condition.slug}, {value}, NULL)"
     n, constant = f"count({value})", f"min({value}) = max({value})"
-    slope = f"coalesce(regr_slope({value}, -time_since), 0D)"
+    # Merging partial slopes can leave equal times with a tiny variance, so they are compared directly.
+    time = f"if({value} IS NULL, NULL, -time_since)"
+    flat = f"{constant} OR min({time}) = max({time})"
     return {
         "sum": f"sum({value})",
         "mean": f"avg({value})",
         "percent_true": f"avg({value})",
         "std": f"stddev_samp({value})",
         "skew": statistics.corrected_skewness(f"skewness({value})", n, constant),
-        "trend": f"if({n} >= 3, if({constant}, 0D, {slope} * {DAY}), NULL)",
+        "trend": f"if({n} >= 3, if({flat}, 0D, regr_slope({value}, {time}) * {DAY}), NULL)",
         "min": f"double(min({value}))",
         "max": f"double(max({value}))",
         "median": f"median({value})",

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +20,8 @@ from finishline.relational.visits import early_visits, total_column, with_block_
 from finishline.schema import COURSE_TYPES, EARLY_WINDOW
 from finishline.session import run_for_each, run_together
 
-# A mean and a trend take about a dozen running sums, and code generation stops at a hundred.
-CONDITIONS_PER_PASS = 8
+# A mean takes 2 running sums and a trend up to 12, while code generation stops at 100 per aggregate.
+RUNNING_SUMS_PER_PASS = 90
 
 
 def _conditions(features: Iterable[Feature]) -> list[Condition]:
@@ -43,13 +42,22 @@ def split_by_grain(features: Sequence[Feature]) -> tuple[list[Feature], list[Fea
     return [feature for feature in features if feature not in by_row], by_row
 
 
+def _running_sums(moments: Iterable[Feature]) -> int:
+    """An estimate. Operands add nothing, because they are aggregated as rows."""
+    shapes = {(feature.aggregate, feature.condition) for feature in moments}
+    return sum({"trend": 12, "skew": 7, "std": 3, "percent_true": 1}.get(aggregate, 2) for aggregate, _ in shapes)
+
+
 def passes(features: Sequence[Feature]) -> list[list[Feature]]:
     """Features of one grain in groups that are each computed by one aggregate."""
     moments = [feature for feature in features if feature.aggregate in MOMENTS]
-    groups = [
-        [feature for feature in moments if feature.condition in conditions]
-        for conditions in batched(dict.fromkeys(feature.condition for feature in moments), CONDITIONS_PER_PASS)
-    ]
+    groups = []
+    for condition in dict.fromkeys(feature.condition for feature in moments):
+        more = [feature for feature in moments if feature.condition == condition]
+        if groups and _running_sums(groups[-1] + more) <= RUNNING_SUMS_PER_PASS:
+            groups[-1] += more
+        else:
+            groups.append(more)
     others = [feature for feature in features if feature.aggregate not in MOMENTS]
     return [*groups, others] if others else groups
 

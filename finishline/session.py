@@ -41,11 +41,15 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 def run_together(spark: SparkSession, *jobs: Callable[[], Any], at_once: int = MAX_CONCURRENT_JOBS) -> list:
     """Submit independent Spark jobs at once, so that one fills the cores another leaves idle.
 
-    Returns their results in order. The jobs inherit the caller's job group and tags.
+    Returns their results in order. The jobs inherit the caller's job group and tags. When a failure
+    is raised, the jobs that have not started by then are dropped.
     """
-    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
+    pool = ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS))
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def run_for_each(

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from finishline.session import run_for_each
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SUCCESS_MARKER = "_SUCCESS"
+SUCCESS_MARKER, WORKSPACE_MARKER = "_SUCCESS", "_FINISHLINE_WORKSPACE"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:
@@ -47,8 +47,17 @@ class Workspace:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> "Workspace":
-        """The workspace at ``root``, or a new one in the shared folder."""
-        return cls(spark, str(root or f"{shared_folder(spark)}/finishline-{uuid.uuid4().hex}").rstrip("/"))
+        """The workspace at ``root``, or a new one in the shared folder.
+
+        Jobs replace their own earlier tables, so a folder that already holds anything else is refused.
+        """
+        root = str(root or f"{shared_folder(spark)}/finishline-{uuid.uuid4().hex}")
+        file_system, marker = _locate(spark, f"{root}/{WORKSPACE_MARKER}")
+        if not file_system.exists(marker):
+            if path_exists(spark, root) and file_system.listStatusIterator(marker.getParent()).hasNext():
+                raise FileExistsError(f"{root} is neither empty nor a workspace; choose another work folder")
+            file_system.createNewFile(marker)
+        return cls(spark, root.rstrip("/"))
 
     def path(self, name: str) -> str:
         """Where the table or folder of this name lies."""

@@ -143,13 +143,13 @@ def test_a_repeated_key_leaves_the_users_stored_row_alone(spark, workspace):
 def test_a_restarted_feature_job_redoes_only_the_unfinished_portion(spark, awkward_dir, workspace):
     log, course = Tables(spark, awkward_dir).interactions(), Tables(spark, awkward_dir).course()
     features = features_named(["count__rows__text", "mean__asof_rows", "std__gap_by_user"])
-    with stop_while_writing("portion-1"):
+    with stop_while_writing("portion-2"):
         PortionedFeatureJob(workspace, features, portions=3).run(log, course)
 
     job, finished = PortionedFeatureJob(workspace, features, portions=3), files_under(workspace)
     with pytest.raises(RuntimeError, match="not finished"):
         job.result()
-    assert job.run(log, course) == [1] and finished.items() <= files_under(workspace).items()
+    assert job.run(log, course) == [2] and finished.items() <= files_under(workspace).items()
     finished = files_under(workspace)
     assert job.run(log, course) == [] and files_under(workspace) == finished
     assert_same_rows(job.result().drop("run_no"), feature_matrix(log, course, features))

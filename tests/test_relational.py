@@ -52,6 +52,13 @@ def test_moments_stay_exact_for_many_copies_of_large_close_values(spark):
     assert actual == pytest.approx(expected, rel=1e-10)
 
 
+def test_rows_of_one_second_have_no_trend_even_when_several_tasks_hold_them(spark):
+    rows = [(user, 1, 0, "viewed") for user in range(1, 300)]
+    rows += [(user, step, 577 * user, "correct") for user in range(1, 300) for step in (*range(3 + user % 50), 0)]
+    trends = feature_matrix(made_up.interactions(spark, rows), None, features_named(["trend__gap_by_user__correct"]))
+    assert {trend for _, trend in trends.collect()} == {0.0}
+
+
 def test_nobodys_rows_after_the_cutoff_change_a_users_features(spark):
     names = ["count__rows", "mean__asof_rows", "max__asof_users", "mode__asof_mode_user", "sum__gap_by_step"]
     later = [(user, 10, 2 * DAY + 1, "viewed") for user in (1, 2, 9) for _ in range(20)]

@@ -42,7 +42,9 @@ def test_folds_are_even_overall_and_in_each_class(spark, users, finishers):
 def test_only_the_seed_changes_who_goes_where(spark, assign):
     table = labelled(spark, 500, 100)
     first = keyed(assign(table), "user_id")
-    assert keyed(assign(table.orderBy(F.desc("user_id")).repartition(3)), "user_id") == first
+    larger_cluster = spark.newSession()
+    larger_cluster.conf.set("spark.sql.shuffle.partitions", "50")
+    assert keyed(assign(labelled(larger_cluster, 500, 100).orderBy(F.desc("user_id"))), "user_id") == first
     assert keyed(assign(table, seed=1), "user_id") != first
 
 

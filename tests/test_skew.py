@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from finishline.errors import DataError
 from finishline.operators import gaps, skew
+from finishline.operators.asof import with_step_statistics
+from finishline.operators.early import early_rows
 from finishline.operators.interactions import number_interactions
 from finishline.operators.ordered import running_totals, totals_asof
 from finishline.plans import activity, relational, reports, series, splits, steps
+from finishline.relational.visits import early_visits
 from finishline.session import small_table
 from tests import made_up
 from tests.compare import assert_same_rows, keyed, rows_of
@@ -113,5 +116,35 @@ def test_plans_stay_native_and_never_sort_a_whole_key_by_time(spark, sample_dir,
         assert "block" in window or not re.search("timestamp|_ticket", window)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        activity.features_at_requested_cutoffs,
+        steps.step_stats_asof,
+        relational.stacked_step_features,
+        series.full_history_series_stats,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_timeline_is_shuffled_once_for_both_its_readers(spark, sample_dir, job):
+    result = job(spark, sample_dir)
+    result.collect()
+    executed = physical_plan(result).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(\w+_id#\d+L, timestamp#\d+L, \d+\)", executed)) == 1
+
+
+def test_a_cutoff_that_a_whole_cohort_shares_is_split_across_tasks(spark):
+    scaled_down = spark.newSession()
+    scaled_down.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scaled_down.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    scaled_down.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    scaled_down.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    log = made_up.interactions(scaled_down, [(user, 10, 0, "viewed") for user in range(20_000)])
+    result = with_step_statistics(early_visits(early_rows(log)), log, ["asof_users"])
+    assert {row.asof_users for row in result.collect()} == {20_000}
+    assert "skew=true" in physical_plan(result)
+
+
 def test_the_label_reads_only_correct_submissions(spark, sample_dir):
     assert "EqualTo(submission_status,correct)" in physical_plan(activity.baseline_dataset(spark, sample_dir))

@@ -179,6 +179,13 @@ def test_users_without_events_are_reported(spark, awkward_dir, workspace, caplog
     assert "submissions but no events" in caplog.text
 
 
+def test_a_folder_with_someone_elses_files_is_not_taken_as_a_workspace(spark, awkward_dir, tmp_path):
+    (tmp_path / "interactions").write_text("precious")
+    with pytest.raises(FileExistsError, match="neither empty nor a workspace"):
+        activity.build_interaction_table(spark, awkward_dir, str(tmp_path))
+    assert (tmp_path / "interactions").read_text() == "precious"
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     kept = Workspace.open(spark)
     kept.write("result", spark.range(3))
