@@ -11,7 +11,7 @@ from finishline.operators.early import early_rows
 from finishline.operators.skew import spread
 from finishline.relational.aggregates import aggregate_rows, aggregate_visits
 from finishline.relational.definitions import Feature
-from finishline.relational.matrix import join_passes, passes, rows_for, split_by_grain, visits_for
+from finishline.relational.matrix import history_for, join_passes, passes, rows_for, split_by_grain, visits_for
 from finishline.schema import EARLY_WINDOW
 from finishline.session import run_for_each
 from finishline.sources.workspace import Workspace
@@ -60,7 +60,7 @@ class PortionedFeatureJob:
         run_no = max(self._run_numbers().values(), default=0) + 1
         by_visit, by_row = split_by_grain(self.features)
         early = self._shared("early", early_rows(interactions, self.window).drop("log"))
-        visits = self._shared("visits", visits_for(early, interactions, course, by_visit)) if by_visit else None
+        visits = self._shared("visits", visits_for(early, history_for(interactions, by_visit), course, by_visit))
 
         def store(portion: int) -> None:
             own = F.col("portion") == portion

@@ -34,7 +34,8 @@ class BaselineFeatureTable(KeyedTable):
     """The baseline features and the end of the user's window in each log.
 
     The history is a count per user and second, kept only for seconds within the window. That is
-    enough: a late row can only move a window earlier, so what lay beyond it never comes back.
+    enough: a late row can only move a window earlier, so what lay beyond it never comes back. For the
+    same reason, users whose new rows all lie beyond their windows need no work at all.
     """
 
     def __init__(self, workspace: Workspace, window: int = EARLY_WINDOW):
@@ -43,19 +44,27 @@ class BaselineFeatureTable(KeyedTable):
         self._cutoffs = AppendTable(workspace.child("cutoffs"))
         self._seconds = AppendTable(workspace.child("seconds"))
 
-    def changes(self, batch_id: BatchId, batch: DataFrame) -> DataFrame:
-        """The features of the batch's users, from their kept seconds and their current windows."""
-        applied = self.batches()
+    def _current_cutoffs(self, batch: DataFrame) -> DataFrame:
+        """The batch's users with the earlier of their stored cutoffs and those that the batch alone gives."""
         cutoffs = user_cutoffs(batch, self.window).select("user_id", *LOG_CUTOFFS)
-        if applied:
-            candidates = self.read(all_users(batch)).select(*cutoffs.columns).unionByName(cutoffs)
-            cutoffs = candidates.groupBy("user_id").agg(*(F.min(name).alias(name) for name in LOG_CUTOFFS))
-        cutoffs = self._cutoffs.append(batch_id, cutoffs)
+        if not self.batches():
+            return cutoffs
+        candidates = self.read(all_users(batch)).select(*cutoffs.columns).unionByName(cutoffs)
+        return candidates.groupBy("user_id").agg(*(F.min(name).alias(name) for name in LOG_CUTOFFS))
+
+    def _history_around(self, batch_id: BatchId, new_seconds: DataFrame) -> DataFrame:
+        """The stored seconds that can share a window with a new one. Files from other times are skipped."""
+        first, last = new_seconds.agg(F.min("timestamp") - self.window, F.max("timestamp") + self.window).first()
+        return self._seconds.read([*self.batches(), batch_id]).filter(F.col("timestamp").between(first, last))
 
+    def changes(self, batch_id: BatchId, batch: DataFrame) -> DataFrame:
+        """The features of the users who have a new row within their window."""
+        cutoffs = self._cutoffs.append(batch_id, self._current_cutoffs(batch))
         early = until_cutoff(batch, cutoffs, own_log_cutoff())
-        self._seconds.append(batch_id, early.groupBy("user_id", "log", "timestamp").agg(*action_counts()))
+        new_seconds = self._seconds.append(batch_id, early.groupBy("user_id", "log", "timestamp").agg(*action_counts()))
 
-        history = lookup_join(self._seconds.read([*applied, batch_id]), cutoffs, ["user_id"])
+        changed = cutoffs.join(all_users(new_seconds), "user_id", "left_semi")
+        history = lookup_join(self._history_around(batch_id, new_seconds), changed, ["user_id"])
         visible = history.filter(F.col("timestamp") <= own_log_cutoff())
         return add_up_counts(visible, cutoffs.columns, event_day()).select("user_id", *BASELINE_FEATURES, *LOG_CUTOFFS)
 
@@ -68,9 +77,13 @@ class BaselineDatasetTable(BaselineFeatureTable):
         self.threshold = threshold
 
     def changes(self, batch_id: BatchId, batch: DataFrame) -> DataFrame:
-        """The features and labels of the batch's users."""
+        """The features and labels of all the batch's users, since a row beyond the window can change a label."""
         features = super().changes(batch_id, batch)
-        solves = _record_solves(self, batch_id, batch, self._cutoffs.read([batch_id]))
+        touched = self._cutoffs.read([batch_id])
+        if self.batches():
+            unchanged = touched.join(all_users(self._seconds.read([batch_id])), "user_id", "left_anti")
+            features = features.unionByName(self.read(unchanged).drop(LABEL))
+        solves = _record_solves(self, batch_id, batch, touched)
         finished = solves.groupBy("user_id").agg((F.count("*") > self.threshold).alias(LABEL))
         return features.join(finished, "user_id", "left").fillna({LABEL: False})
 
@@ -83,7 +96,7 @@ class PredictionTable(BaselineFeatureTable):
         self.model = model
 
     def changes(self, batch_id: BatchId, batch: DataFrame) -> DataFrame:
-        """The features and scores of the batch's users."""
+        """New features and scores for the users whose features the batch changes."""
         return self.model.score(super().changes(batch_id, batch))
 
 

@@ -106,27 +106,40 @@ def _standings(interactions: DataFrame, stage: Stage) -> DataFrame:
     return so_far.selectExpr("step_id", "timestamp", f"{_STANDING} AS standing")
 
 
-def with_step_statistics(
-    visits: DataFrame, interactions: DataFrame, names: Sequence[str], stage: Stage = unstaged
-) -> DataFrame:
-    """To rows with a ``step_id`` and a ``cutoff``, add statistics of all users' rows on the step up to then.
+class StepHistory(NamedTuple):
+    """Everything that changed the named ``statistics`` of any step, and when."""
+
+    changes: DataFrame
+    statistics: tuple[str, ...]
+
+
+def _inputs(statistics: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(column for name in statistics for column in _STATISTICS[name].inputs))
+
+
+def step_history(interactions: DataFrame, statistics: Sequence[str], stage: Stage = unstaged) -> StepHistory:
+    """Prepare statistics of all users' rows on a step for :func:`with_step_statistics`.
 
     ``asof_mode_user`` has the most rows, the smallest id on ties; ``asof_last_user`` has the latest
     row, the largest id on ties. The modal and the last action are ranks, and break ties likewise.
     """
-    if not names:
-        return visits
-    inputs = list(dict.fromkeys(column for name in names for column in _STATISTICS[name].inputs))
     changes = [_traffic(interactions)]
-    if "users" in inputs:
+    if "users" in _inputs(statistics):
         changes.append(_first_times(interactions).withColumn("users", F.lit(1)))
-    if "standing" in inputs:
+    if "standing" in _inputs(statistics):
         changes.append(_standings(interactions, stage))
+    return StepHistory(stack(changes), tuple(statistics))
+
 
-    totals = {column: _TOTALS[column] for column in inputs if column in _TOTALS}
-    latest = [column for column in inputs if column not in totals]
+def with_step_statistics(visits: DataFrame, history: StepHistory) -> DataFrame:
+    """To rows with a ``step_id`` and a ``cutoff``, add the step's statistics as they stood at that cutoff."""
+    changes, names = history
+    if not names:
+        return visits
+    totals = {column: _TOTALS[column] for column in _inputs(names) if column in _TOTALS}
+    latest = [column for column in _inputs(names) if column not in totals]
     instants = visits.select("step_id", F.col("cutoff").alias("timestamp"))
-    known = totals_asof(stack(changes), instants, "step_id", totals, latest).selectExpr(
+    known = totals_asof(changes, instants, "step_id", totals, latest).selectExpr(
         "step_id", "timestamp AS cutoff", *(f"{_STATISTICS[name].formula} AS {name}" for name in names)
     )
     # Both sides are shuffled for this join, so adaptive execution can split a cutoff that many users share.

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finishline.functions.clock import calendar_parts, distance_to_cutoff
 from finishline.functions.ratios import ratio_columns
@@ -20,21 +21,22 @@ from finishline.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 
-def _report_users_without_events(interactions: DataFrame, workspace: Workspace) -> None:
+def _report_users_without_events(users: DataFrame, workspace: Workspace) -> None:
     name = "users_without_events"
-    if count := workspace.write(name, integrity.users_without_events(interactions)).count():
+    if count := workspace.write(name, users.select("user_id")).count():
         log.warning("%d users have submissions but no events; they are listed in %s", count, workspace.path(name))
 
 
 def baseline_dataset(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """What each training user did in their first two days, and whether they went on to finish.
 
-    The cut fails the job rather than lose a user. Users with submissions but no events are kept, and
-    listed in the table ``users_without_events``.
+    The result is stored as ``labelled_baseline``. The cut fails the job rather than lose a user. Users
+    with submissions but no events are kept, and listed in ``users_without_events``.
     """
-    interactions = Tables(spark, data_dir).interactions()
-    _report_users_without_events(interactions, Workspace.open(spark, work_dir))
-    return activity.labelled_baseline(interactions)
+    workspace = Workspace.open(spark, work_dir)
+    dataset = workspace.write("labelled_baseline", activity.labelled_baseline(Tables(spark, data_dir).interactions()))
+    _report_users_without_events(dataset.filter(F.col("day") == 0), workspace)
+    return dataset
 
 
 def completion_labels(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -44,7 +46,7 @@ def completion_labels(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     interactions = Tables(spark, data_dir).interactions()
     require_action(interactions)
-    _report_users_without_events(interactions, Workspace.open(spark, work_dir))
+    _report_users_without_events(integrity.users_without_events(interactions), Workspace.open(spark, work_dir))
     return labels.label_users(interactions)
 
 

@@ -1,5 +1,7 @@
 """Jobs on the steps of the course: their funnel, their weights, and their state at each user's cutoff."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +84,8 @@ def step_stats_asof(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """For each step that a user touched early, everyone's traffic on it up to that user's cutoff."""
     interactions, workspace = Tables(spark, data_dir).interactions(), Workspace.open(spark, work_dir)
     statistics = asof.ASOF_MEASURES + asof.ASOF_USERS
-    return asof.with_step_statistics(_steps_touched_early(interactions), interactions, statistics, workspace.stage)
+    history = asof.step_history(interactions, statistics, partial(workspace.write, "modal_user_contenders"))
+    return asof.with_step_statistics(_steps_touched_early(interactions), history)
 
 
 def approx_step_stats_asof(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ aggregate, and only then turned back into columns.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,20 @@ _EXTRA_TOTALS = {
 Formula = Callable[[Feature], str]
 
 
+class Aggregated(NamedTuple):
+    """The result of one pass: a ``table`` with a row per group, and SQL over it for each feature's column.
+
+    Many results stay packed in one column of ``table``, so that passes are joined while they are narrow.
+    """
+
+    table: DataFrame
+    columns: dict[Feature, str]
+
+    def unpacked(self, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+        """The keys and a named column per feature."""
+        return self.table.selectExpr(*keys, *(f"{sql} AS {feature.name}" for feature, sql in self.columns.items()))
+
+
 def totals_needed(features: Iterable[Feature]) -> list[str]:
     """Those of ``VISIT_TOTALS`` that the features are computed from."""
     needed = {"rows", *(total for feature in features for total in _EXTRA_TOTALS.get(feature.aggregate, ()))}
@@ -95,7 +110,7 @@ def _over_rows(feature: Feature) -> str:
     }[feature.aggregate]
 
 
-def _side_by_side(table: DataFrame, keys: Sequence[str], features: Sequence[Feature], formula: Formula) -> DataFrame:
+def _side_by_side(table: DataFrame, keys: Sequence[str], features: Sequence[Feature], formula: Formula) -> Aggregated:
     """One aggregate expression per feature."""
     columns = [
         action_name(F.expr(formula(feature))).alias(feature.name)
@@ -103,25 +118,25 @@ def _side_by_side(table: DataFrame, keys: Sequence[str], features: Sequence[Feat
         else F.expr(f"{formula(feature)} AS {feature.name}")
         for feature in features
     ]
-    return table.groupBy(*keys).agg(*columns)
+    return Aggregated(table.groupBy(*keys).agg(*columns), {feature: feature.name for feature in features})
 
 
-def _operands_as_columns(results: DataFrame, keys: Sequence[str], cells: Mapping[str, tuple[int, str]]) -> DataFrame:
-    """From a row per ``operand`` to a row per group, with a column for each named pair of operand and result."""
+def _gather_operands(results: DataFrame, keys: Sequence[str], cells: Mapping[Feature, tuple[int, str]]) -> Aggregated:
+    """From a row per ``operand`` to a row per group. ``cells`` gives each feature's operand and result column."""
     if len(cells) <= _NARROW:
-        picks = (f"max(if(operand = {operand}, {result}, NULL)) AS {name}" for name, (operand, result) in cells.items())
-        return results.groupBy(*keys).agg(*map(F.expr, picks))
+        picks = {item: f"max(if(operand = {operand}, {result}, NULL))" for item, (operand, result) in cells.items()}
+        return _side_by_side(results, keys, list(picks), picks.get)
+    packed = f"results_from__{next(iter(cells)).name}"
     entry = F.struct("operand", F.struct(*results.drop(*keys, "operand").columns))
-    return (
-        results.groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("results"))
-        .selectExpr(*keys, *(f"results[{operand}].{result} AS {name}" for name, (operand, result) in cells.items()))
+    return Aggregated(
+        results.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias(packed)),
+        {feature: f"{packed}[{operand}].{result}" for feature, (operand, result) in cells.items()},
     )
 
 
 def _operand_by_operand(
     table: DataFrame, keys: Sequence[str], features: Sequence[Feature], formula: Formula, offsets: Mapping[str, str]
-) -> DataFrame:
+) -> Aggregated:
     """One aggregate expression per aggregate and condition, over rows that each hold one operand's ``value``.
 
     Missing values are dropped, except those of the first operand, which keep every group in the result.
@@ -137,14 +152,13 @@ def _operand_by_operand(
         .groupBy(*keys, "operand")
         .agg(*(F.expr(f"{formula(shape)} AS {shape.name}") for shape in dict.fromkeys(shapes.values())))
     )
-    cells = {feature.name: (operands.index(feature.operand), shape.name) for feature, shape in shapes.items()}
-    zeros = [feature.name for feature in features if feature.aggregate in _ZERO_WITHOUT_VALUES]
-    return _operands_as_columns(results, keys, cells).selectExpr(
-        *keys, *(f"coalesce({name}, 0D) AS {name}" if name in zeros else name for name in cells)
-    )
+    cells = {feature: (operands.index(feature.operand), shape.name) for feature, shape in shapes.items()}
+    gathered, columns = _gather_operands(results, keys, cells)
+    zeros = {item: f"coalesce({sql}, 0D)" for item, sql in columns.items() if item.aggregate in _ZERO_WITHOUT_VALUES}
+    return Aggregated(gathered, columns | zeros)
 
 
-def _visit_moments(visits: DataFrame, features: Sequence[Feature], keys: Sequence[str]) -> DataFrame:
+def _visit_moments(visits: DataFrame, features: Sequence[Feature], keys: Sequence[str]) -> Aggregated:
     """Values are taken relative to the group's heaviest visit and times to its mean, so that no digits cancel."""
     frame = "ORDER BY step_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     group = f"OVER (PARTITION BY {', '.join(keys)} {frame})"
@@ -169,8 +183,8 @@ def _are_moments(features: Sequence[Feature]) -> bool:
     return kinds.pop()
 
 
-def aggregate_visits(visits: DataFrame, features: Sequence[Feature], keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """One pass over visits that carry the features' operands and their conditions' totals: a column per feature."""
+def aggregate_visits(visits: DataFrame, features: Sequence[Feature], keys: Sequence[str] = ("user_id",)) -> Aggregated:
+    """One pass over visits that carry the features' operands and their conditions' totals."""
     if _are_moments(features):
         return _visit_moments(visits, features, keys)
     support = [
@@ -181,8 +195,8 @@ def aggregate_visits(visits: DataFrame, features: Sequence[Feature], keys: Seque
     return _side_by_side(visits.selectExpr("*", *support), keys, features, _over_visits)
 
 
-def aggregate_rows(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """One pass over early rows that carry the features' operands and conditions: a column per feature.
+def aggregate_rows(rows: DataFrame, features: Sequence[Feature]) -> Aggregated:
+    """One pass over early rows that carry the features' operands and conditions.
 
     Rows are reduced before the shuffle. That includes medians and modes, which keep a count per value:
     every such operand is a whole number of seconds or days within the window, or a calendar value.

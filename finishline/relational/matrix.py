@@ -1,5 +1,6 @@
 """From logs and course to a matrix of relational features, one row per user."""
 
+from collections import ChainMap
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 
 from finishline.functions.actions import action_order, action_rank
 from finishline.functions.clock import calendar_parts, distance_to_cutoff
-from finishline.operators.asof import with_step_statistics
+from finishline.operators.asof import StepHistory, step_history, with_step_statistics
 from finishline.operators.course import with_course
 from finishline.operators.early import early_rows
 from finishline.operators.gaps import GAPS, with_user_gaps
 from finishline.operators.interactions import all_users
 from finishline.operators.skew import Stage, spread, unstaged
-from finishline.relational.aggregates import MOMENTS, aggregate_rows, aggregate_visits, totals_needed
+from finishline.relational.aggregates import MOMENTS, Aggregated, aggregate_rows, aggregate_visits, totals_needed
 from finishline.relational.definitions import OPERANDS, Condition, Feature
 from finishline.relational.visits import early_visits, total_column, with_block_totals
 from finishline.schema import COURSE_TYPES, EARLY_WINDOW
@@ -62,22 +63,21 @@ def passes(features: Sequence[Feature]) -> list[list[Feature]]:
     return [*groups, others] if others else groups
 
 
+def history_for(interactions: DataFrame, features: Sequence[Feature], stage: Stage = unstaged) -> StepHistory:
+    """The history of those step statistics that the features aggregate."""
+    operands = dict.fromkeys(feature.operand for feature in features)
+    return step_history(interactions, [name for name in operands if OPERANDS[name].source == "step_history"], stage)
+
+
 def visits_for(
-    early: DataFrame,
-    interactions: DataFrame,
-    course: DataFrame | None,
-    features: Sequence[Feature],
-    stage: Stage = unstaged,
+    early: DataFrame, history: StepHistory, course: DataFrame | None, features: Sequence[Feature]
 ) -> DataFrame:
-    """The visits among the ``early`` rows of ``interactions``, with just what the features are computed from."""
-    operands = list(dict.fromkeys(feature.operand for feature in features))
-    history = [name for name in operands if OPERANDS[name].source == "step_history"]
+    """The visits among the ``early`` rows, with just what the features are computed from."""
     conditions = _conditions(features)
-
-    visits = with_step_statistics(early_visits(early, conditions), interactions, history, stage)
+    visits = with_step_statistics(early_visits(early, conditions), history)
     visits = with_block_totals(_with_needed_attributes(visits, course, features), conditions, totals_needed(features))
     totals = {total_column(total, feature.condition) for feature in features for total in totals_needed([feature])}
-    used = {"user_id", "step_id", "recency", "rows", *operands, *totals}
+    used = {"user_id", "step_id", "recency", "rows", *(feature.operand for feature in features), *totals}
     return visits.select(*(name for name in visits.columns if name in used))
 
 
@@ -93,11 +93,12 @@ def rows_for(early: DataFrame, course: DataFrame | None, features: Sequence[Feat
     return rows.withColumns({**ranks, **calendar_parts(), **distance_to_cutoff(), **met})
 
 
-def join_passes(blocks: Iterable[DataFrame], features: Sequence[Feature]) -> DataFrame:
+def join_passes(results: Sequence[Aggregated], features: Sequence[Feature]) -> DataFrame:
     """The passes' results as one matrix, with its columns in the order of ``features`` and all durations fractional."""
-    matrix = reduce(lambda left, right: left.join(right, "user_id"), blocks)
-    columns = (f"double({item.name}) AS {item.name}" if item.operand == "date" else item.name for item in features)
-    return matrix.selectExpr("user_id", *columns)
+    table = reduce(lambda left, right: left.join(right, "user_id"), (result.table for result in results))
+    sql = ChainMap(*(result.columns for result in results))
+    columns = {item: f"double({sql[item]})" if item.operand == "date" else sql[item] for item in features}
+    return Aggregated(table, columns).unpacked()
 
 
 def feature_matrix(
@@ -115,16 +116,21 @@ def feature_matrix(
     if not features:
         return all_users(interactions)
     spark = interactions.sparkSession
-    early = stage(early_rows(interactions, window).drop("log"))
+    early, history = run_together(
+        spark,
+        lambda: stage(early_rows(interactions, window).drop("log")),
+        lambda: history_for(interactions, features, stage),
+    )
     by_visit, by_row = split_by_grain(features)
 
-    def from_rows(part: list[Feature]) -> DataFrame:
-        return stage(aggregate_rows(rows_for(early, course, part), part))
+    def from_rows(part: list[Feature]) -> Aggregated:
+        table, columns = aggregate_rows(rows_for(early, course, part), part)
+        return Aggregated(stage(table), columns)
 
-    def from_visits() -> list[DataFrame]:
+    def from_visits() -> list[Aggregated]:
         if not by_visit:
             return []
-        visits = spread(stage(visits_for(early, interactions, course, by_visit, stage)), "user_id")
+        visits = spread(stage(visits_for(early, history, course, by_visit)), "user_id")
         return [aggregate_visits(visits, part) for part in passes(by_visit)]
 
     visit_blocks, row_blocks = run_together(spark, from_visits, lambda: run_for_each(spark, from_rows, passes(by_row)))

@@ -13,11 +13,15 @@ from finishline.operators.gaps import GAPS, with_user_gaps
 from finishline.operators.skew import spread
 from finishline.relational.aggregates import aggregate_visits, totals_needed
 from finishline.relational.definitions import Feature, condition_label, conditions_for
-from finishline.relational.matrix import visits_for
+from finishline.relational.matrix import history_for, visits_for
 from finishline.relational.visits import total_column
 from finishline.schema import EARLY_WINDOW
 
 
+def _visits(interactions: DataFrame, course: DataFrame | None, features: Sequence[Feature], window: int) -> DataFrame:
+    return visits_for(early_rows(interactions, window), history_for(interactions, features), course, features)
+
+
 def _visits_by_condition(
     interactions: DataFrame, course: DataFrame, features: Sequence[Feature], window: int
 ) -> DataFrame:
@@ -29,7 +33,7 @@ def _visits_by_condition(
     conditions = conditions_for(block_names(course))
     opening = Feature("time_since_first", "date")
     wanted = [feature._replace(condition=condition) for feature in features for condition in conditions]
-    visits = visits_for(early_rows(interactions, window), interactions, course, [opening, *wanted])
+    visits = _visits(interactions, course, [opening, *wanted], window)
 
     totals = totals_needed(features)
     operands = {feature.operand for feature in features} - {"rows", "date", "step_id"}
@@ -54,13 +58,14 @@ def features_by_condition(
     """The named features for every user under ``all``, each action and each of the course's block names."""
     features = list(columns.values())
     visits = _visits_by_condition(interactions, course, features, window)
-    return aggregate_visits(visits, features, ["user_id", "condition"]).toDF("user_id", "condition", *columns)
+    keys = ["user_id", "condition"]
+    return aggregate_visits(visits, features, keys).unpacked(keys).toDF(*keys, *columns)
 
 
 def condition_coverage(interactions: DataFrame, course: DataFrame, window: int = EARLY_WINDOW) -> DataFrame:
     """Per condition, met or not: the ``early_rows`` that meet it and their distinct ``users``."""
     counts = [Feature("count", "rows", condition) for condition in conditions_for(block_names(course))]
-    visits = visits_for(early_rows(interactions, window), interactions, course, counts)
+    visits = _visits(interactions, course, counts, window)
     coverage = [
         F.struct(
             F.lit(condition_label(count.condition)).alias("condition"),
@@ -69,7 +74,7 @@ def condition_coverage(interactions: DataFrame, course: DataFrame, window: int =
         )
         for count in counts
     ]
-    return aggregate_visits(visits, counts).agg(F.array(*coverage).alias("rows")).select(F.inline("rows"))
+    return aggregate_visits(visits, counts).unpacked().agg(F.array(*coverage).alias("rows")).select(F.inline("rows"))
 
 
 def _describe(values: DataFrame) -> DataFrame:
@@ -107,12 +112,12 @@ def describe_steps(
 ) -> DataFrame:
     """Per user and numeric course attribute or step statistic: its distribution over the user's early rows."""
     features = [Feature("mean", operand) for operand in operands]
-    visits = visits_for(early_rows(interactions, window), interactions, course, features)
+    visits = _visits(interactions, course, features, window)
     return _describe(spread(visits, "user_id").selectExpr("user_id", "rows", _row_per_operand(operands)))
 
 
-def describe_pace(interactions: DataFrame, window: int = EARLY_WINDOW) -> DataFrame:
-    """Per user: the distributions of both gaps and of ``days_since`` over the early rows."""
-    rows = with_user_gaps(early_rows(interactions, window)).withColumns(distance_to_cutoff())
+def describe_pace(early: DataFrame) -> DataFrame:
+    """Per user: the distributions of both gaps and of ``days_since`` over the ``early`` rows."""
+    rows = with_user_gaps(early).withColumns(distance_to_cutoff())
     values = rows.selectExpr("user_id", _row_per_operand([*GAPS, "days_since"]))
     return _describe(values.groupBy("user_id", "operand", "value").agg(F.count("*").alias("rows")))

@@ -88,7 +88,7 @@ def test_the_baseline_dataset_survives_late_rows_a_stop_and_a_replay(spark, awkw
 def test_an_earlier_row_moves_one_users_window_and_rewrites_nobody_else(spark, workspace):
     table = BaselineFeatureTable(workspace)
     table.apply(0, made_up.interactions(spark, [(1, 1, DAY, "viewed"), (1, 1, 3 * DAY, "passed"), (2, 1, 0, "passed")]))
-    table.apply(1, made_up.interactions(spark, [(1, 1, 0, "bookmarked")]))
+    table.apply(1, made_up.interactions(spark, [(1, 1, 0, "bookmarked"), (2, 1, 9 * DAY, "passed")]))
     users = keyed(table.read(), "user_id")
     assert (users[1]["viewed"], users[1]["passed"], users[1]["event_cutoff"]) == (1, 0, made_up.START + 2 * DAY)
     assert users[2]["passed"] == 1
@@ -96,6 +96,13 @@ def test_an_earlier_row_moves_one_users_window_and_rewrites_nobody_else(spark, w
     assert keyed(versions.read(versions.tables()[-1]), "user_id").keys() == {1}
 
 
+def test_a_batch_wholly_beyond_the_window_changes_only_the_label(spark, workspace):
+    table = BaselineDatasetTable(workspace, threshold=1)
+    for step in (0, 1):
+        table.apply(step, made_up.interactions(spark, [(1, step, step * 9 * DAY, "correct")]))
+        assert [(row["correct"], row["completed"]) for row in rows_of(table.read())] == [(1, step == 1)]
+
+
 def test_a_late_solve_moves_the_finish_earlier(spark, workspace):
     table = FinisherTable(workspace, threshold=1)
     finishes = []

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from finishline.errors import DataError
 from finishline.operators import gaps, skew
-from finishline.operators.asof import with_step_statistics
+from finishline.operators.activity import labelled_baseline
+from finishline.operators.asof import step_history, with_step_statistics
 from finishline.operators.early import early_rows
 from finishline.operators.interactions import number_interactions
 from finishline.operators.ordered import running_totals, totals_asof
 from finishline.plans import activity, relational, reports, series, splits, steps
 from finishline.relational.visits import early_visits
 from finishline.session import small_table
+from finishline.sources.tables import Tables
 from tests import made_up
 from tests.compare import assert_same_rows, keyed, rows_of
 
@@ -96,14 +98,14 @@ def test_a_huge_group_of_copies_keeps_every_row(spark):
 @pytest.mark.parametrize(
     "job",
     [
-        activity.baseline_dataset,
+        activity.progress_ratios,
         activity.interaction_gaps,
         activity.features_at_requested_cutoffs,
         steps.step_stats_asof,
         steps.step_scores_asof,
         steps.step_traffic_gaps,
         series.full_history_series_stats,
-        relational.early_pace_features,
+        relational.early_trend_features,
         reports.single_feature_auc,
         splits.stratified_folds,
     ],
@@ -141,10 +143,11 @@ def test_a_cutoff_that_a_whole_cohort_shares_is_split_across_tasks(spark):
     scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
     scaled_down.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     log = made_up.interactions(scaled_down, [(user, 10, 0, "viewed") for user in range(20_000)])
-    result = with_step_statistics(early_visits(early_rows(log)), log, ["asof_users"])
+    result = with_step_statistics(early_visits(early_rows(log)), step_history(log, ["asof_users"]))
     assert {row.asof_users for row in result.collect()} == {20_000}
     assert "skew=true" in physical_plan(result)
 
 
 def test_the_label_reads_only_correct_submissions(spark, sample_dir):
-    assert "EqualTo(submission_status,correct)" in physical_plan(activity.baseline_dataset(spark, sample_dir))
+    dataset = labelled_baseline(Tables(spark, sample_dir).interactions())
+    assert "EqualTo(submission_status,correct)" in physical_plan(dataset)

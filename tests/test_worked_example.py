@@ -58,7 +58,7 @@ def test_hard_steps_earn_more(log):
 
 def test_each_user_sees_a_step_as_it_stood_at_their_own_cutoff(log):
     visits = early.early_rows(log).filter("step_id = 10").select("user_id", "step_id", "cutoff").distinct()
-    seen = asof.with_step_statistics(visits, log, ["asof_rows", "asof_users", "asof_last_user"])
+    seen = asof.with_step_statistics(visits, asof.step_history(log, ["asof_rows", "asof_users", "asof_last_user"]))
     assert column(seen, "asof_rows") == {1: 11, 2: 11, 3: 12}
     assert column(seen, "asof_users") == column(seen, "asof_last_user") == {1: 2, 2: 2, 3: 3}
 
