@@ -72,8 +72,8 @@ def grow_forest(
     vectors: DataFrame, class_sizes: dict[bool, int], settings: ForestSettings
 ) -> RandomForestClassificationModel:
     """Fit a forest to labelled feature vectors, so that the classes, of the given sizes, weigh the same."""
-    # Declaring two classes keeps the model binary if only one occurs. Single-precision weights add up
-    # exactly, so the order in which tasks finish cannot change a split.
+    # Declaring two classes keeps the model binary if only one occurs. Up to half a billion weights of
+    # single precision add up exactly, so the order in which tasks finish does not change a split.
     label = F.col(LABEL).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     weight = class_weight(class_sizes).cast("float").alias("weight")
     return _ForestClassifier(

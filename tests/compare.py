@@ -18,9 +18,13 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[dict]:
     """A table's rows as dictionaries."""
-    return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
+    return _as_arrow(table).to_pylist()
 
 
 def keyed(table: DataFrame | pa.Table, *key: str) -> dict:
@@ -39,12 +43,13 @@ def _same(left, right) -> bool:
     return type(left) is type(right) and left == right
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[dict]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict]) -> None:
     """The same rows, in any order. Fractional numbers may differ by rounding."""
+    actual = _as_arrow(actual)
     got, wanted = rows_of(actual), expected if isinstance(expected, list) else rows_of(expected)
     assert len(got) == len(wanted)
-    fractional = [name for name, kind in actual.dtypes if "double" in kind]
-    exact = [name for name in actual.columns if name not in fractional]
+    fractional = [field.name for field in actual.schema if "double" in str(field.type)]
+    exact = [name for name in actual.column_names if name not in fractional]
 
     def order(row: dict) -> list[str]:
         rounded = (f"{row[name]:.6e}" for name in fractional if isinstance(row[name], float))

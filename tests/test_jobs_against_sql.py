@@ -1,39 +1,48 @@
 """Every job that has a DuckDB statement must return exactly that statement's rows."""
 
 import importlib
-import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from finishline import plans
+from finishline.cli import all_jobs
+from finishline.errors import DataError
 from tests.compare import assert_same_rows, run_sql
 
-
-def _jobs_with_sql():
-    modules = {module.name for module in pkgutil.iter_modules(plans.__path__)}
-    for name in sorted(name for name in modules if f"{name}_sql" in modules):
-        jobs, statements = (importlib.import_module(f"finishline.plans.{name}{suffix}") for suffix in ("", "_sql"))
-        for job_name, job in inspect.getmembers(jobs, inspect.isfunction):
-            if job.__module__ == jobs.__name__ and hasattr(statements, job_name.upper()):
-                yield pytest.param(job, getattr(statements, job_name.upper()), id=job_name)
-
-
-pytestmark = pytest.mark.parametrize(("job", "sql"), list(_jobs_with_sql()))
-
-
-def test_sample_tables(spark, sample_dir, job, sql):
-    assert_same_rows(job(spark, sample_dir), run_sql(sql, sample_dir))
-
-
-@pytest.mark.usefixtures("without_broadcasts")
-def test_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, job, sql):
-    assert_same_rows(job(spark, awkward_dir), run_sql(sql, awkward_dir))
-
-
-def test_empty_tables(spark, empty_dir, job, sql):
-    if job.__name__ == "completion_labels":
-        with pytest.raises(ValueError, match="no row is 'correct'"):
-            job(spark, empty_dir)
+JOBS = all_jobs()
+STATEMENTS = {
+    name.lower(): statement
+    for module in pkgutil.iter_modules(plans.__path__, "finishline.plans.")
+    if module.name.endswith("_sql")
+    for name, statement in vars(importlib.import_module(module.name)).items()
+    if name.lower() in JOBS
+}
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def runs(request, spark):
+    """A folder, and the selected jobs running on it. They mostly wait for their plans, so several run at once.
+
+    On the awkward tables nothing counts as small enough to broadcast, so they get the plans for large data.
+    """
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "awkward_dir":
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in cases if case["runs"] == request.param]
+
+    pool = ThreadPoolExecutor(4)
+    yield folder, {name: pool.submit(lambda job: job(session, folder).toArrow(), JOBS[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_a_job_returns_the_rows_of_its_statement(runs, empty_dir, name):
+    folder, results = runs
+    if (name, folder) == ("completion_labels", empty_dir):
+        with pytest.raises(DataError, match="no row is 'correct'"):
+            results[name].result()
     else:
-        assert_same_rows(job(spark, empty_dir), run_sql(sql, empty_dir))
+        assert_same_rows(results[name].result(), run_sql(STATEMENTS[name], folder))
