@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from finishline.errors import DataError
 from finishline.incremental.batches import AppendTable, BatchId, KeyedTable
 from finishline.operators.matrices import nan_to_null, split_repeated_keys
 from finishline.sources.workspace import Workspace
@@ -18,7 +19,10 @@ class FeatureStore(KeyedTable):
         self.quarantine = AppendTable(workspace.child("quarantine"))
 
     def changes(self, batch_id: BatchId, batch: DataFrame) -> DataFrame:
-        """The matrix's rows with a unique key."""
+        """The matrix's rows with a unique key. Stops if a column comes with another type than it is stored with."""
+        stored = dict(self.read().dtypes) if self.batches() else {}
+        if retyped := {name: kind for name, kind in batch.dtypes if stored.get(name, kind) != kind}:
+            raise DataError(f"columns have changed their type: {retyped}")
         unique, repeated = split_repeated_keys(batch)
         self.quarantine.append(batch_id, repeated)
         return nan_to_null(unique)

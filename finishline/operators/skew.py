@@ -68,7 +68,8 @@ def lookup_join(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    sizes = rows.dropna(subset=keys).groupBy(*keys).count().filter(F.col("count") > hot_key_rows)
+    keyed = rows.filter(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    sizes = keyed.groupBy(*keys).count().filter(F.col("count") > hot_key_rows)
     hot_keys = F.broadcast(sizes.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS).select(*keys))
     hot = rows.join(hot_keys, keys, "left_semi").join(F.broadcast(table.join(hot_keys, keys)), keys, how)
     others = rows.join(hot_keys, keys, "left_anti").join(table, keys, how)

@@ -90,8 +90,13 @@ def repeated_steps(steps: DataFrame) -> DataFrame:
 
 
 def read_course_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One course from its export, a row per step. Equal records count once; records that disagree stop the job."""
+    """One course from a trusted export, a row per step.
+
+    Equal records count once. A record that cannot be read, or that contradicts another, stops the job.
+    """
     texts = spark.read.text(path, wholetext=True).toDF("content")
-    steps = good_steps(parse_course_files(texts.withColumn("file_name", F.lit(path)))).distinct()
+    records = parse_course_files(texts.withColumn("file_name", F.lit(path)))
+    require_empty(rejected_records(records), "the course has unreadable records")
+    steps = good_steps(records).distinct()
     require_empty(repeated_steps(steps), "a step is described in different ways")
     return steps.drop("file_name")

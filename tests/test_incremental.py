@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from finishline.errors import DataError
 from finishline.incremental.batches import KeyedTable
 from finishline.incremental.deliveries import LogFileTable
 from finishline.incremental.feature_store import FeatureStore
@@ -147,6 +148,14 @@ def test_a_repeated_key_leaves_the_users_stored_row_alone(spark, workspace):
     assert rows_of(store.quarantine.read()) == [{"user_id": 1, "new": 7.0}] * 2
 
 
+def test_a_column_of_another_type_is_refused_before_it_can_break_the_store(spark, workspace):
+    store = FeatureStore(workspace)
+    store.apply("spring", small_table(spark, [(1, 1.0)], "user_id bigint, level double"))
+    with pytest.raises(DataError, match="level"):
+        store.apply("autumn", small_table(spark, [(2, "high")], "user_id bigint, level string"))
+    assert rows_of(store.read()) == [{"user_id": 1, "level": 1.0}]
+
+
 def test_a_restarted_feature_job_redoes_only_the_unfinished_portion(spark, awkward_dir, workspace):
     log, course = Tables(spark, awkward_dir).interactions(), Tables(spark, awkward_dir).course()
     features = features_named(["count__rows__text", "mean__asof_rows", "std__gap_by_user"])

@@ -46,6 +46,12 @@ def test_the_rows_of_a_hot_key_stay_spread_over_their_tasks(lopsided):
     assert len({row["task"] for row in rows_of(joined) if row["key"] == 0}) == 6
 
 
+def test_hot_keys_are_counted_once_for_both_halves_of_a_lookup(lopsided):
+    joined = skew.lookup_join(*lopsided, ["key"], "left", hot_key_rows=100)
+    joined.collect()
+    assert physical_plan(joined).partition("== Initial Plan ==")[0].count("partial_count") == 1
+
+
 def test_only_small_tables_are_broadcast(spark):
     assert skew.fits_broadcast(spark.range(1_000))
     assert not skew.fits_broadcast(spark.range(10**9))
