@@ -3,6 +3,7 @@
 import csv
 import datetime
 import gzip
+import random
 import re
 from collections import Counter
 from pathlib import Path
@@ -19,7 +20,7 @@ from finishline.operators.course import clean_course
 from finishline.plans import activity, ingest, reports, series, steps, stored_features
 from finishline.session import small_table
 from finishline.sources import course_text, log_text
-from finishline.sources.exports import report_name
+from finishline.sources.exports import read_matrix_csv, report_name, write_matrix_csv
 from finishline.sources.tables import Tables
 from finishline.sources.workspace import Workspace, scratch_space, shared_folder
 from tests import brute_force, made_up
@@ -141,6 +142,21 @@ def test_the_exported_matrix_is_gzipped_csv_with_the_key_first(spark, awkward_di
     assert header == columns and {len(record) for record in records} == {len(columns)}
 
 
+def test_any_text_survives_the_export(spark, workspace):
+    rng, alphabet = random.Random(0), "\r\n\"\\, \t\0\x85\u2028\ufeff#'a🎓"
+    texts = ["null", "NaN", "\\N", *("".join(rng.choices(alphabet, k=rng.randint(1, 5))) for _ in range(3_000))]
+    matrix = small_table(spark, zip(range(len(texts)), texts, texts), "user_id bigint, inner string, outer string")
+    assert_same_rows(read_matrix_csv(spark, write_matrix_csv(matrix, workspace, "texts"), matrix.schema), matrix)
+
+
+def test_random_quoting_is_read_like_a_plain_reader_reads_it(spark):
+    rng, alphabet = random.Random(0), '"", \\\x85\u2028a1🎓'
+    actions = ("".join(rng.choices(alphabet, k=rng.randint(0, 6))) for _ in range(5_000))
+    text = made_up.HEADER + "".join(rng.choice(["\n", "\r\n"]) + f"1,2,3,{action}" for action in actions)
+    lines = log_text.parse_files(small_table(spark, made_up.deliveries([text]), schema.LOG_FILE_SCHEMA))
+    assert_same_rows(log_text.good_rows(lines).drop("delivery_id"), brute_force.log_rows(text))
+
+
 def test_reports_are_headed_in_user_order_and_replaced_by_a_rerun(spark, awkward_dir, workspace):
     first = rows_of(reports.write_prediction_reports(spark, awkward_dir, workspace.root))
     again = reports.write_prediction_reports(spark, awkward_dir, workspace.root)
