@@ -58,8 +58,8 @@ class MinHash:
     def sketch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For rows of ``key`` and ``text``: the set's ``size`` and ``digest``, its ``tokens`` and its ``summary``.
 
-        A token hashes a coordinate with its value. The summary has one byte of each token, then a bitmap that holds
-        the parity of the number of shingles in each of 1,024 hash ranges.
+        A token is a hash of a coordinate's value that leaves the coordinate's number as its remainder. The summary
+        has one byte of each token, then a bitmap with the parity of the number of shingles in 1,024 hash ranges.
         """
         permutations = self.coordinates * self.minima
         multipliers = np.random.default_rng(self.seed).integers(0, 1 << 32, permutations, np.uint32) | np.uint32(1)
@@ -77,11 +77,13 @@ class MinHash:
                 for first in range(0, len(short), _SHINGLES_AT_ONCE):
                     permuted = np.multiply.outer(multipliers, short[first : first + _SHINGLES_AT_ONCE] | np.uint32(1))
                     np.minimum(minima[row], permuted.min(axis=1), out=minima[row])
-            tokens = scramble(np.arange(self.coordinates, dtype=np.uint64))
+            values = np.uint64(0)
             for layer in np.split(minima, self.minima, axis=1):
-                tokens = scramble(tokens + layer)
-            summaries = np.hstack([(tokens >> np.uint64(56)).astype(np.uint8), parities])
-            signatures = pa.FixedSizeListArray.from_arrays(tokens.view(np.int64).ravel(), self.coordinates)
+                values = scramble(values + layer)
+            summaries = np.hstack([(values >> np.uint64(56)).astype(np.uint8), parities])
+            tokens = (values >> np.uint64(2)).view(np.int64)
+            tokens += np.arange(self.coordinates) - tokens % self.coordinates
+            signatures = pa.FixedSizeListArray.from_arrays(tokens.ravel(), self.coordinates)
             yield pa.record_batch(
                 {
                     "key": batch["key"],

@@ -120,19 +120,21 @@ def _tiles(postings: DataFrame, block_size: int) -> DataFrame:
         .select(
             F.xxhash64("token", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
             F.when(F.col("block") == F.col("partner"), F.col("node")).otherwise(F.col("block")).alias("party"),
-            "node",
-            "component",
-            "size",
-            "summary",
+            *("token", "node", "component", "size", "summary", "tokens"),
         )
     )
 
 
 def _merge_tiles(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From postings sorted by tile and size, the unconnected pairs that reach the match threshold."""
+    """From postings sorted by tile and size, the unconnected pairs that reach the match threshold.
+
+    A pair meets in many lists, and is reported only by that of the first coordinate that both have in their prefix.
+    """
     for tiles in whole_groups(batches, "tile", 4096):
         node, component, party, size = (tiles[name].to_numpy() for name in ("node", "component", "party", "size"))
-        summaries = byte_matrix(tiles["summary"])
+        summaries, token = byte_matrix(tiles["summary"]), tiles["token"].to_numpy()
+        prefixes, tokens = np.full((len(node), minhash.coordinates), -1), tiles["tokens"].flatten().to_numpy()
+        prefixes[count_off(tiles["tokens"].value_lengths().to_numpy())[0], tokens % minhash.coordinates] = tokens
         tile = np.cumsum(changes(tiles["tile"].to_numpy())) << 40
         too_large = np.searchsorted(tile + size, tile + size * 100 // minhash.percent, side="right")
         earlier, step = count_off(too_large - np.arange(len(node)) - 1)
@@ -142,7 +144,10 @@ def _merge_tiles(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterato
         for first in range(0, len(earlier), _PAIRS_AT_ONCE):
             one, other = earlier[first : first + _PAIRS_AT_ONCE], later[first : first + _PAIRS_AT_ONCE]
             retained = minhash.may_be_similar(summaries[one], summaries[other], size[one] + size[other])
-            ends = node[one[retained]], node[other[retained]]
+            one, other = one[retained], other[retained]
+            meets = (prefixes[one] == prefixes[other]) & (prefixes >= 0)[one]
+            here = meets.argmax(axis=1) == token[one] % minhash.coordinates
+            ends = node[one[here]], node[other[here]]
             yield pa.record_batch({"node": np.maximum(*ends), "other": np.minimum(*ends)})
 
 
@@ -165,7 +170,8 @@ def _link_nodes(prefixes: DataFrame, texts: DataFrame, minhash: MinHash, block_s
         if pairs_left <= listed * block_size or pairs_left > pairs_before / 2:
             break
         pairs_before = pairs_left
-    tiles = _tiles(postings.join(texts.select("node", "size", "summary"), "node"), block_size)
+    details = texts.select("node", "size", "summary").join(prefixes.select("node", "tokens"), "node")
+    tiles = _tiles(postings.join(details, "node"), block_size)
     merged = tiles.repartition("tile").sortWithinPartitions("tile", "size")
     pairs = stage(merged.mapInArrow(partial(_merge_tiles, minhash), "node bigint, other bigint").distinct())
     return connected_components(_confirm(pairs, texts, minhash).union(roots), stage)
