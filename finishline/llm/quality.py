@@ -22,6 +22,8 @@ from finishline.llm.examples import SampleBound, agreed_labels
 from finishline.llm.runs import staging
 
 FEATURE_BITS = 18
+# Up to so many labels go to the texts; only beyond that are the far larger texts shuffled to their labels.
+MAX_BROADCAST_LABELS = 5_000_000
 _FEATURES = 1 << FEATURE_BITS
 _WORD_GRAMS, _SHAPE_GRAMS = 2, 3
 
@@ -159,7 +161,8 @@ def fit_quality_model(
     with staging(docs.sparkSession) as stage:
         valid = labels.select("doc_id", F.col("label").try_cast("int")).filter("label IN (0, 1)")
         labels = stage(agreed_labels(valid))
-        ratios = log_count_ratios(docs.select("doc_id", or_empty("text").alias("text")).join(labels, "doc_id"))
+        attached = F.broadcast(labels) if labels.count() <= MAX_BROADCAST_LABELS else labels
+        ratios = log_count_ratios(docs.select("doc_id", or_empty("text").alias("text")).join(attached, "doc_id"))
         examples = sample.draw(docs, labels, stage).repartition(1).sortWithinPartitions("place")
         fitted = examples.mapInArrow(partial(_fit_sample, ratios, cost), "weights binary, bias double").collect()
     if not fitted:
