@@ -31,7 +31,8 @@ _STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STORE}.rocksdb.maxMemoryUsageMB": "256",
+    f"{_STORE}.rocksdb.maxMemoryUsageMB": "64",
+    f"{_STORE}.rocksdb.writeBufferSizeMB": "8",
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     # RocksDB would otherwise reserve megabytes of disk for every partition, however little it holds.
@@ -86,7 +87,9 @@ class StreamingDeduplicator:
             .option("checkpointLocation", self.workspace.path("state"))
             .foreachBatch(self._decide)
         )
-        with session_settings(spark, _STATE_ON_DISK):
+        # A stream that is about to stop has no use for open stores, which would hold memory that later jobs need.
+        unload = {f"{_STORE}.unloadOnCommit": str("availableNow" in trigger).lower()}
+        with session_settings(spark, _STATE_ON_DISK | unload):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> "StreamingDeduplicator":

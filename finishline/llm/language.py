@@ -21,7 +21,7 @@ from finishline.llm.examples import SampleBound, agreed_labels
 from finishline.llm.runs import staging
 
 UNDETERMINED = "und"
-_TEXTS_AT_ONCE = 128
+_TEXTS_AT_ONCE = 32
 _FITTING_TASKS = 8
 # An odd multiplier with well-spread bits: about 2**32 divided by the golden ratio.
 _GOLDEN = np.uint32(0x9E3779B1)
@@ -58,6 +58,14 @@ def _unit_rows(present: np.ndarray) -> np.ndarray:
     return vectors
 
 
+def _landmark_vectors(packed: np.ndarray) -> np.ndarray:
+    """Unit vectors from rows of packed presence bits, unpacked one at a time to need no second matrix."""
+    vectors = np.empty((len(packed), 8 * packed.shape[1]), np.float32)
+    for vector, bits in zip(vectors, packed):
+        vector[:] = _unit_rows(np.unpackbits(bits)[None])[0]
+    return vectors
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``weights`` is the product of the landmarks and their coefficients, with a column for each of the ``languages``.
@@ -81,7 +89,7 @@ class LanguageModel:
             names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
             lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").fill_null(False))
             if self.languages and len(lettered):
-                responses = np.vstack([block @ self.weights for block in self.kernel.blocks(texts.take(lettered))])
+                responses = np.vstack([block @ self.weights for block in self.kernel.blocks(texts)])[lettered]
                 support = np.maximum(responses.astype(float), 1e-9)
                 names[lettered] = np.array(self.languages, object)[responses.argmax(axis=1)]
                 scores[lettered] = support.max(axis=1) / support.sum(axis=1)
@@ -106,7 +114,7 @@ def _normal_equations(
     kernel: SpectrumKernel, packed: np.ndarray, languages: Sequence[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """With K the kernels of a task's texts and the landmarks, and Y their languages as 0 and 1: K'K beside K'Y."""
-    landmarks = _unit_rows(np.unpackbits(packed, axis=1))
+    landmarks = _landmark_vectors(packed)
     sums = np.zeros((len(landmarks), len(landmarks) + len(languages)))
     for batch in filter(len, batches):
         kernels = np.vstack([block @ landmarks.T for block in kernel.blocks(batch["text"])]).astype(float)
@@ -140,7 +148,7 @@ def fit_language_model(
         dealt = examples.repartitionById(_FITTING_TASKS, F.col("place") % _FITTING_TASKS).sortWithinPartitions("place")
         per_task = dealt.mapInArrow(partial(_normal_equations, kernel, packed, languages), "sums binary").collect()
 
-    basis = _unit_rows(np.unpackbits(packed, axis=1))
+    basis = _landmark_vectors(packed)
     sums = sum(np.frombuffer(row.sums) for row in per_task).reshape(len(basis), -1)
     # The small diagonal keeps the system solvable when landmarks are copies of each other.
     penalty = ridge * (basis @ basis.T + 1e-3 * np.eye(len(basis)))

@@ -28,7 +28,7 @@ from finishline.llm.runs import lasting, staging
 from finishline.operators.skew import Stage, lookup_join
 
 POSTINGS_PER_BLOCK = 256
-_PAIRS_AT_ONCE = 50_000
+_POSTINGS_AT_ONCE, _PAIRS_AT_ONCE = 512, 4096
 
 
 def _first_document() -> Column:
@@ -130,7 +130,7 @@ def _merge_tiles(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterato
 
     A pair meets in many lists, and is reported only by that of the first coordinate that both have in their prefix.
     """
-    for tiles in whole_groups(batches, "tile", 4096):
+    for tiles in whole_groups(batches, "tile", _POSTINGS_AT_ONCE):
         node, component, party, size = (tiles[name].to_numpy() for name in ("node", "component", "party", "size"))
         summaries, token = byte_matrix(tiles["summary"]), tiles["token"].to_numpy()
         prefixes, tokens = np.full((len(node), minhash.coordinates), -1), tiles["tokens"].flatten().to_numpy()

@@ -12,6 +12,9 @@ _WHILE_STAGING = {
     # Every step ends in a table on shared storage, so its shuffle files can go as soon as that is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Python workers outlive their tasks and keep much of the memory that their largest batch took.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 
