@@ -12,6 +12,11 @@ from finishline.operators.guards import repeated_keys, require_columns, require_
 from finishline.operators.skew import lookup_join
 
 
+def quoted(name: str) -> str:
+    """A column's name in the form that Spark takes literally, whatever dots or backticks it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def columns_of_type(table: DataFrame, *types: str) -> list[str]:
     """The columns whose type has one of the given SQL names."""
     return [name for name, kind in table.dtypes if kind in types]
@@ -30,42 +35,51 @@ def stack_cohorts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def select_features(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """Keep the key and the listed features; stop if one of them is missing."""
     require_columns(matrix, features)
-    return matrix.select("user_id", *features)
+    return matrix.select("user_id", *map(quoted, features))
 
 
 def arrange_columns(matrix: DataFrame, first: Sequence[str] = ("user_id",), drop: Sequence[str] = ()) -> DataFrame:
     """Drop columns, whether or not they exist; put ``first`` in front and the rest in alphabetical order."""
-    return matrix.select(*first, *sorted(set(matrix.columns) - {*first, *drop}))
+    return matrix.select(*map(quoted, [*first, *sorted(set(matrix.columns) - {*first, *drop})]))
 
 
 def as_array(features: Sequence[str], name: str) -> str:
     """SQL for one ``array<double>`` column that holds the features in the given order."""
-    return f"cast(array({', '.join(f'double(`{feature}`)' for feature in features)}) AS array<double>) AS {name}"
+    return f"cast(array({', '.join(f'double({quoted(item)})' for item in features)}) AS array<double>) AS {name}"
 
 
 def nan_to_null(table: DataFrame) -> DataFrame:
     """Make null the only way to say that a number is missing."""
     fractional = columns_of_type(table, "double", "float")
-    return table.withColumns({name: F.expr(f"if(isnan(`{name}`), NULL, `{name}`)") for name in fractional})
+    return table.withColumns(
+        {name: F.expr(f"if(isnan({quoted(name)}), NULL, {quoted(name)})") for name in fractional}
+    )
 
 
 def all_numeric(matrix: DataFrame, missing: int = -1) -> DataFrame:
     """Drop text columns, turn flags into 0 and 1, and replace null and NaN by ``missing``."""
-    flags = {name: F.col(name).cast("int") for name in columns_of_type(matrix, "boolean")}
+    flags = {name: F.col(quoted(name)).cast("int") for name in columns_of_type(matrix, "boolean")}
     return matrix.drop(*columns_of_type(matrix, "string")).withColumns(flags).fillna(missing)
 
 
+def column_means(matrix: DataFrame, names: Sequence[str], fallback: float = 0.0) -> dict[str, float]:
+    """The mean of each named column without its nulls and NaNs, or ``fallback`` if it has nothing else."""
+    means = matrix.selectExpr(*(f"avg(nanvl({quoted(name)}, NULL))" for name in names)).first() if names else ()
+    return {name: fallback if mean is None else mean for name, mean in zip(names, means)}
+
+
+def fill_gaps(matrix: DataFrame, values: Mapping[str, float]) -> DataFrame:
+    """Replace null and NaN in each named column by that column's value."""
+    return matrix.fillna({quoted(name): value for name, value in values.items()}) if values else matrix
+
+
 def fill_with_means(matrix: DataFrame, learn_from: DataFrame | None = None, fallback: float = 0.0) -> DataFrame:
     """Replace null and NaN in every fractional column by the column's mean, or ``fallback`` if it has none.
 
     The means come from ``learn_from``, by default the matrix itself.
     """
     names = columns_of_type(matrix, "double", "float")
-    if not names:
-        return matrix
-    source = matrix if learn_from is None else learn_from
-    means = source.selectExpr(*(f"avg(nanvl(`{name}`, NULL))" for name in names)).first()
-    return matrix.fillna({name: fallback if mean is None else mean for name, mean in zip(names, means)})
+    return fill_gaps(matrix, column_means(matrix if learn_from is None else learn_from, names, fallback))
 
 
 def restrict_to_users(matrix: DataFrame, users: DataFrame, strict: bool = False) -> DataFrame:

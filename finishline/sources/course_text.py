@@ -8,6 +8,8 @@ from finishline.operators.guards import require_empty
 from finishline.schema import COURSE_TYPES, NUMERIC_FLAGS
 
 RECORDS_PER_BLOCK = 2_000
+# A cast alone would also take Java's literals, such as 3d, 12f and 0x1p3.
+_DECIMAL = r"(?i)\A\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)\s*\z"
 
 
 def _column_name(raw: Column) -> Column:
@@ -16,13 +18,13 @@ def _column_name(raw: Column) -> Column:
 
 def _typed(name: str, text: str) -> str:
     """SQL that reads a column from its text; what cannot be read is null."""
-    kind = COURSE_TYPES[name]
+    kind, number = COURSE_TYPES[name], f"try_cast(if({text} RLIKE r'{_DECIMAL}', {text}, NULL) AS double)"
     if name in NUMERIC_FLAGS:
-        return f"coalesce(try_cast({text} AS double) != 0, true)"
+        return f"coalesce({number} != 0, true)"
     if kind == "boolean":
         return f"CASE {text} WHEN 'True' THEN true WHEN 'False' THEN false END"
     if kind == "double":
-        return f"nanvl(try_cast({text} AS double), NULL)"
+        return number
     return f"nullif({text}, '')" if kind == "string" else f"try_cast({text} AS {kind})"
 
 

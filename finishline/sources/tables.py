@@ -1,6 +1,7 @@
 """The input tables of the jobs, found by name in one folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from finishline.operators.interactions import stack_logs
 from finishline.schema import COHORTS, EVENT, SCORING, SUBMISSION, TRAIN
 from finishline.sources.course_text import read_course_csv
 from finishline.sources.log_text import read_log_csv, read_log_zip
-from finishline.sources.workspace import path_exists
+from finishline.sources.workspace import Workspace, path_exists
 
 LOG_TABLES = {
     (TRAIN, EVENT): "step_events",
@@ -24,11 +25,20 @@ class Tables:
     """A folder that holds each table as ``NAME.parquet``.
 
     A log may instead be ``NAME.csv`` or ``NAME.zip``, and the course ``course_steps.csv``. Each of
-    these can be a file or a folder of files.
+    these can be a file or a folder of files. A zipped log is unpacked once, into the shared folder.
     """
 
     spark: SparkSession
     folder: str
+    _unpacked: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _unpacking: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
+
+    def _zipped_log(self, name: str, log: str) -> DataFrame:
+        with self._unpacking:
+            if name not in self._unpacked:
+                rows = read_log_zip(self.spark, f"{self.folder}/{name}.zip", log)
+                self._unpacked[name] = Workspace.open(self.spark).write(name, rows)
+            return self._unpacked[name]
 
     def _parquet(self, name: str, declared: str) -> DataFrame:
         return self.spark.read.schema(declared).parquet(f"{self.folder}/{name}.parquet")
@@ -44,7 +54,7 @@ class Tables:
             case "csv":
                 return read_log_csv(self.spark, f"{self.folder}/{name}.csv", log)
             case "zip":
-                return read_log_zip(self.spark, f"{self.folder}/{name}.zip", log)
+                return self._zipped_log(name, log)
         return self._parquet(name, schema.LOG_SCHEMA[log])
 
     def interactions(self, cohort: str = TRAIN) -> DataFrame:

@@ -1,5 +1,7 @@
 """Folders on shared storage in which jobs keep their tables. Any file system that Hadoop knows will do."""
 
+import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -9,7 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from finishline.session import run_for_each
+from finishline.session import run_for_each, small_table
+
+log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER, WORKSPACE_MARKER = "_SUCCESS", "_FINISHLINE_WORKSPACE"
@@ -57,6 +61,7 @@ class Workspace:
             if path_exists(spark, root) and file_system.listStatusIterator(marker.getParent()).hasNext():
                 raise FileExistsError(f"{root} is neither empty nor a workspace; choose another work folder")
             file_system.createNewFile(marker)
+            log.info("new work folder: %s", root)
         return cls(spark, root.rstrip("/"))
 
     def path(self, name: str) -> str:
@@ -76,6 +81,11 @@ class Workspace:
         file_system, markers = _locate(self.spark, f"{self.root}/*/{SUCCESS_MARKER}")
         return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
 
+    def partitions(self, name: str, column: str) -> list[str]:
+        """The values of the column by which a table is partitioned, as its folders spell them."""
+        file_system, folders = _locate(self.spark, f"{self.path(name)}/{column}=*")
+        return [folder.getPath().getName().partition("=")[2] for folder in file_system.globStatus(folders) or ()]
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A stored table; stops if it is absent or half-written."""
         if not self.has(name):
@@ -88,6 +98,14 @@ class Workspace:
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
         return self.read(name, table.schema)
 
+    def write_json(self, name: str, values: Mapping) -> None:
+        """Store a few settings as a table with one row of JSON."""
+        self.write(name, small_table(self.spark, [(json.dumps(values),)], "json string"))
+
+    def read_json(self, name: str) -> dict:
+        """What :meth:`write_json` stored."""
+        return json.loads(self.read(name).first().json)
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several independent tables at once."""
         return dict(zip(tables, run_for_each(self.spark, lambda name: self.write(name, tables[name]), tables)))
