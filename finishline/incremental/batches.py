@@ -6,14 +6,17 @@ costs a write of that batch's size, not of the table's. One writer at a time is
 """
 
 import re
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finishline.sources.workspace import Workspace
 
 BatchId = int | str
+MERGE_EVERY = 8
 
 
 def batch_name(batch_id: BatchId) -> str:
@@ -23,11 +26,11 @@ def batch_name(batch_id: BatchId) -> str:
     return str(batch_id)
 
 
-def _read_folders(workspace: Workspace, folders: Iterable[str], **options: bool) -> DataFrame:
+def _read_folders(workspace: Workspace, folders: Iterable[str]) -> DataFrame:
     paths = [workspace.path(folder) for folder in folders]
     if not paths:
         raise FileNotFoundError(f"no batch has been applied at {workspace.root}")
-    return workspace.spark.read.parquet(*paths, **options)
+    return workspace.spark.read.parquet(*paths)
 
 
 class AppendTable:
@@ -49,21 +52,94 @@ class AppendTable:
         return _read_folders(self.workspace, self.batches() if batch_ids is None else map(batch_name, batch_ids))
 
 
+class BucketedLog:
+    """Rows that versions add, spread over hash buckets of a key so that a reader opens only the buckets it needs.
+
+    A bucket that has gathered ``merge_every`` layers is rewritten as one, through ``merge``, by the next version. The
+    files that a read opens therefore do not grow with the number of versions. The owner says which versions count,
+    and in what order. The first version fixes the number of buckets, by default that of the cluster's cores.
+    """
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        key: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge_every: int = MERGE_EVERY,
+        buckets: int | None = None,
+    ):
+        self.workspace, self.key, self.merge, self.merge_every = workspace, key, merge, merge_every
+        self._new_buckets = buckets or workspace.spark.sparkContext.defaultParallelism
+        self._schemas = Workspace(workspace.spark, f"{workspace.root}_schemas")
+        self._finished_parts: dict[str, list[str]] = {}
+
+    def _parts(self, version: str) -> list[str]:
+        """The version's layers, each named ``<kind>-<bucket>-of-<buckets>``."""
+        return self.workspace.partitions(version, "_part")
+
+    def _layers(self, versions: Sequence[str]) -> tuple[dict[int, list[str]], int]:
+        """The folders that make up each bucket after these versions, and the number of buckets."""
+        layers, buckets = defaultdict(list), self._new_buckets
+        for version in versions:
+            if version not in self._finished_parts:
+                self._finished_parts[version] = self._parts(version)
+            for part in sorted(self._finished_parts[version], key=lambda name: not name.startswith("merged")):
+                kind, bucket, _, buckets = part.split("-")
+                if kind == "merged":
+                    layers[int(bucket)].clear()
+                layers[int(bucket)].append(f"{version}/_part={part}")
+        return layers, int(buckets)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(buckets))
+
+    def _read(self, folders: Iterable[str], schema_of: str) -> DataFrame:
+        empty, paths = self._schemas.read(schema_of), [self.workspace.path(folder) for folder in folders]
+        return self.workspace.spark.read.schema(empty.schema).parquet(*paths) if paths else empty
+
+    def write(self, version: str, rows: DataFrame, earlier: Sequence[str]) -> DataFrame:
+        """Add rows after the ``earlier`` versions, in place of an interrupted attempt, and return them as read back."""
+        layers, buckets = self._layers(earlier)
+        parts = rows.withColumn("_part", F.lit("added"))
+        if earlier:
+            crowded = [folder for folders in layers.values() if len(folders) >= self.merge_every for folder in folders]
+            old = self._read(crowded, earlier[-1])
+            merged = (self.merge(old) if crowded else old.limit(0)).withColumn("_part", F.lit("merged"))
+            parts = merged.unionByName(parts, allowMissingColumns=True)
+        self._schemas.write(version, parts.drop("_part").limit(0))
+        named = parts.withColumn("_part", F.concat_ws("-", "_part", self._bucket(buckets), F.lit(f"of-{buckets}")))
+        self.workspace.write(version, named.hint("rebalance", "_part"), partition_by=["_part"])
+        return self._read((f"{version}/_part={part}" for part in self._parts(version) if "added" in part), version)
+
+    def read(self, versions: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of these finished versions, or only those with the given keys."""
+        if not versions:
+            raise FileNotFoundError(f"no batch has been applied at {self.workspace.root}")
+        layers, buckets = self._layers(versions)
+        if keys is None:
+            return self._read(chain(*layers.values()), versions[-1])
+        touched = keys.select(self._bucket(buckets)).distinct().collect()
+        rows = self._read(chain(*(layers[bucket] for (bucket,) in touched)), versions[-1])
+        return rows.join(keys.select(self.key), self.key, "left_semi")
+
+
 class KeyedTable:
     """A table with one row per key, in which each batch inserts or replaces rows.
 
-    A batch stores only the rows it changes, and a read takes each key's newest. Every
-    ``snapshot_every``-th batch stores the whole table instead, which bounds the versions of a key
-    that a read must compare. A subclass overrides :meth:`changes` to derive rows from a batch.
+    A batch stores only the rows it changes, in a :class:`BucketedLog`, and a read takes each key's
+    newest. A subclass overrides :meth:`changes` to derive rows from a batch.
     """
 
-    def __init__(self, workspace: Workspace, key: str = "user_id", snapshot_every: int = 16):
-        self.workspace, self.key, self.snapshot_every = workspace, key, snapshot_every
+    def __init__(
+        self, workspace: Workspace, key: str = "user_id", merge_every: int = MERGE_EVERY, buckets: int | None = None
+    ):
+        self.workspace, self.key = workspace, key
         self._versions = workspace.child("table")
+        self._log = BucketedLog(self._versions, key, self._newest, merge_every, buckets)
 
     def batches(self) -> list[str]:
         """The applied batches, oldest first."""
-        return [folder.split("-", 2)[2] for folder in self._versions.tables()]
+        return [folder.partition("-")[2] for folder in self._versions.tables()]
 
     def changes(self, batch_id: BatchId, batch: DataFrame) -> DataFrame:
         """The rows, one per key, that a batch inserts or replaces."""
@@ -71,29 +147,16 @@ class KeyedTable:
 
     def apply(self, batch_id: BatchId, batch: DataFrame) -> bool:
         """Apply a batch unless one with this id has been; return whether it was new."""
-        applied = self.batches()
-        if batch_name(batch_id) in applied:
+        if batch_name(batch_id) in self.batches():
             return False
-        version = len(applied)
-        rows, kind = self.changes(batch_id, batch).withColumn("_version", F.lit(version)), "changes"
-        if version % self.snapshot_every == 0:
-            kind = "snapshot"
-            if applied:
-                rows = self._newest(self._live_versions().unionByName(rows, allowMissingColumns=True))
-        self._versions.write(f"{version:09d}-{kind}-{batch_name(batch_id)}", rows)
+        earlier = self._versions.tables()
+        rows = self.changes(batch_id, batch).withColumn("_version", F.lit(len(earlier)))
+        self._log.write(f"{len(earlier):09d}-{batch_name(batch_id)}", rows, earlier)
         return True
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current table, or only its rows for the given keys. A column that a row's batch lacked is null."""
-        versions = self._live_versions()
-        if keys is not None:
-            versions = versions.join(keys.select(self.key), self.key, "left_semi")
-        return self._newest(versions).drop("_version")
-
-    def _live_versions(self) -> DataFrame:
-        folders = self._versions.tables()
-        snapshots = [index for index, folder in enumerate(folders) if folder.split("-")[1] == "snapshot"]
-        return _read_folders(self._versions, folders[max(snapshots, default=0) :], mergeSchema=True)
+        return self._newest(self._log.read(self._versions.tables(), keys)).drop("_version")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))

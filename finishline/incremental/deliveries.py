@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from finishline.functions.actions import action_rank, known_action
 from finishline.functions.clock import calendar_date
-from finishline.incremental.batches import AppendTable, BatchId, batch_name
+from finishline.incremental.batches import AppendTable, BatchId, BucketedLog, batch_name
 from finishline.operators.skew import lookup_join
 from finishline.session import run_together
 from finishline.sources import log_text
@@ -24,6 +24,7 @@ class DeliveryTable(ABC):
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
         self.ledger = AppendTable(workspace.child("ledger"))
+        self._taken = BucketedLog(workspace.child("taken"), "delivery_id")
         self._rows = AppendTable(workspace.child("rows"))
         self._quarantine = AppendTable(workspace.child("quarantine"))
 
@@ -35,24 +36,33 @@ class DeliveryTable(ABC):
         """What the table keeps of the parsed lines."""
         return log_text.good_rows(lines)
 
+    def _new_deliveries(self, deliveries: DataFrame, applied: list[str], scratch: Workspace) -> DataFrame:
+        """Each delivery that is not taken yet, once. That is settled on ids; only repeated ones move their content."""
+        counts = scratch.stage(deliveries.groupBy("delivery_id").count())
+        if applied:
+            deliveries = deliveries.join(scratch.stage(self._taken.read(applied, counts)), "delivery_id", "left_anti")
+        repeated = scratch.stage(counts.filter("count > 1"))
+        once = deliveries.join(repeated, "delivery_id", "left_semi").dropDuplicates(["delivery_id"])
+        return deliveries.join(repeated, "delivery_id", "left_anti").unionByName(once)
+
     def apply(self, batch_id: BatchId, deliveries: DataFrame) -> bool:
         """Take in the deliveries that are not in the ledger yet; return whether the batch was new."""
         applied = self.ledger.batches()
-        if batch_name(batch_id) in applied:
+        if batch_name(batch_id) in (version.partition("-")[2] for version in applied):
             return False
-        if applied:
-            deliveries = deliveries.join(self.ledger.read(), "delivery_id", "left_anti")
-        deliveries = deliveries.dropDuplicates(["delivery_id"])
+        version = f"{len(applied):09d}-{batch_name(batch_id)}"
 
         with scratch_space(self.workspace.spark) as scratch:
+            deliveries = self._new_deliveries(deliveries, applied, scratch)
             lines = scratch.stage(self.parse(deliveries))
             run_together(
                 self.workspace.spark,
-                lambda: self._rows.append(batch_id, self.rows_to_store(lines)),
-                lambda: self._quarantine.append(batch_id, log_text.rejected_lines(lines)),
+                lambda: self._rows.append(version, self.rows_to_store(lines)),
+                lambda: self._quarantine.append(version, log_text.rejected_lines(lines)),
+                lambda: self._taken.write(version, deliveries.select("delivery_id"), applied),
             )
             usable = lines.groupBy("delivery_id").agg(F.bool_or(F.col("status") == "ok").alias("usable"))
-            self.ledger.append(batch_id, usable.join(deliveries.drop("content"), "delivery_id"))
+            self.ledger.append(version, usable.join(deliveries.drop("content"), "delivery_id"))
         return True
 
     def read(self) -> DataFrame:

@@ -4,11 +4,13 @@ Each keeps just enough history to correct itself when an old row arrives late, a
 the users that a batch touches. After any batches it equals one computation over all their rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finishline.functions.actions import logged
-from finishline.incremental.batches import AppendTable, BatchId, KeyedTable
+from finishline.incremental.batches import AppendTable, BatchId, BucketedLog, KeyedTable, batch_name
 from finishline.models.forest import CompletionModel
 from finishline.operators.activity import BASELINE_FEATURES, action_counts, add_up_counts, event_day
 from finishline.operators.early import LOG_CUTOFFS, own_log_cutoff, until_cutoff, user_cutoffs
@@ -23,11 +25,12 @@ def _first_solves(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id", "step_id").agg(F.min("timestamp").alias("timestamp"))
 
 
-def _record_solves(table: KeyedTable, batch_id: BatchId, batch: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the batch's solves to the table's history; return when the ``users`` first solved each of their steps."""
-    solves = AppendTable(table.workspace.child("solves"))
-    solves.append(batch_id, _first_solves(batch.filter(logged("correct"))))
-    return _first_solves(solves.read([*table.batches(), batch_id]).join(users, "user_id", "left_semi"))
+def _record_solves(
+    solves: BucketedLog, earlier: Sequence[str], batch_id: BatchId, batch: DataFrame, users: DataFrame
+) -> DataFrame:
+    """Add the batch's solves to the history; return when the ``users`` first solved each of their steps."""
+    new = solves.write(batch_name(batch_id), _first_solves(batch.filter(logged("correct"))), earlier)
+    return _first_solves(new.unionByName(solves.read(earlier, users))) if earlier else new
 
 
 class BaselineFeatureTable(KeyedTable):
@@ -42,7 +45,8 @@ class BaselineFeatureTable(KeyedTable):
         super().__init__(workspace)
         self.window = window
         self._cutoffs = AppendTable(workspace.child("cutoffs"))
-        self._seconds = AppendTable(workspace.child("seconds"))
+        self._changed = AppendTable(workspace.child("changed"))
+        self._seconds = BucketedLog(workspace.child("seconds"), "user_id")
 
     def _current_cutoffs(self, batch: DataFrame) -> DataFrame:
         """The batch's users with the earlier of their stored cutoffs and those that the batch alone gives."""
@@ -52,19 +56,16 @@ class BaselineFeatureTable(KeyedTable):
         candidates = self.read(all_users(batch)).select(*cutoffs.columns).unionByName(cutoffs)
         return candidates.groupBy("user_id").agg(*(F.min(name).alias(name) for name in LOG_CUTOFFS))
 
-    def _history_around(self, batch_id: BatchId, new_seconds: DataFrame) -> DataFrame:
-        """The stored seconds that can share a window with a new one. Files from other times are skipped."""
-        first, last = new_seconds.agg(F.min("timestamp") - self.window, F.max("timestamp") + self.window).first()
-        return self._seconds.read([*self.batches(), batch_id]).filter(F.col("timestamp").between(first, last))
-
     def changes(self, batch_id: BatchId, batch: DataFrame) -> DataFrame:
         """The features of the users who have a new row within their window."""
-        cutoffs = self._cutoffs.append(batch_id, self._current_cutoffs(batch))
-        early = until_cutoff(batch, cutoffs, own_log_cutoff())
-        new_seconds = self._seconds.append(batch_id, early.groupBy("user_id", "log", "timestamp").agg(*action_counts()))
-
-        changed = cutoffs.join(all_users(new_seconds), "user_id", "left_semi")
-        history = lookup_join(self._history_around(batch_id, new_seconds), changed, ["user_id"])
+        earlier, cutoffs = self.batches(), self._cutoffs.append(batch_id, self._current_cutoffs(batch))
+        early = until_cutoff(batch, cutoffs, own_log_cutoff()).groupBy("user_id", "log", "timestamp")
+        seconds = self._seconds.write(batch_name(batch_id), early.agg(*action_counts()), earlier)
+
+        changed = self._changed.append(batch_id, cutoffs.join(all_users(seconds), "user_id", "left_semi"))
+        if earlier:
+            seconds = seconds.unionByName(self._seconds.read(earlier, changed))
+        history = lookup_join(seconds, changed, ["user_id"])
         visible = history.filter(F.col("timestamp") <= own_log_cutoff())
         return add_up_counts(visible, cutoffs.columns, event_day()).select("user_id", *BASELINE_FEATURES, *LOG_CUTOFFS)
 
@@ -75,15 +76,16 @@ class BaselineDatasetTable(BaselineFeatureTable):
     def __init__(self, workspace: Workspace, window: int = EARLY_WINDOW, threshold: int = COMPLETION_THRESHOLD):
         super().__init__(workspace, window)
         self.threshold = threshold
+        self._solves = BucketedLog(workspace.child("solves"), "user_id", _first_solves)
 
     def changes(self, batch_id: BatchId, batch: DataFrame) -> DataFrame:
         """The features and labels of all the batch's users, since a row beyond the window can change a label."""
         features = super().changes(batch_id, batch)
         touched = self._cutoffs.read([batch_id])
         if self.batches():
-            unchanged = touched.join(all_users(self._seconds.read([batch_id])), "user_id", "left_anti")
+            unchanged = touched.join(self._changed.read([batch_id]), "user_id", "left_anti")
             features = features.unionByName(self.read(unchanged).drop(LABEL))
-        solves = _record_solves(self, batch_id, batch, touched)
+        solves = _record_solves(self._solves, self.batches(), batch_id, batch, touched)
         finished = solves.groupBy("user_id").agg((F.count("*") > self.threshold).alias(LABEL))
         return features.join(finished, "user_id", "left").fillna({LABEL: False})
 
@@ -106,10 +108,12 @@ class FinisherTable(KeyedTable):
     def __init__(self, workspace: Workspace, threshold: int = COMPLETION_THRESHOLD):
         super().__init__(workspace)
         self.threshold = threshold
+        self._solves = BucketedLog(workspace.child("solves"), "user_id", _first_solves)
 
     def changes(self, batch_id: BatchId, batch: DataFrame) -> DataFrame:
         """The finishers among the users who solved something in the batch."""
-        solves = _record_solves(self, batch_id, batch, all_users(batch.filter(logged("correct"))))
+        solvers = all_users(batch.filter(logged("correct")))
+        solves = _record_solves(self._solves, self.batches(), batch_id, batch, solvers)
         deciding = F.when(F.col("place") == self.threshold + 1, F.col("timestamp"))
         return (
             solves.withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy("timestamp")))

@@ -50,8 +50,8 @@ def stop_while_writing(part_of_path):
         yield
 
 
-def test_a_keyed_table_keeps_the_newest_rows_across_snapshots(spark, workspace):
-    table, expected = KeyedTable(workspace, snapshot_every=2), {}
+def test_a_keyed_table_keeps_the_newest_rows_across_merges(spark, workspace):
+    table, expected = KeyedTable(workspace, merge_every=2), {}
     for number, users in enumerate([(1, 2), (2, 3), (3,), (), (1, 4)]):
         batch = small_table(spark, [(user, number) for user in users], "user_id int, seen int")
         assert table.apply(f"day-{9 - number}", batch)
@@ -177,3 +177,14 @@ def test_the_resumed_job_equals_an_uninterrupted_one(spark, sample_dir):
     whole = relational.stacked_step_features(spark, sample_dir).filter("operand = 'asof_rows'")
     assert_same_rows(result.drop("run_no"), whole.selectExpr("user_id", "n AS early_rows", "mean AS mean_asof_rows"))
     assert {row["run_no"] for row in rows_of(result)} == {1, 2}
+
+
+def test_the_files_that_a_batch_reads_do_not_grow_with_the_batches(spark, workspace):
+    table, opened = KeyedTable(workspace, merge_every=4, buckets=4), []
+    one_user = small_table(spark, [(0,)], "user_id bigint")
+    for number in range(40):
+        table.apply(number, small_table(spark, [(0, number), (number + 1, number)], "user_id bigint, seen int"))
+        opened.append(len(table.read(one_user).inputFiles()))
+    assert max(opened[20:]) <= max(opened[:20]) <= 4 < len(table.read().inputFiles())
+    assert dict(KeyedTable(workspace).read().collect()) == {0: 39} | {number + 1: number for number in range(40)}
+    assert KeyedTable(workspace, buckets=7).read(one_user).collect() == [(0, 39)]
