@@ -5,7 +5,8 @@ import datetime
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import is_dataclass, replace
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
@@ -24,10 +25,12 @@ from finishline.plans import (
     splits,
     steps,
     stored_features,
+    workflows,
 )
 from finishline.session import build_session
 
-_MODULES = (ingest, activity, steps, series, relational, stored_features, splits, modelling, selection, reports, live)
+_MODULES = (ingest, activity, steps, series, relational, stored_features, splits)
+_MODULES += (modelling, selection, workflows, reports, live)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -42,6 +45,25 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _options_of(job: Callable[..., DataFrame]) -> Iterator[inspect.Parameter]:
+    """A job's parameters after the session and the folder. A group of settings stands for its fields."""
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        if is_dataclass(group := parameter.default):
+            fields = inspect.signature(type(group)).parameters.values()
+            yield from (field.replace(default=getattr(group, field.name)) for field in fields)
+        else:
+            yield parameter
+
+
+def _arguments(job: Callable[..., DataFrame], options: dict) -> dict:
+    """The given options as the job takes them, with fields put back into their groups."""
+    arguments = dict(options)
+    for name, parameter in inspect.signature(job).parameters.items():
+        if is_dataclass(group := parameter.default):
+            arguments[name] = replace(group, **{field: arguments.pop(field) for field in vars(group).keys() & options})
+    return arguments
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, required = parameter.annotation, parameter.default is parameter.empty
     if isinstance(kind, UnionType):
@@ -66,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--output", help="a new folder for the result as Parquet; without it, show the first rows")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in _options_of(job):
             _add_option(command, parameter)
     return parser
 
@@ -78,7 +100,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("finishline").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        result = job(build_session(), **_arguments(job, options))
     except (DataError, FileExistsError, FileNotFoundError) as error:
         print(f"{job.__name__} stopped: {error}", file=sys.stderr)
         return 1

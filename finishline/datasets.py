@@ -6,25 +6,30 @@
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from finishline.functions.ratios import ratio_columns
 from finishline.operators import matrices, series, steps
-from finishline.operators.activity import baseline_features
-from finishline.operators.course import first_graded_steps
-from finishline.operators.early import early_rows_per_log
+from finishline.operators.activity import BASELINE_FEATURES, summarize_users
+from finishline.operators.course import block_names, first_graded_steps
+from finishline.operators.early import rows_of_both_cuts
 from finishline.operators.interactions import all_users
-from finishline.operators.labels import completion_flags
+from finishline.operators.labels import Completion, completion_flags
 from finishline.operators.series import SERIES_STATISTICS
-from finishline.relational.definitions import RELATIONAL_FEATURES, Feature, catalogue, features_named
+from finishline.relational import definitions
+from finishline.relational.definitions import RELATIONAL_FEATURES, Feature, FeatureOptions
 from finishline.relational.matrix import feature_matrix
-from finishline.schema import COHORTS, SCORING, TRAIN
+from finishline.schema import COHORTS, EARLY_WINDOW, TRAIN
 from finishline.session import run_for_each, run_together
 from finishline.sources.tables import Tables
 from finishline.sources.workspace import Workspace, scratch_space
 
+SYNTHESIZED = "synthesized_features"
 SERIES, RELATIONAL, STEP_WEIGHTS = "series_features", "relational_features", "step_weights"
 SELECTED_FEATURES, SELECTED_STEPS = "selected_generated_features", "selected_steps"
 KEYS = ("cohort", "user_id")
@@ -44,46 +49,117 @@ MODEL_RELATIONAL = tuple(sorted(RELATIONAL_FEATURES))
 SCORED_STEPS = 15
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """Which features a dataset has and how they are measured. Saved with a model, it rebuilds them for any cohort.
+
+    ``score_01`` to ``score_<score_slots>`` belong to ``scored_steps``; a slot without a step is 0. ``means`` fill the
+    gaps in series statistics. They and the step ``weights`` are learned when the recipe is first used.
+    """
+
+    series: Sequence[str] = ()
+    relational: Sequence[str] = ()
+    relational_matrix: str = RELATIONAL
+    counts: bool = False
+    ratios: bool = False
+    scored_steps: Sequence[int] = ()
+    score_slots: int = 0
+    options: FeatureOptions = FeatureOptions()
+    completion: Completion = Completion()
+    means: Mapping[str, float] | None = None
+    weights: DataFrame | None = None
+
+    def save(self, workspace: Workspace) -> None:
+        """Store this as the workspace's ``recipe``, with its own copy of the step weights."""
+        if self.weights is not None:
+            workspace.write(STEP_WEIGHTS, self.weights)
+        workspace.write_json("recipe", asdict(replace(self, weights=None)))
+
+    @classmethod
+    def load(cls, workspace: Workspace) -> "Recipe":
+        """The recipe that :meth:`save` stored."""
+        saved = workspace.read_json("recipe")
+        rules = {"options": FeatureOptions(**saved["options"]), "completion": Completion(**saved["completion"])}
+        return cls(**saved | rules | {"weights": workspace.read(STEP_WEIGHTS) if saved["score_slots"] else None})
+
+
 class Dataset(NamedTuple):
     """A row per cohort and user with the label, null for the scoring cohort, and a column per feature."""
 
     table: DataFrame
     features: tuple[str, ...]
+    recipe: Recipe
 
-
-def for_both_cohorts(spark: SparkSession, build: Callable[[str], DataFrame]) -> DataFrame:
-    """Build a table for each cohort, both at once, and stack them."""
-    return matrices.stack_cohorts(dict(zip(COHORTS, run_for_each(spark, build, COHORTS))))
+    def only(self, generated: Sequence[str]) -> "Dataset":
+        """The same users with just these of the series and relational features."""
+        dropped = {*self.recipe.series, *self.recipe.relational} - set(generated)
+        series_names, relational_names, features = (
+            tuple(name for name in names if name not in dropped)
+            for names in (self.recipe.series, self.recipe.relational, self.features)
+        )
+        means = {name: mean for name, mean in self.recipe.means.items() if name not in dropped}
+        recipe = replace(self.recipe, series=series_names, relational=relational_names, means=means)
+        return Dataset(self.table.drop(*dropped), features, recipe)
 
 
-def store_series_features(tables: Tables, workspace: Workspace, cohort: str) -> DataFrame:
-    """Compute and store a cohort's series matrix. Training logs are cut first; scoring logs come already cut."""
-    interactions = tables.interactions(cohort)
-    visible = early_rows_per_log(interactions) if cohort == TRAIN else interactions
-    return workspace.write(f"{SERIES}/{cohort}", series.series_matrix(series.series_statistics(visible)))
+def for_both_cohorts(spark: SparkSession, build: Callable[[str], DataFrame], cohorts: Sequence[str] = COHORTS) -> DataFrame:
+    """Build a table for each cohort, both at once, and stack them."""
+    return matrices.stack_cohorts(dict(zip(cohorts, run_for_each(spark, build, cohorts))))
 
 
-def store_relational_features(
-    tables: Tables, workspace: Workspace, cohort: str, features: Sequence[Feature] | None = None, name: str = RELATIONAL
-) -> DataFrame:
-    """Compute and store a cohort's relational matrix, by default the models', from that cohort's logs alone.
+class FeatureMatrices:
+    """Computes and stores the cohorts' feature matrices. Each cohort's logs are cut once, for all of them.
 
-    The catalogue of definitions is stored along with the training cohort's matrix.
+    Matrices made with other than the default options get a folder that is named after those options.
     """
-    features = features_named(RELATIONAL_FEATURES) if features is None else features
-    if cohort == TRAIN:
-        workspace.write(f"{name}/catalogue", catalogue(tables.spark, features))
-    with scratch_space(tables.spark) as scratch:
-        matrix = feature_matrix(tables.interactions(cohort), tables.course(), features, scratch.stage)
-        return workspace.write(f"{name}/{cohort}", matrix)
-
 
-def load_matrix(tables: Tables, workspace: Workspace, kind: str, cohort: str) -> DataFrame:
-    """A cohort's stored ``SERIES`` or ``RELATIONAL`` matrix, made first if it is absent."""
-    if workspace.has(f"{kind}/{cohort}"):
-        return workspace.read(f"{kind}/{cohort}")
-    store = {SERIES: store_series_features, RELATIONAL: store_relational_features}[kind]
-    return store(tables, workspace, cohort)
+    def __init__(self, tables: Tables, workspace: Workspace, options: FeatureOptions = FeatureOptions()):
+        changed = sorted(asdict(options).items() - asdict(FeatureOptions()).items())
+        self.tables, self.options = tables, options
+        self.workspace = workspace.child(".".join(f"{name}-{to}" for name, to in changed)) if changed else workspace
+        self._cut: dict[str, DataFrame] = {}
+        self._cutting = {cohort: Lock() for cohort in COHORTS}
+
+    def early_per_log(self, cohort: str) -> DataFrame:
+        """The cohort's rows within the window of their own log."""
+        with self._cutting[cohort]:
+            if cohort not in self._cut:
+                with scratch_space(self.tables.spark) as scratch:
+                    rows = rows_of_both_cuts(self.tables.interactions(cohort), scratch.stage, self.options.window)
+                    self._cut[cohort] = self.workspace.write(f"early_rows/{cohort}", rows)
+            return self._cut[cohort]
+
+    def early(self, cohort: str) -> DataFrame:
+        """The cohort's rows up to the ``cutoff`` that both logs share."""
+        return self.early_per_log(cohort).filter("timestamp <= cutoff")
+
+    def store_series(self, cohort: str) -> DataFrame:
+        """Compute and store a cohort's series matrix. Scoring logs come already cut to the default window."""
+        as_given = cohort != TRAIN and self.options.window == EARLY_WINDOW
+        visible = self.tables.interactions(cohort) if as_given else self.early_per_log(cohort)
+        return self.workspace.write(f"{SERIES}/{cohort}", series.series_matrix(series.series_statistics(visible)))
+
+    def store_relational(self, cohort: str, features: Sequence[Feature], name: str = RELATIONAL) -> DataFrame:
+        """Compute and store a cohort's relational matrix from its own logs; with the training cohort, the catalogue."""
+        tables = self.tables
+        if cohort == TRAIN:
+            self.workspace.write(f"{name}/catalogue", definitions.catalogue(tables.spark, features))
+        with scratch_space(tables.spark) as scratch:
+            log, early = tables.interactions(cohort), self.early(cohort)
+            matrix = feature_matrix(log, tables.course(), features, scratch.stage, self.options, early)
+            return self.workspace.write(f"{name}/{cohort}", matrix)
+
+    def load(self, kind: str, cohort: str, names: Sequence[str]) -> DataFrame:
+        """The named features of a stored matrix, which is made first if it is absent. Stops if it lacks one."""
+        if self.workspace.has(f"{kind}/{cohort}"):
+            matrix = self.workspace.read(f"{kind}/{cohort}")
+        elif kind == SERIES:
+            matrix = self.store_series(cohort)
+        elif kind == SYNTHESIZED:
+            matrix = self.store_relational(cohort, definitions.all_features(block_names(self.tables.course())), kind)
+        else:
+            matrix = self.store_relational(cohort, definitions.features_named(RELATIONAL_FEATURES))
+        return matrices.select_features(matrix, names)
 
 
 def load_step_weights(workspace: Workspace, interactions: DataFrame) -> DataFrame:
@@ -91,86 +167,66 @@ def load_step_weights(workspace: Workspace, interactions: DataFrame) -> DataFram
     return workspace.read_or_build(STEP_WEIGHTS, lambda: steps.step_weights(interactions))
 
 
-def _assemble(tables: Tables, workspace: Workspace, blocks: Mapping[str, Callable[[], DataFrame]]) -> Dataset:
-    """Build the blocks side by side and join them to the labels. Stops unless all cover the same users, once each."""
-
-    def labels() -> DataFrame:
-        users = {TRAIN: completion_flags(tables.interactions(TRAIN)), SCORING: all_users(tables.interactions(SCORING))}
-        return workspace.write("labels", matrices.stack_cohorts(users))
+def assemble(
+    tables: Tables, workspace: Workspace, recipe: Recipe, name: str, cohorts: Sequence[str] = COHORTS
+) -> Dataset:
+    """Build a recipe's blocks side by side and join them to the labels. Stops unless all have the same users, once each.
 
-    builders = {"label": labels, **blocks}
-    built = dict(zip(builders, run_together(tables.spark, *builders.values())))
-    features = tuple(column for name in blocks for column in built[name].columns if column not in KEYS)
-    return Dataset(matrices.join_blocks(built, KEYS), features)
+    Gaps in relational features become -1. Means that the recipe lacks are taken over all the ``cohorts``, and step
+    weights from the training cohort.
+    """
+    stored, parts = FeatureMatrices(tables, workspace, recipe.options), workspace.child(f"{name}_dataset")
+    weights = recipe.weights
+    if recipe.score_slots and weights is None:
+        weights = load_step_weights(workspace, tables.interactions(TRAIN))
 
+    def labels(cohort: str) -> DataFrame:
+        log = tables.interactions(cohort)
+        return parts.write(f"labels/{cohort}", completion_flags(log, recipe.completion) if cohort == TRAIN else all_users(log))
 
-def _generated_blocks(
-    tables: Tables, workspace: Workspace, series_names: Sequence[str], relational_names: Sequence[str]
-) -> dict[str, Callable[[], DataFrame]]:
-    """Gaps in series statistics become the mean over both cohorts, and gaps in relational features -1."""
+    def counts(cohort: str) -> DataFrame:
+        columns = [*(BASELINE_FEATURES if recipe.counts else ()), *(ratio_columns() if recipe.ratios else ())]
+        return parts.write(f"counts/{cohort}", summarize_users(stored.early_per_log(cohort)).select("user_id", *columns))
 
-    def series_of(cohort: str) -> DataFrame:
-        return matrices.select_features(load_matrix(tables, workspace, SERIES, cohort), series_names)
+    def scores(cohort: str) -> DataFrame:
+        early, names = stored.early(cohort), [f"score_{slot + 1:02d}" for slot in range(recipe.score_slots)]
+        matrix = steps.dense_scores(all_users(early), steps.passes_among(early), weights, recipe.scored_steps)
+        return parts.write(f"scores/{cohort}", steps.score_columns(matrix, names))
 
-    def relational_of(cohort: str) -> DataFrame:
-        stored = load_matrix(tables, workspace, RELATIONAL, cohort)
-        return matrices.all_numeric(matrices.select_features(stored, relational_names))
+    def relational(cohort: str) -> DataFrame:
+        return matrices.all_numeric(stored.load(recipe.relational_matrix, cohort, recipe.relational))
 
-    return {
-        "series": lambda: matrices.fill_with_means(for_both_cohorts(tables.spark, series_of)),
-        "relational": lambda: for_both_cohorts(tables.spark, relational_of),
+    offered = {
+        "label": (True, labels),
+        "series": (recipe.series, lambda cohort: stored.load(SERIES, cohort, recipe.series)),
+        "relational": (recipe.relational, relational),
+        "count": (recipe.counts or recipe.ratios, counts),
+        "score": (recipe.score_slots, scores),
     }
+    builders = {block: partial(for_both_cohorts, tables.spark, build, cohorts) for block, (on, build) in offered.items() if on}
+    built, means = dict(zip(builders, run_together(tables.spark, *builders.values()))), recipe.means
+    if recipe.series:
+        if means is None:
+            means = matrices.column_means(built["series"], matrices.columns_of_type(built["series"], "double"))
+        built["series"] = matrices.fill_gaps(built["series"], means)
+    features = tuple(column for block in list(built.values())[1:] for column in block.columns if column not in KEYS)
+    return Dataset(matrices.join_blocks(built, KEYS), features, replace(recipe, means=means or {}, weights=weights))
 
 
-def _baseline_counts(tables: Tables) -> DataFrame:
-    return for_both_cohorts(tables.spark, lambda cohort: baseline_features(tables.interactions(cohort)))
+BASELINE_RECIPE = Recipe(counts=True)
+AUTO_RECIPE = Recipe(MODEL_SERIES, MODEL_RELATIONAL)
 
 
-def baseline(tables: Tables, workspace: Workspace) -> Dataset:
-    """The baseline dataset of both cohorts."""
-    parts = workspace.child("baseline_dataset")
-    return _assemble(tables, parts, {"count": lambda: parts.write("counts", _baseline_counts(tables))})
-
-
-def auto(
-    tables: Tables,
-    workspace: Workspace,
-    series_names: Sequence[str] = MODEL_SERIES,
-    relational_names: Sequence[str] = MODEL_RELATIONAL,
-) -> Dataset:
-    """The generated features of both cohorts, from the workspace's matrices. Stops if a listed one is missing."""
-    generated = _generated_blocks(tables, workspace, series_names, relational_names)
-    return _assemble(tables, workspace.child("auto_dataset"), generated)
-
-
-def final(
-    tables: Tables,
-    workspace: Workspace,
-    series_names: Sequence[str] = MODEL_SERIES,
-    relational_names: Sequence[str] = MODEL_RELATIONAL,
-    scored_steps: Sequence[int] | None = None,
-) -> Dataset:
-    """The :func:`auto` dataset plus the ratios and ``score_01``, ``score_02``, ... for the listed steps.
-
-    By default those are the course's first 15 graded steps. Both cohorts get the training cohort's weights.
-    """
-    parts = workspace.child("final_dataset")
-
-    def ratios() -> DataFrame:
-        return parts.write("ratios", _baseline_counts(tables).select(*KEYS, *ratio_columns()))
-
-    def scores() -> DataFrame:
-        listed = first_graded_steps(tables.course(), SCORED_STEPS) if scored_steps is None else scored_steps
-        names = [f"score_{place + 1:02d}" for place in range(SCORED_STEPS if scored_steps is None else len(listed))]
-        weights = load_step_weights(workspace, tables.interactions(TRAIN))
-
-        def scores_of(cohort: str) -> DataFrame:
-            return steps.score_columns(steps.score_matrix(tables.interactions(cohort), weights, listed), names)
+def final_recipe(tables: Tables) -> Recipe:
+    """The generated features, the ratios, and the scores of the course's first 15 graded steps."""
+    graded = first_graded_steps(tables.course(), SCORED_STEPS)
+    return replace(AUTO_RECIPE, ratios=True, scored_steps=graded, score_slots=SCORED_STEPS)
 
-        return parts.write("scores", for_both_cohorts(tables.spark, scores_of))
 
-    generated = _generated_blocks(tables, workspace, series_names, relational_names)
-    return _assemble(tables, parts, {**generated, "ratio": ratios, "score": scores})
+def synthesis_recipe(tables: Tables) -> Recipe:
+    """Every series statistic and every relational feature. Those that are text do not reach a dataset."""
+    features = definitions.all_features(block_names(tables.course()))
+    return Recipe(tuple(series.SERIES_FEATURES), [feature.name for feature in features], SYNTHESIZED)
 
 
 def read_selected(workspace: Workspace, name: str) -> list:
@@ -178,9 +234,9 @@ def read_selected(workspace: Workspace, name: str) -> list:
     return sorted(row[0] for row in workspace.read(name).collect())
 
 
-def selected(tables: Tables, workspace: Workspace) -> Dataset:
-    """The :func:`final` dataset with the features and steps that selection confirmed, instead of the default lists."""
-    names = read_selected(workspace, SELECTED_FEATURES)
+def selected_recipe(workspace: Workspace) -> Recipe:
+    """The :func:`final_recipe` with the features and steps that selection confirmed, instead of the default lists."""
+    names, listed = read_selected(workspace, SELECTED_FEATURES), read_selected(workspace, SELECTED_STEPS)
     series_names = [name for name in names if name in series.SERIES_FEATURES]
     relational_names = [name for name in names if name not in series_names]
-    return final(tables, workspace, series_names, relational_names, read_selected(workspace, SELECTED_STEPS))
+    return Recipe(series_names, relational_names, ratios=True, scored_steps=listed, score_slots=len(listed))

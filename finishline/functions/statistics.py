@@ -32,14 +32,14 @@ def weighted_mean(value: str, weight: str) -> str:
     return f"({weighted_sum(value, weight)} / {weighted_count(value, weight)})"
 
 
-def weighted_std(offset: str, weight: str) -> str:
-    """The sample standard deviation; null below 2 values.
+def weighted_std(offset: str, weight: str, ddof: int = 1) -> str:
+    """The standard deviation of a sample, or with ``ddof`` 0 of a population; null without more values than that.
 
     ``offset`` is the value minus a frequent value of its group. Sums of its powers do not cancel
     as those of large, close values would, and they are exactly 0 for a constant group.
     """
     n, first, second = weighted_count(offset, weight), weighted_sum(offset, weight), weighted_sum(offset, weight, 2)
-    return f"if({n} >= 2, sqrt(({second} - pow({first}, 2) / {n}) / ({n} - 1)), NULL)"
+    return f"if({n} > {ddof}, sqrt(({second} - pow({first}, 2) / {n}) / ({n} - {ddof})), NULL)"
 
 
 def weighted_skewness(offset: str, weight: str) -> str:

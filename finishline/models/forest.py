@@ -30,7 +30,10 @@ VECTOR = "_features"
 TOP_FEATURES = 15
 # Every partition sends a histogram per tree node, whatever its size, so partitions should be large.
 VALUES_PER_PARTITION = 8_000_000
-MIN_PARTITION_USERS = 500
+# Smaller data is still cut into a few. Trees draw their users per partition, so the cluster must have no say in this.
+MIN_PARTITION_USERS, PARTITIONS_FOR_SPEED = 2_000, 4
+# MLlib can grow no deeper.
+MAX_DEPTH = 30
 TASKS_PER_CORE = 3
 
 
@@ -40,12 +43,12 @@ class ForestSettings:
 
     Each tree sees ``sample_share`` of the users, as many distinct ones as a bootstrap would. They are
     drawn without replacement, because MLlib would count repeated draws of one user towards
-    ``min_leaf``. Each level of depth costs a pass over the data and can double the model's size.
+    ``min_leaf``. By default only that stops a tree. Each level of depth costs a pass over the data.
     """
 
     trees: int = 100
     min_leaf: int = 10
-    max_depth: int = 8
+    max_depth: int = MAX_DEPTH
     sample_share: float = 0.632
     seed: int = DEFAULT_SEED
 
@@ -165,18 +168,17 @@ class TrainingSet:
         return CompletionModel(PipelineModel([self.assembler, forest]))
 
 
-def _partition_count(users: int, features: int, cores: int) -> int:
-    """As many partitions as the data needs, and more only to use idle cores."""
-    return max(math.ceil(users * features / VALUES_PER_PARTITION), min(cores, users // MIN_PARTITION_USERS), 1)
+def _partition_count(users: int, features: int) -> int:
+    for_speed = min(PARTITIONS_FOR_SPEED, users // MIN_PARTITION_USERS)
+    return max(math.ceil(users * features / VALUES_PER_PARTITION), for_speed, 1)
 
 
 @contextmanager
-def training_set(labelled: DataFrame, features: Sequence[str], fits: int = 1) -> Iterator[TrainingSet]:
+def training_set(labelled: DataFrame, features: Sequence[str]) -> Iterator[TrainingSet]:
     """Prepare a table with ``user_id``, the label, the features and optionally ``fold`` for fitting.
 
-    ``fits`` is how many forests could be grown at the same time, and so share the cores.
-    Rows are laid out by user id, so a forest does not depend on the order in which they came, and a
-    cached partition that is lost is rebuilt exactly. ``labelled`` is read twice.
+    Rows are laid out by user id, so a forest depends neither on the order in which they came nor on the
+    number of cores, and a cached partition that is lost is rebuilt exactly. ``labelled`` is read twice.
     """
     require_columns(labelled, features)
     fold = F.col("fold") if "fold" in labelled.columns else F.lit(0).alias("fold")
@@ -186,8 +188,7 @@ def training_set(labelled: DataFrame, features: Sequence[str], fits: int = 1) ->
     if any(label is None for _, label in sizes):
         raise DataError("some users to fit a model to have no label")
 
-    cores = max(labelled.sparkSession.sparkContext.defaultParallelism // fits, 2)
-    partitions = _partition_count(sum(sizes.values()), len(features), cores)
+    partitions = _partition_count(sum(sizes.values()), len(features))
     assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR)
     rows = (
         assembler.transform(labelled)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from finishline.functions.actions import logged
 from finishline.functions.clock import period_number
 from finishline.operators.early import early_rows, early_rows_per_log
-from finishline.operators.labels import with_label
+from finishline.operators.labels import Completion, with_label
 from finishline.schema import ACTIONS, DAY, EARLY_WINDOW, EVENT
 
 BASELINE_FEATURES = (*ACTIONS, "day")
@@ -41,9 +41,11 @@ def baseline_features(interactions: DataFrame, window: int = EARLY_WINDOW) -> Da
     return summarize_users(early_rows_per_log(interactions, window)).select("user_id", *BASELINE_FEATURES)
 
 
-def labelled_baseline(interactions: DataFrame, window: int = EARLY_WINDOW) -> DataFrame:
+def labelled_baseline(
+    interactions: DataFrame, window: int = EARLY_WINDOW, completion: Completion = Completion()
+) -> DataFrame:
     """The baseline features with the label, which comes from the uncut log."""
-    return with_label(baseline_features(interactions, window), interactions)
+    return with_label(baseline_features(interactions, window), interactions, completion)
 
 
 def add_up_counts(partial_counts: DataFrame, keys: Sequence[str], day: Column) -> DataFrame:

@@ -77,15 +77,29 @@ def _traffic(interactions: DataFrame) -> DataFrame:
     )
 
 
-def _contenders(interactions: DataFrame) -> DataFrame:
+def step_stays(interactions: DataFrame) -> DataFrame:
+    """Per step and user: the ``rows``, and when the user ``arrived`` and ``left``. Stored, it saves scans of the log."""
+    return interactions.groupBy(*_PAIR).agg(
+        F.count("*").alias("rows"), F.min("timestamp").alias("arrived"), F.max("timestamp").alias("left")
+    )
+
+
+def steps_touched_early(stays: DataFrame, window: int = EARLY_WINDOW) -> DataFrame:
+    """Each user's ``cutoff`` with every step that they reached by then. A user has no more stays than there are steps."""
+    with_cutoff = stays.withColumn("cutoff", F.min("arrived").over(Window.partitionBy("user_id")) + window)
+    return with_cutoff.filter("arrived <= cutoff").select("user_id", "step_id", "cutoff")
+
+
+def _arrivals(stays: DataFrame) -> DataFrame:
+    return stays.select(*_PAIR, F.col("arrived").alias("timestamp"))
+
+
+def _contenders(stays: DataFrame) -> DataFrame:
     """The steps' users who can ever have had the most rows there: usually a handful per step.
 
     Whoever does not reach, even in the end, the rows of someone who had already left the step for
     good when they arrived was never in the lead. Leaving them out changes no result.
     """
-    stays = interactions.groupBy(*_PAIR).agg(
-        F.count("*").alias("rows"), F.min("timestamp").alias("arrived"), F.max("timestamp").alias("left")
-    )
     hours = F.array(period_number("arrived", HOUR), period_number("left", HOUR))
     ends = stays.select(*_PAIR, "rows", F.posexplode(hours).alias("has_left", "hour"))
     earlier_hours = Window.partitionBy("step_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -95,63 +109,73 @@ def _contenders(interactions: DataFrame) -> DataFrame:
         .withColumn("record", F.coalesce(F.max("record").over(earlier_hours), F.lit(0)))
     )
     arrivals = ends.filter(F.col("has_left") == 0).join(records, ["step_id", "hour"])
-    return arrivals.filter(F.col("rows") >= F.col("record")).select(*_PAIR)
+    return arrivals.filter(F.col("rows") >= F.col("record")).select(*_PAIR, F.col("rows").alias("count"))
 
 
-def _standings(interactions: DataFrame, stage: Stage) -> DataFrame:
+def _standings(interactions: DataFrame, stays: DataFrame, stage: Stage) -> DataFrame:
     """Each contender's standing on a step over time. It only grows, so the best one so far is the modal user's."""
-    contending = lookup_join(interactions, stage(_contenders(interactions)), _PAIR)
+    contenders = stage(_contenders(stays))
+    contending = lookup_join(interactions, contenders.drop("count"), _PAIR, sizes=contenders)
     per_second = contending.groupBy(*_PAIR, "timestamp").agg(F.count("*").alias("rows"))
     so_far = running_totals(per_second, _PAIR, ["timestamp"], period_number("timestamp", DAY), {"rows": F.sum})
     return so_far.selectExpr("step_id", "timestamp", f"{_STANDING} AS standing")
 
 
 class StepHistory(NamedTuple):
-    """Everything that changed the named ``statistics`` of any step, and when."""
+    """Everything that changed the named ``statistics`` of any step, and when. It is read every ``period`` seconds."""
 
     changes: DataFrame
     statistics: tuple[str, ...]
+    period: int = 1
 
 
 def _inputs(statistics: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(column for name in statistics for column in _STATISTICS[name].inputs))
 
 
-def step_history(interactions: DataFrame, statistics: Sequence[str], stage: Stage = unstaged) -> StepHistory:
+def step_history(
+    interactions: DataFrame, statistics: Sequence[str], stage: Stage = unstaged, stays: DataFrame | None = None
+) -> StepHistory:
     """Prepare statistics of all users' rows on a step for :func:`with_step_statistics`.
 
     ``asof_mode_user`` has the most rows, the smallest id on ties; ``asof_last_user`` has the latest
     row, the largest id on ties. The modal and the last action are ranks, and break ties likewise.
+    ``stays`` is the stored result of :func:`step_stays`, if the caller has it.
     """
+    if stays is None and {"users", "standing"} & set(_inputs(statistics)):
+        stays = stage(step_stays(interactions))
     changes = [_traffic(interactions)]
     if "users" in _inputs(statistics):
-        changes.append(_first_times(interactions).withColumn("users", F.lit(1)))
+        changes.append(_arrivals(stays).withColumn("users", F.lit(1)))
     if "standing" in _inputs(statistics):
-        changes.append(_standings(interactions, stage))
+        changes.append(_standings(interactions, stays, stage))
     return StepHistory(stack(changes), tuple(statistics))
 
 
 def with_step_statistics(visits: DataFrame, history: StepHistory) -> DataFrame:
     """To rows with a ``step_id`` and a ``cutoff``, add the step's statistics as they stood at that cutoff."""
-    changes, names = history
+    changes, names, period = history
     if not names:
         return visits
     totals = {column: _TOTALS[column] for column in _inputs(names) if column in _TOTALS}
     latest = [column for column in _inputs(names) if column not in totals]
-    instants = visits.select("step_id", F.col("cutoff").alias("timestamp"))
+    asking = visits.withColumn("instant", period_start("cutoff", period))
+    instants = asking.select("step_id", F.col("instant").alias("timestamp"))
     known = totals_asof(changes, instants, "step_id", totals, latest).selectExpr(
-        "step_id", "timestamp AS cutoff", *(f"{_STATISTICS[name].formula} AS {name}" for name in names)
+        "step_id", "timestamp AS instant", *(f"{_STATISTICS[name].formula} AS {name}" for name in names)
     )
     # Both sides are shuffled for this join, so adaptive execution can split a cutoff that many users share.
-    return visits.join(known, ["step_id", "cutoff"], "left").select(*visits.columns, *names)
+    return asking.join(known, ["step_id", "instant"], "left").select(*visits.columns, *names)
 
 
-def with_lagging_step_counts(visits: DataFrame, interactions: DataFrame, period: int = 6 * HOUR) -> DataFrame:
+def with_lagging_step_counts(
+    visits: DataFrame, interactions: DataFrame, stays: DataFrame, period: int = 6 * HOUR
+) -> DataFrame:
     """Add ``asof_rows`` and ``asof_users`` as they stood when the period that holds the cutoff began.
 
     The timeline then has a row per period instead of one per second. Counts may lag but never look ahead.
     """
-    arrivals = _first_times(interactions).withColumn("asof_users", F.lit(1))
+    arrivals = _arrivals(stays).withColumn("asof_users", F.lit(1))
     changes = (
         interactions.withColumn("asof_rows", F.lit(1))
         .unionByName(arrivals, allowMissingColumns=True)

@@ -32,10 +32,10 @@ def with_course(rows: DataFrame, course: DataFrame, attributes: Sequence[str]) -
     return joined.select(*rows.columns, F.col("listed").isNotNull().alias("listed"), *attributes)
 
 
-def block_names(course: DataFrame) -> list[str]:
-    """The kinds of step that the course has, such as ``text`` or ``code``."""
+def block_names(course: DataFrame, max_blocks: int = MAX_BLOCK_NAMES) -> list[str]:
+    """The course's kinds of step, such as ``text``, for use in column names. Stops if there are over ``max_blocks``."""
     kinds = course.select("step_block_name").dropna().distinct()
-    return sorted(row.step_block_name for row in collect_bounded(kinds, MAX_BLOCK_NAMES, "kinds of step"))
+    return sorted(row.step_block_name for row in collect_bounded(kinds, max_blocks, "kinds of step"))
 
 
 def first_graded_steps(course: DataFrame, count: int) -> list[int]:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finishline.functions.clock import wall_time
-from finishline.operators.skew import lookup_join
+from finishline.operators.skew import Stage, lookup_join
 from finishline.schema import EARLY_WINDOW, EVENT, LOGS
 
 LOG_CUTOFFS = tuple(f"{log}_cutoff" for log in LOGS)
@@ -16,17 +16,19 @@ def _window_end(times: Column, window: int) -> Column:
     return F.min(times) + window
 
 
+def _cutoff_aggregates(window: int) -> list[Column]:
+    time = F.col("timestamp")
+    per_log = (_window_end(F.when(F.col("log") == log, time), window).alias(f"{log}_cutoff") for log in LOGS)
+    return [_window_end(time, window).alias("cutoff"), *per_log]
+
+
 def user_cutoffs(interactions: DataFrame, window: int = EARLY_WINDOW) -> DataFrame:
     """Per user, the last visible second.
 
     ``cutoff`` counts from the user's first row in either log; ``event_cutoff`` and
     ``submission_cutoff`` count from their first row in that log and are null without one.
     """
-    time = F.col("timestamp")
-    return interactions.groupBy("user_id").agg(
-        _window_end(time, window).alias("cutoff"),
-        *(_window_end(F.when(F.col("log") == log, time), window).alias(f"{log}_cutoff") for log in LOGS),
-    )
+    return interactions.groupBy("user_id").agg(*_cutoff_aggregates(window))
 
 
 def own_log_cutoff() -> Column:
@@ -64,6 +66,16 @@ def early_rows_per_log(interactions: DataFrame, window: int = EARLY_WINDOW) -> D
     return kept.select(*interactions.columns, (F.col("timestamp") > F.col("cutoff")).alias("past_shared_cutoff"))
 
 
+def rows_of_both_cuts(interactions: DataFrame, stage: Stage, window: int = EARLY_WINDOW) -> DataFrame:
+    """The rows of :func:`early_rows_per_log` with the shared ``cutoff``, up to which they are :func:`early_rows`.
+
+    One pass over the log gives the cutoffs and shows which users are hot.
+    """
+    cutoffs = stage(interactions.groupBy("user_id").agg(*_cutoff_aggregates(window), F.count("*").alias("count")))
+    rows = lookup_join(interactions, cutoffs.drop("count"), ["user_id"], "left", sizes=cutoffs)
+    return rows.filter(F.col("timestamp") <= _check_no_user_lost(own_log_cutoff())).drop(*LOG_CUTOFFS)
+
+
 def cutoff_summary(interactions: DataFrame, window: int = EARLY_WINDOW) -> DataFrame:
     """Per user, the window as UTC wall times and how many rows lie inside and after it."""
     cutoffs = user_cutoffs(interactions, window).select("user_id", "cutoff")

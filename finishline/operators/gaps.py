@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finishline.functions.actions import action_name, action_order
-from finishline.functions.clock import period_number
+from finishline.functions.clock import period_number, period_start
 from finishline.operators.ordered import predecessors
-from finishline.operators.skew import collapse_copies, expand_copies
+from finishline.operators.skew import Stage, collapse_copies, expand_copies, lookup_join
 from finishline.schema import HOUR, LOG_NUMBERS, MINUTE
 
 _SCOPES = {"gap_by_user": ["user_id"], "gap_by_step": ["user_id", "step_id"]}
 GAPS = tuple(_SCOPES)
+BURST_ROWS = 200_000
+USER_RANGES = 256
 
 
 def _distinct_rows(interactions: DataFrame) -> DataFrame:
@@ -54,14 +56,31 @@ def with_user_gaps(interactions: DataFrame, block_seconds: int = HOUR) -> DataFr
     return _all_rows(originals, _further_copies(distinct).withColumns(dict.fromkeys(GAPS, F.lit(0))))
 
 
-def with_traffic_gaps(interactions: DataFrame, block_seconds: int = MINUTE) -> DataFrame:
+def _bursts(interactions: DataFrame, burst_rows: int, stage: Stage) -> DataFrame:
+    """Each ``minute`` in which a step has over ``burst_rows`` rows, with ``edges`` that cut its users into ranges.
+
+    The edges are estimates that can differ from run to run, so they must be stored for all their readers to agree.
+    """
+    keys = ["step_id", "minute"]
+    rows = interactions.select("step_id", period_start("timestamp", MINUTE).alias("minute"), "user_id")
+    sizes = stage(rows.groupBy(*keys).count().filter(F.col("count") > burst_rows))
+    edges = F.percentile_approx("user_id", [part / USER_RANGES for part in range(1, USER_RANGES)]).alias("edges")
+    return stage(lookup_join(rows, sizes, keys, sizes=sizes).groupBy(*keys, "count").agg(edges))
+
+
+def with_traffic_gaps(interactions: DataFrame, stage: Stage, burst_rows: int = BURST_ROWS) -> DataFrame:
     """Add ``gap_seconds`` since anyone's previous row on the step, and that row's ``previous_user_id``.
 
     Rows are ordered by time, user and action rank. Columns pass through as in :func:`with_user_gaps`.
-    Blocks are short because, unlike one user, a whole cohort can descend on a step within minutes.
+    A block is a minute. When a whole cohort descends on a step, it is one range of users in one second.
     """
-    distinct = _distinct_rows(interactions)
-    rows = distinct.withColumn("block", period_number("timestamp", block_seconds))
+    distinct, bursts = stage(_distinct_rows(interactions)), _bursts(interactions, burst_rows, stage)
+    rows = distinct.withColumn("minute", period_start("timestamp", MINUTE))
+    rows = lookup_join(rows, bursts.drop("count"), ["step_id", "minute"], "left", sizes=bursts)
+    calm, user_range = F.col("edges").isNull(), F.size(F.filter("edges", lambda edge: edge < F.col("user_id")))
+    begins = F.when(calm, F.col("minute")).otherwise(F.col("timestamp")).alias("begins")
+    block = F.struct(begins, F.when(calm, 0).otherwise(user_range).alias("users"))
+    rows = rows.select(*distinct.columns, block.alias("block"))
     carried = predecessors(rows, ["step_id"], "block", ["timestamp", "user_id"])
     in_order = Window.partitionBy("step_id", "block").orderBy("timestamp", "user_id", "action_order")
     originals = rows.unionByName(carried, allowMissingColumns=True).withColumns(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finishline.errors import DataError
-from finishline.functions.actions import logged
 
 EXAMPLES = 5
 
@@ -39,9 +38,3 @@ def require_disjoint(first: DataFrame, second: DataFrame) -> None:
     """Stop if two tables have a user in common."""
     shared = first.select("user_id").distinct().join(second.select("user_id").distinct(), "user_id")
     require_empty(shared, "the sides share users")
-
-
-def require_action(interactions: DataFrame, action: str = "correct") -> None:
-    """Stop if the action that labels are counted from never occurs: the log is the wrong one, or misspelt."""
-    if interactions.filter(logged(action)).isEmpty():
-        raise DataError(f"no row is '{action}', so nobody could be labelled as finished")

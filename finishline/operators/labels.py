@@ -1,36 +1,59 @@
 """The outcome to predict: whether a user finishes the course. Labels see the whole history."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finishline.errors import DataError
 from finishline.functions.actions import logged
 from finishline.schema import COMPLETION_THRESHOLD
 
 LABEL = "completed"
 
 
+@dataclass(frozen=True)
+class Completion:
+    """A user finishes by having ``target_action`` on more than ``threshold`` distinct steps.
+
+    The action counts only in the log that should record it, unless ``in_either_log``.
+    """
+
+    target_action: str = "correct"
+    threshold: int = COMPLETION_THRESHOLD
+    in_either_log: bool = False
+
+    def counts(self) -> Column:
+        """Whether a row counts towards finishing."""
+        return F.col("action") == self.target_action if self.in_either_log else logged(self.target_action)
+
+    def label(self, interactions: DataFrame) -> DataFrame:
+        """Per user: ``solved_steps``, the distinct steps that count, and whether they exceed the threshold."""
+        solved = F.count_distinct(F.when(self.counts(), F.col("step_id"))).alias("solved_steps")
+        return interactions.groupBy("user_id").agg(solved).withColumn(LABEL, F.col("solved_steps") > self.threshold)
+
+    def require_possible(self, interactions: DataFrame) -> None:
+        """Stop if no row counts: the log is the wrong one, or the action is misspelt."""
+        if interactions.filter(self.counts()).isEmpty():
+            raise DataError(f"no row is '{self.target_action}', so nobody could be labelled as finished")
+
+
 def label_users(
     interactions: DataFrame, threshold: int = COMPLETION_THRESHOLD, target_action: str = "correct"
 ) -> DataFrame:
     """Per user: ``solved_steps``, the distinct steps with the target action, and whether they exceed the threshold."""
-    solved_step = F.when(logged(target_action), F.col("step_id"))
-    return (
-        interactions.groupBy("user_id")
-        .agg(F.count_distinct(solved_step).alias("solved_steps"))
-        .withColumn(LABEL, F.col("solved_steps") > threshold)
-    )
+    return Completion(target_action, threshold).label(interactions)
 
 
-def completion_flags(interactions: DataFrame, threshold: int = COMPLETION_THRESHOLD) -> DataFrame:
+def completion_flags(interactions: DataFrame, completion: Completion = Completion()) -> DataFrame:
     """Just ``user_id`` and the label."""
-    return label_users(interactions, threshold).select("user_id", LABEL)
+    return completion.label(interactions).select("user_id", LABEL)
 
 
-def with_label(users: DataFrame, interactions: DataFrame, threshold: int = COMPLETION_THRESHOLD) -> DataFrame:
-    """Add the label to a table with a row per user. Only the correct submissions are read for it."""
-    solvers = completion_flags(interactions.filter(logged("correct")), threshold)
+def with_label(users: DataFrame, interactions: DataFrame, completion: Completion = Completion()) -> DataFrame:
+    """Add the label to a table with a row per user. Only the rows with the target action are read for it."""
+    solvers = completion_flags(interactions.filter(completion.counts()), completion)
     return users.join(solvers, "user_id", "left").fillna({LABEL: False})
 
 

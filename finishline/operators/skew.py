@@ -56,6 +56,7 @@ def lookup_join(
     keys: Sequence[str],
     how: Literal["inner", "left"] = "inner",
     hot_key_rows: int = HOT_KEY_ROWS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, without sending a hot key to one task.
 
@@ -63,13 +64,14 @@ def lookup_join(
     at most ``MAX_HOT_KEYS`` of them, so their rows stay where they were read; all other rows take an
     ordinary shuffle join. Adaptive execution cannot do this by itself when ``table`` is an aggregate
     by the same keys. ``rows`` is read more than once on that path, so it should be cheap to read.
+    A caller who has stored each key's ``count`` of rows saves one of those reads by passing it as ``sizes``.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
     keyed = rows.filter(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    sizes = keyed.groupBy(*keys).count().filter(F.col("count") > hot_key_rows)
+    sizes = (keyed.groupBy(*keys).count() if sizes is None else sizes).filter(F.col("count") > hot_key_rows)
     hot_keys = F.broadcast(sizes.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS).select(*keys))
     hot = rows.join(hot_keys, keys, "left_semi").join(F.broadcast(table.join(hot_keys, keys)), keys, how)
     others = rows.join(hot_keys, keys, "left_anti").join(table, keys, how)

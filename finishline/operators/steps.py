@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from finishline.functions.actions import action_bit, action_rank, has_action, known_action
 from finishline.operators.early import early_rows, until_cutoff, user_cutoffs
 from finishline.operators.interactions import all_users
-from finishline.operators.skew import collect_bounded
+from finishline.operators.skew import collect_bounded, lookup_join
 from finishline.schema import ACTIONS, EARLY_WINDOW
 
 MAX_MATRIX_STEPS = 100_000
@@ -66,11 +66,17 @@ def early_step_counts(interactions: DataFrame, window: int = EARLY_WINDOW) -> Da
     )
 
 
+def passes_among(early: DataFrame) -> DataFrame:
+    """Per user and step passed in rows that are already cut: the ``cutoff`` and the number of times ``passed``."""
+    passes = early.filter(F.col("action") == "passed")
+    return passes.groupBy("user_id", "step_id", "cutoff").agg(F.count("*").alias("passed"))
+
+
 def early_passes(interactions: DataFrame, window: int = EARLY_WINDOW) -> DataFrame:
     """Per user and step passed early: the user's ``cutoff`` and the number of times ``passed``."""
     passes = interactions.filter(F.col("action") == "passed")
     cutoffs = user_cutoffs(interactions, window).select("user_id", "cutoff")
-    return until_cutoff(passes, cutoffs).groupBy("user_id", "step_id", "cutoff").agg(F.count("*").alias("passed"))
+    return passes_among(until_cutoff(passes, cutoffs))
 
 
 def pass_score() -> Column:
@@ -78,15 +84,19 @@ def pass_score() -> Column:
     return F.coalesce(F.try_divide("passed", "step_weight"), F.lit(0.0))
 
 
+def _scored(passes: DataFrame, weights: DataFrame) -> DataFrame:
+    weighted = lookup_join(passes, weights, ["step_id"], "left")
+    return weighted.select("user_id", "step_id", "passed", "step_weight", pass_score().alias("score"))
+
+
 def step_scores(interactions: DataFrame, weights: DataFrame, window: int = EARLY_WINDOW) -> DataFrame:
-    """Score every step that a user passed early. ``weights`` may come from another cohort."""
-    passes = early_passes(interactions, window).join(weights, "step_id", "left")
-    return passes.select("user_id", "step_id", "passed", "step_weight", pass_score().alias("score"))
+    """Score every step that a user passed early. ``weights`` may come from another cohort, and are best stored."""
+    return _scored(early_passes(interactions, window), weights)
 
 
-def distinct_steps(rows: DataFrame) -> list[int]:
-    """The steps of a table in ascending order, to serve as the columns of a matrix."""
-    steps = collect_bounded(rows.select("step_id").distinct(), MAX_MATRIX_STEPS, "steps for a dense matrix")
+def distinct_steps(rows: DataFrame, max_steps: int = MAX_MATRIX_STEPS) -> list[int]:
+    """The steps of a table in ascending order, as the columns of a matrix. Stops if there are over ``max_steps``."""
+    steps = collect_bounded(rows.select("step_id").distinct(), max_steps, "steps for a dense matrix")
     return sorted(row.step_id for row in steps)
 
 
@@ -102,19 +112,20 @@ def score_matrix(
 
     The column's metadata lists the feature names in the same order under ``features``.
     """
+    return dense_scores(all_users(interactions), early_passes(interactions, window), weights, steps)
+
+
+def dense_scores(users: DataFrame, passes: DataFrame, weights: DataFrame, steps: Sequence[int]) -> DataFrame:
+    """The :func:`score_matrix` of the given users from their early ``passes``."""
     wanted = F.expr(f"cast(array({', '.join(str(int(step)) for step in steps)}) as array<bigint>)")
     earned = (
-        step_scores(interactions, weights, window)
-        .filter(F.array_contains(wanted, F.col("step_id")))
+        _scored(passes.filter(F.col("step_id").isin(list(steps))), weights)
         .groupBy("user_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("step_id", "score"))).alias("earned"))
     )
     scores = F.transform(wanted, lambda step: F.coalesce(F.try_element_at("earned", step), F.lit(0.0)))
-    return (
-        all_users(interactions)
-        .join(earned, "user_id", "left")
-        .select("user_id", scores.alias("scores", metadata={"features": [score_name(step) for step in steps]}))
-    )
+    named = scores.alias("scores", metadata={"features": [score_name(step) for step in steps]})
+    return users.join(earned, "user_id", "left").select("user_id", named)
 
 
 def score_columns(matrix: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

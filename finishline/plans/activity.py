@@ -11,10 +11,10 @@ from finishline.functions.ratios import ratio_columns
 from finishline.operators import activity, early, gaps, integrity, labels
 from finishline.operators.activity import BASELINE_FEATURES
 from finishline.operators.asof import user_features_at
-from finishline.operators.guards import require_action
 from finishline.operators.interactions import number_interactions, with_time_columns
+from finishline.operators.labels import Completion
 from finishline.operators.matrices import feature_quantiles, stack_cohorts
-from finishline.schema import LOG_NUMBERS, SCORING, TRAIN
+from finishline.schema import EARLY_WINDOW, LOG_NUMBERS, SCORING, TRAIN
 from finishline.sources.tables import Tables
 from finishline.sources.workspace import Workspace
 
@@ -27,27 +27,35 @@ def _report_users_without_events(users: DataFrame, workspace: Workspace) -> None
         log.warning("%d users have submissions but no events; they are listed in %s", count, workspace.path(name))
 
 
-def baseline_dataset(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def baseline_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    window: int = EARLY_WINDOW,
+    completion: Completion = Completion(),
+) -> DataFrame:
     """What each training user did in their first two days, and whether they went on to finish.
 
     The result is stored as ``labelled_baseline``. The cut fails the job rather than lose a user. Users
     with submissions but no events are kept, and listed in ``users_without_events``.
     """
-    workspace = Workspace.open(spark, work_dir)
-    dataset = workspace.write("labelled_baseline", activity.labelled_baseline(Tables(spark, data_dir).interactions()))
+    interactions, workspace = Tables(spark, data_dir).interactions(), Workspace.open(spark, work_dir)
+    dataset = workspace.write("labelled_baseline", activity.labelled_baseline(interactions, window, completion))
     _report_users_without_events(dataset.filter(F.col("day") == 0), workspace)
     return dataset
 
 
-def completion_labels(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def completion_labels(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, completion: Completion = Completion()
+) -> DataFrame:
     """How many distinct steps each training user solved, and whether that finishes the course.
 
     Stops if no submission is correct. Users without events are listed in ``users_without_events``.
     """
     interactions = Tables(spark, data_dir).interactions()
-    require_action(interactions)
+    completion.require_possible(interactions)
     _report_users_without_events(integrity.users_without_events(interactions), Workspace.open(spark, work_dir))
-    return labels.label_users(interactions)
+    return completion.label(interactions)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

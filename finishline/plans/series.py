@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finishline.datasets import for_both_cohorts, store_series_features
+from finishline.datasets import FeatureMatrices, for_both_cohorts
 from finishline.functions.clock import wall_time
 from finishline.operators import series
 from finishline.operators.early import early_rows_per_log
-from finishline.schema import ACTIONS
+from finishline.relational.definitions import FeatureOptions
+from finishline.schema import ACTIONS, EARLY_WINDOW
 from finishline.sources.tables import Tables
 from finishline.sources.workspace import Workspace
 
@@ -17,15 +18,15 @@ def action_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.select("user_id", wall_time("timestamp").alias("date"), *ACTIONS)
 
 
-def series_feature_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def series_feature_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, window: int = EARLY_WINDOW
+) -> DataFrame:
     """Store 126 series statistics per user under ``series_features/<cohort>``, and return them by channel.
 
     A rerun replaces the stored matrices.
     """
-    tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
-    return for_both_cohorts(
-        spark, lambda cohort: series.series_by_channel(store_series_features(tables, workspace, cohort))
-    )
+    stored = FeatureMatrices(Tables(spark, data_dir), Workspace.open(spark, work_dir), FeatureOptions(window))
+    return for_both_cohorts(spark, lambda cohort: series.series_by_channel(stored.store_series(cohort)))
 
 
 def full_history_series_stats(spark: SparkSession, data_dir: str) -> DataFrame:

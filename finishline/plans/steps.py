@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from finishline.datasets import STEP_WEIGHTS, load_step_weights
 from finishline.operators import asof, course, gaps, steps
-from finishline.operators.early import early_rows
 from finishline.operators.matrices import stack, stack_cohorts
 from finishline.schema import LOG_NUMBERS, TRAIN
 from finishline.sources.tables import Tables
@@ -29,8 +28,9 @@ ENRICHMENT = (
 )
 
 
-def _steps_touched_early(interactions: DataFrame) -> DataFrame:
-    return early_rows(interactions).select("user_id", "step_id", "cutoff").distinct()
+def _fresh_weights(interactions: DataFrame) -> DataFrame:
+    """The step weights as a stored table, whose size Spark knows."""
+    return load_step_weights(Workspace.open(interactions.sparkSession), interactions)
 
 
 def step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +65,17 @@ def user_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_step_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The early passes of both cohorts, scored with step weights from the training logs alone."""
     cohorts = Tables(spark, data_dir).cohorts()
-    weights = steps.step_weights(cohorts[TRAIN])
+    weights = _fresh_weights(cohorts[TRAIN])
     return stack_cohorts({cohort: steps.step_scores(rows, weights) for cohort, rows in cohorts.items()})
 
 
-def user_step_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Step scores as one dense array per user, in step order. The column's metadata names its ``features``."""
+def user_step_score_matrix(spark: SparkSession, data_dir: str, max_steps: int = steps.MAX_MATRIX_STEPS) -> DataFrame:
+    """Step scores as one dense array per user, in step order. The column's metadata names its ``features``.
+
+    Stops if the logs have more than ``max_steps`` steps, since every one needs a name and a place in every row.
+    """
     interactions = Tables(spark, data_dir).interactions()
-    return steps.score_matrix(interactions, steps.step_weights(interactions), steps.distinct_steps(interactions))
+    return steps.score_matrix(interactions, _fresh_weights(interactions), steps.distinct_steps(interactions, max_steps))
 
 
 def step_scores_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,20 +86,21 @@ def step_scores_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def step_stats_asof(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """For each step that a user touched early, everyone's traffic on it up to that user's cutoff."""
     interactions, workspace = Tables(spark, data_dir).interactions(), Workspace.open(spark, work_dir)
-    statistics = asof.ASOF_MEASURES + asof.ASOF_USERS
-    history = asof.step_history(interactions, statistics, partial(workspace.write, "modal_user_contenders"))
-    return asof.with_step_statistics(_steps_touched_early(interactions), history)
+    statistics, stays = asof.ASOF_MEASURES + asof.ASOF_USERS, workspace.write("stays", asof.step_stays(interactions))
+    history = asof.step_history(interactions, statistics, partial(workspace.write, "modal_user_contenders"), stays)
+    return asof.with_step_statistics(asof.steps_touched_early(stays), history)
 
 
-def approx_step_stats_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_step_stats_asof(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """A step's rows and users at each user's cutoff, more cheaply: up to six hours stale, never ahead."""
     interactions = Tables(spark, data_dir).interactions()
-    return asof.with_lagging_step_counts(_steps_touched_early(interactions), interactions)
+    stays = Workspace.open(spark, work_dir).write("stays", asof.step_stays(interactions))
+    return asof.with_lagging_step_counts(asof.steps_touched_early(stays), interactions, stays)
 
 
 def step_traffic_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every interaction, how long the step had been idle and who touched it last."""
-    rows = gaps.with_traffic_gaps(Tables(spark, data_dir).interactions())
+    rows = gaps.with_traffic_gaps(Tables(spark, data_dir).interactions(), Workspace.open(spark).stage)
     return rows.select(*LOG_NUMBERS, "action", "gap_seconds", "previous_user_id")
 
 

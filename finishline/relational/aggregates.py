@@ -22,8 +22,8 @@ from finishline.relational.definitions import ACTION_OPERANDS, OPERANDS, Conditi
 from finishline.relational.visits import VISIT_TOTALS, total_column
 from finishline.schema import DAY
 
-MOMENTS = ("sum", "mean", "percent_true", "std", "skew", "trend")
-_CENTRED = ("std", "skew", "trend")
+MOMENTS = ("sum", "mean", "percent_true", "std", "population_std", "skew", "trend")
+_CENTRED = ("std", "population_std", "skew", "trend")
 _ZERO_WITHOUT_VALUES = ("sum", "percent_true")
 # Up to this many results still fit side by side into generated code.
 _NARROW = 48
@@ -75,6 +75,7 @@ def _over_visits(feature: Feature) -> str:
         "mean": statistics.weighted_mean(value, rows),
         "percent_true": statistics.weighted_mean(value, rows),
         "std": statistics.weighted_std("offset", rows),
+        "population_std": statistics.weighted_std("offset", rows, ddof=0),
         "skew": statistics.weighted_skewness("offset", rows),
         "trend": f"{statistics.weighted_slope('offset', rows, times, squares)} * {DAY}",
         "min": f"double(min({value}))",
@@ -99,6 +100,7 @@ def _over_rows(feature: Feature) -> str:
         "mean": f"avg({value})",
         "percent_true": f"avg({value})",
         "std": f"stddev_samp({value})",
+        "population_std": f"stddev_pop({value})",
         "skew": statistics.corrected_skewness(f"skewness({value})", n, constant),
         "trend": f"if({n} >= 3, if({flat}, 0D, regr_slope({value}, {time}) * {DAY}), NULL)",
         "min": f"double(min({value}))",

@@ -7,6 +7,7 @@ that meet a *condition*. It is named ``aggregate__operand`` or ``aggregate__oper
 import re
 import zlib
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from finishline.errors import DataError
 from finishline.operators.asof import ASOF_ACTION_RANKS, ASOF_MEASURES, ASOF_USERS
 from finishline.operators.course import LESSON_ATTRIBUTES, SECTION_ATTRIBUTES
 from finishline.operators.gaps import GAPS
-from finishline.schema import ACTIONS, COURSE_FLAGS, COURSE_MEASURES, COURSE_TYPES
+from finishline.schema import ACTIONS, COURSE_FLAGS, COURSE_MEASURES, COURSE_TYPES, DAY, EARLY_WINDOW
 from finishline.session import small_table
 
 # The aggregates that make sense for each role of operand.
@@ -31,6 +32,26 @@ AGGREGATES_BY_ROLE = {
 CONDITIONAL_AGGREGATES = ("count", *AGGREGATES_BY_ROLE["time"], "mean", "trend", "percent_true")
 
 
+@dataclass(frozen=True)
+class FeatureOptions:
+    """How features are measured. They see ``window`` seconds after a user's first row.
+
+    ``std`` is that of a sample unless ``population_std``. A ``trend`` is the change per ``trend_seconds``.
+    With ``step_gaps_of_all_users``, ``gap_by_step`` counts from anyone's previous row on the step, not the user's own.
+    Step statistics are taken at the cutoff rounded down to a multiple of ``cutoff_period`` seconds.
+    """
+
+    window: int = EARLY_WINDOW
+    population_std: bool = False
+    trend_seconds: int = DAY
+    step_gaps_of_all_users: bool = False
+    cutoff_period: int = 1
+
+    def __post_init__(self) -> None:
+        if self.trend_seconds < 1 or self.cutoff_period < 1:
+            raise ValueError("trend_seconds and cutoff_period must be at least 1")
+
+
 class Operand(NamedTuple):
     """A value that each early row has. ``source`` says where it comes from."""
 
@@ -125,6 +146,15 @@ def features_named(names: Sequence[str], blocks: Iterable[str] = ()) -> list[Fea
     return [known[name] for name in dict.fromkeys(names)]
 
 
+def features_of_course(names: Sequence[str], course: DataFrame) -> list[Feature]:
+    """Like :func:`features_named`. Of the course's block names, only those that the names can refer to are fetched."""
+    slugs = {name.rpartition("__")[2] for name in names}
+    checksums = [int(slug[-8:], 16) for slug in slugs if re.fullmatch("block_.*[0-9a-f]{8}", slug)]
+    block = F.col("step_block_name")
+    meant = course.filter(block.isin(sorted(slugs)) | F.crc32(block.cast("binary")).isin(checksums))
+    return features_named(names, [row.step_block_name for row in meant.select(block).distinct().collect()])
+
+
 def catalogue(spark: SparkSession, features: Sequence[Feature]) -> DataFrame:
     """The definition of each feature as a table."""
     rows = [

@@ -12,14 +12,15 @@ from finishline.functions.clock import calendar_parts, distance_to_cutoff
 from finishline.operators.asof import StepHistory, step_history, with_step_statistics
 from finishline.operators.course import with_course
 from finishline.operators.early import early_rows
-from finishline.operators.gaps import GAPS, with_user_gaps
+from finishline.operators.gaps import GAPS, with_traffic_gaps, with_user_gaps
 from finishline.operators.interactions import all_users
-from finishline.operators.skew import Stage, spread, unstaged
+from finishline.operators.skew import Stage, lookup_join, spread, unstaged
 from finishline.relational.aggregates import MOMENTS, Aggregated, aggregate_rows, aggregate_visits, totals_needed
-from finishline.relational.definitions import OPERANDS, Condition, Feature
+from finishline.relational.definitions import OPERANDS, Condition, Feature, FeatureOptions
 from finishline.relational.visits import early_visits, total_column, with_block_totals
-from finishline.schema import COURSE_TYPES, EARLY_WINDOW
+from finishline.schema import COURSE_TYPES, DAY, LOG_NUMBERS
 from finishline.session import run_for_each, run_together
+from finishline.sources.workspace import Workspace
 
 # A mean takes 2 running sums and a trend up to 12, while code generation stops at 100 per aggregate.
 RUNNING_SUMS_PER_PASS = 90
@@ -46,7 +47,8 @@ def split_by_grain(features: Sequence[Feature]) -> tuple[list[Feature], list[Fea
 def _running_sums(moments: Iterable[Feature]) -> int:
     """An estimate. Operands add nothing, because they are aggregated as rows."""
     shapes = {(feature.aggregate, feature.condition) for feature in moments}
-    return sum({"trend": 12, "skew": 7, "std": 3, "percent_true": 1}.get(aggregate, 2) for aggregate, _ in shapes)
+    sums = {"trend": 12, "skew": 7, "std": 3, "population_std": 3, "percent_true": 1}
+    return sum(sums.get(aggregate, 2) for aggregate, _ in shapes)
 
 
 def passes(features: Sequence[Feature]) -> list[list[Feature]]:
@@ -86,6 +88,8 @@ def rows_for(early: DataFrame, course: DataFrame | None, features: Sequence[Feat
     rows = _with_needed_attributes(early, course, features)
     if any(feature.operand in GAPS for feature in features):
         rows = with_user_gaps(rows)
+        if "traffic_gap" in rows.columns:
+            rows = rows.withColumn("gap_by_step", F.when(F.col("further_copy"), 0).otherwise(F.col("traffic_gap")))
     else:
         rows = rows.withColumn("further_copy", F.lit(False))
     met = {f"meets__{condition.slug}": condition.holds() for condition in _conditions(features)}
@@ -101,27 +105,40 @@ def join_passes(results: Sequence[Aggregated], features: Sequence[Feature]) -> D
     return Aggregated(table, columns).unpacked()
 
 
+def _with_traffic_gap(early: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Add the seconds since anyone's previous row on the step, which :func:`rows_for` takes for ``gap_by_step``."""
+    traffic = with_traffic_gaps(interactions, Workspace.open(early.sparkSession).stage).filter("NOT further_copy")
+    gaps = traffic.select(*LOG_NUMBERS, action_order().alias("order"), F.col("gap_seconds").alias("traffic_gap"))
+    return lookup_join(early.withColumn("order", action_order()), gaps, [*LOG_NUMBERS, "order"]).drop("order")
+
+
 def feature_matrix(
     interactions: DataFrame,
     course: DataFrame | None,
     features: Sequence[Feature],
     stage: Stage = unstaged,
-    window: int = EARLY_WINDOW,
+    options: FeatureOptions = FeatureOptions(),
+    early: DataFrame | None = None,
 ) -> DataFrame:
     """The features of every user at that user's cutoff. ``course`` may be None if no feature refers to it.
 
     For long feature lists, pass a ``stage`` function: tables that several passes read are then
     computed once, and the wide aggregates are planned apart from the joins that feed them.
+    ``early`` spares the cut if the caller has already stored the early rows of the options' window.
     """
     if not features:
         return all_users(interactions)
     spark = interactions.sparkSession
     early, history = run_together(
         spark,
-        lambda: stage(early_rows(interactions, window).drop("log")),
-        lambda: history_for(interactions, features, stage),
+        lambda: stage(early_rows(interactions, options.window).drop("log")) if early is None else early.drop("log"),
+        lambda: history_for(interactions, features, stage)._replace(period=options.cutoff_period),
     )
-    by_visit, by_row = split_by_grain(features)
+    if options.step_gaps_of_all_users:
+        early = stage(_with_traffic_gap(early, interactions))
+    variants = {"std": "population_std"} if options.population_std else {}
+    computed = [item._replace(aggregate=variants.get(item.aggregate, item.aggregate)) for item in features]
+    by_visit, by_row = split_by_grain(computed)
 
     def from_rows(part: list[Feature]) -> Aggregated:
         table, columns = aggregate_rows(rows_for(early, course, part), part)
@@ -134,4 +151,6 @@ def feature_matrix(
         return [aggregate_visits(visits, part) for part in passes(by_visit)]
 
     visit_blocks, row_blocks = run_together(spark, from_visits, lambda: run_for_each(spark, from_rows, passes(by_row)))
-    return join_passes(visit_blocks + row_blocks, features)
+    units = {} if options.trend_seconds == DAY else {"trend": f" * {options.trend_seconds} / {DAY}"}
+    columns = (f"{item.name}{units.get(item.aggregate, '')} AS {asked.name}" for item, asked in zip(computed, features))
+    return join_passes(visit_blocks + row_blocks, computed).selectExpr("user_id", *columns)

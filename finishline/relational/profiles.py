@@ -1,13 +1,12 @@
 """Relational features in long form, for reading rather than fitting: a row per user and condition or operand."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finishline.functions import statistics
 from finishline.functions.clock import distance_to_cutoff
-from finishline.operators.course import block_names
 from finishline.operators.early import early_rows
 from finishline.operators.gaps import GAPS, with_user_gaps
 from finishline.operators.skew import spread
@@ -23,58 +22,53 @@ def _visits(interactions: DataFrame, course: DataFrame | None, features: Sequenc
 
 
 def _visits_by_condition(
-    interactions: DataFrame, course: DataFrame, features: Sequence[Feature], window: int
-) -> DataFrame:
-    """Each visit once per ``condition`` that it meets, with the totals under that condition.
+    interactions: DataFrame, course: DataFrame, features: Sequence[Feature], window: int, padded: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Each visit once per condition that it meets, with the totals under it; and each ``number``'s ``condition``.
 
-    The visit with a user's first row also stands, without rows, under the conditions it does not
-    meet. That gives every user a group under every condition, and no join is needed for it.
+    Block names stay in Spark, where they are numbered. If ``padded``, the visit with a user's first row also stands,
+    without rows, under every other number. That gives every user a group under every condition without a cross join.
     """
-    conditions = conditions_for(block_names(course))
-    opening = Feature("time_since_first", "date")
-    wanted = [feature._replace(condition=condition) for feature in features for condition in conditions]
-    visits = _visits(interactions, course, [opening, *wanted], window)
-
+    fixed = conditions_for([])
+    number = F.row_number().over(Window.orderBy("step_block_name")) + (len(fixed) - 1)
+    blocks = course.select("step_block_name").dropna().distinct().withColumn("number", number)
+    labels = course.sparkSession.range(1).select(F.posexplode(F.lit(list(map(condition_label, fixed)))))
+    labels = labels.union(blocks.select("number", F.concat(F.lit("block="), "step_block_name")))
+    numbered = course.join(blocks, "step_block_name", "left").withColumn("step_block_name", F.col("number"))
+
+    wanted = [feature._replace(condition=condition) for feature in features for condition in fixed]
+    helpers = [Feature("time_since_first", "date"), Feature("last", "step_block_name")]
+    visits = _visits(interactions, numbered, [*helpers, *wanted], window)
     totals = totals_needed(features)
-    operands = {feature.operand for feature in features} - {"rows", "date", "step_id"}
-    cases = [
-        F.struct(
-            F.lit(condition_label(condition)).alias("condition"),
-            *(F.expr(f"{total_column(total, condition)} AS {total}") for total in totals),
-        )
-        for condition in conditions
-    ]
-    return (
-        spread(visits, "user_id")
-        .withColumn("opening", F.col("oldest") == window)
-        .select("user_id", "step_id", "recency", "opening", *sorted(operands), F.inline(F.array(*cases)))
-        .filter(F.col("rows").isNotNull() | F.col("opening"))
-    )
+
+    def case(number: str, values: Iterable[str]) -> str:
+        return f"struct({number} AS number, {', '.join(f'{value} AS {name}' for value, name in zip(values, totals))})"
+
+    met = [case(str(place), (total_column(total, item) for total in totals)) for place, item in enumerate(fixed)]
+    cases = f"filter(array({', '.join(met)}, {case('step_block_name', totals)}), c -> c.number + c.rows IS NOT NULL)"
+    if padded:
+        empty = f"transform(sequence(0, {len(fixed) + blocks.count() - 1}), n -> {case('n', ['NULL'] * len(totals))})"
+        cases = f"if(oldest = {window}, concat({cases}, {empty}), {cases})"
+    operands = sorted({feature.operand for feature in features} - {"rows", "date", "step_id"})
+    by_condition = spread(visits, "user_id").selectExpr("user_id", "step_id", "recency", *operands, f"inline_outer({cases})")
+    return by_condition, labels.toDF("number", "condition")
 
 
 def features_by_condition(
     interactions: DataFrame, course: DataFrame, columns: Mapping[str, Feature], window: int = EARLY_WINDOW
 ) -> DataFrame:
     """The named features for every user under ``all``, each action and each of the course's block names."""
-    features = list(columns.values())
-    visits = _visits_by_condition(interactions, course, features, window)
-    keys = ["user_id", "condition"]
-    return aggregate_visits(visits, features, keys).unpacked(keys).toDF(*keys, *columns)
+    features, keys = list(columns.values()), ["user_id", "number"]
+    visits, labels = _visits_by_condition(interactions, course, features, window, padded=True)
+    numbered = aggregate_visits(visits, features, keys).unpacked(keys).toDF(*keys, *columns)
+    return numbered.join(labels, "number").select("user_id", "condition", *columns)
 
 
 def condition_coverage(interactions: DataFrame, course: DataFrame, window: int = EARLY_WINDOW) -> DataFrame:
     """Per condition, met or not: the ``early_rows`` that meet it and their distinct ``users``."""
-    counts = [Feature("count", "rows", condition) for condition in conditions_for(block_names(course))]
-    visits = _visits(interactions, course, counts, window)
-    coverage = [
-        F.struct(
-            F.lit(condition_label(count.condition)).alias("condition"),
-            F.expr(f"coalesce(sum({count.name}), 0) AS early_rows"),
-            F.expr(f"count_if({count.name} > 0) AS users"),
-        )
-        for count in counts
-    ]
-    return aggregate_visits(visits, counts).unpacked().agg(F.array(*coverage).alias("rows")).select(F.inline("rows"))
+    visits, labels = _visits_by_condition(interactions, course, [Feature("count", "rows")], window, padded=False)
+    met = visits.groupBy("number").agg(F.sum("rows").alias("early_rows"), F.count_distinct("user_id").alias("users"))
+    return labels.join(met, "number", "left").drop("number").fillna(0)
 
 
 def _describe(values: DataFrame) -> DataFrame:

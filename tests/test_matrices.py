@@ -79,7 +79,7 @@ class TestAssemblyFromStoredMatrices:
                 everyone = all_users(interactions)
                 workspace.write(f"series_features/{cohort}", change(everyone.withColumn("rhythm", F.lit(4.0))))
                 workspace.write(f"relational_features/{cohort}", everyone.withColumn("depth", F.lit(NAN)))
-            return datasets.auto(tables, workspace, ["rhythm"], ["depth"])
+            return datasets.assemble(tables, workspace, datasets.Recipe(["rhythm"], ["depth"]), "auto")
 
         return with_series
 

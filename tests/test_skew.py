@@ -14,10 +14,12 @@ from finishline.operators.asof import step_history, with_step_statistics
 from finishline.operators.early import early_rows
 from finishline.operators.interactions import number_interactions
 from finishline.operators.ordered import running_totals, totals_asof
+from finishline.operators.steps import step_scores
 from finishline.plans import activity, relational, reports, series, splits, steps
 from finishline.relational.visits import early_visits
 from finishline.session import small_table
 from finishline.sources.tables import Tables
+from finishline.sources.workspace import Workspace
 from tests import made_up
 from tests.compare import assert_same_rows, keyed, rows_of
 
@@ -157,3 +159,39 @@ def test_a_cutoff_that_a_whole_cohort_shares_is_split_across_tasks(spark):
 def test_the_label_reads_only_correct_submissions(spark, sample_dir):
     dataset = labelled_baseline(Tables(spark, sample_dir).interactions())
     assert "EqualTo(submission_status,correct)" in physical_plan(dataset)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_step_with_most_of_the_passes_is_scored_by_several_tasks(spark):
+    log = spark.range(150_000).selectExpr(
+        "'event' AS log", "id AS user_id", "if(id % 10 = 0, id % 7 + 2, 1) AS step_id", "id AS timestamp", "'passed' AS action"
+    )
+    scores = step_scores(log, spark.range(9).selectExpr("id AS step_id", "0.5D AS step_weight"))
+    per_task = scores.groupBy(F.spark_partition_id(), "step_id", "score").count().collect()
+    assert {row.score for row in per_task} == {2.0} and sum(row["count"] for row in per_task) == 150_000
+    assert max(row["count"] for row in per_task) < 100_000
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_burst_within_one_second_is_cut_into_blocks_with_the_same_gaps(spark, workspace, monkeypatch):
+    blocks, predecessors = [], gaps.predecessors
+    monkeypatch.setattr(gaps, "predecessors", lambda rows, *rest: blocks.append(rows) or predecessors(rows, *rest))
+    users = [user**3 for user in range(3_000)]
+    log = made_up.interactions(spark, [(-1, 10, -70, "viewed"), *((user, 10, 0, "viewed") for user in users), (-2, 10, 1, "viewed")])
+    paused = gaps.with_traffic_gaps(log, workspace.stage, burst_rows=100)
+    expected = [(-1, None, None), (0, 70, -1), *((user, 0, before) for before, user in zip(users, users[1:])), (-2, 1, users[-1])]
+    assert set(map(tuple, paused.select("user_id", "gap_seconds", "previous_user_id").collect())) == set(expected)
+    assert blocks[0].groupBy("block").count().agg(F.max("count")).first()[0] < 30
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("job", [steps.step_stats_asof, steps.approx_step_stats_asof], ids=lambda job: job.__name__)
+def test_as_of_statistics_scan_a_log_at_most_four_times(spark, sample_dir, monkeypatch, job):
+    tables, write = [], Workspace.write
+    monkeypatch.setattr(Workspace, "write", lambda self, name, table: tables.append(table) or write(self, name, table))
+    tables.append(job(spark, sample_dir))
+    scans = 0
+    for table in tables:
+        table.collect()
+        scans += len(re.findall(r"FileScan parquet \[[^\]]*\].*step_events", physical_plan(table).partition("== Initial")[0]))
+    assert 2 <= scans <= 4
