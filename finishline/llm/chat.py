@@ -162,7 +162,8 @@ def _loss_spans(parsed: Column, offset: int, trained_roles: Sequence[str]) -> Co
 
 def text_under_loss(formatted: Column, loss_spans: Column, template: ChatTemplate) -> Column:
     """All text under the loss mask of a transcript, unescaped and with nothing between the pieces."""
-    pieces = F.transform(loss_spans, lambda span: template.unescape(formatted.substr(span["start"] + 1, span["length"])))
+    bodies = F.transform(loss_spans, lambda span: formatted.substr(span["start"] + 1, span["length"]))
+    pieces = F.transform(bodies, lambda body: template.unescape(body))
     return F.array_join(pieces, "")
 
 

@@ -41,7 +41,8 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
         .filter(F.size("words") > 0)
         .withColumn("length", F.least(F.size("words"), F.lit(window_words)))
         .withColumn("start", F.explode(_window_starts(F.col("length"))))
-        .groupBy(F.array_join(_window_words(), " ").alias("phrase"), F.xxhash64(_window_words()).alias("hash"), "length")
+        .withColumns({"phrase": F.array_join(_window_words(), " "), "hash": F.xxhash64(_window_words())})
+        .groupBy("phrase", "hash", "length")
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
     )
 
@@ -65,7 +66,7 @@ def _scan(docs: DataFrame, hashes: DataFrame, lengths: list[int]) -> DataFrame:
 
 
 def _merged_spans(starts: Column, stops: Column) -> Column:
-    """The union of spans, from their starts and their stops sorted separately: it breaks where a start passes a stop."""
+    """The union of spans, from their separately sorted starts and stops: it breaks where a start passes a stop."""
     opening = F.filter(starts, lambda start, place: F.coalesce(start > F.get(stops, place - 1), F.lit(True)))
     closing = F.filter(stops, lambda stop, place: F.coalesce(F.get(starts, place + 1) > stop, F.lit(True)))
     return F.zip_with(opening, closing, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))

@@ -116,7 +116,7 @@ class StreamingDeduplicator:
             matched = lookup_join(arrivals, known, ["digest"], "left")
             decided = stage(matched.withColumn("keeper", F.coalesce("keeper", "entry")))
 
-            hits = decided.filter("entry != keeper").select("entry", "entry.locator", F.col("keeper.locator").alias("of"))
+            hits = decided.filter("entry != keeper").selectExpr("entry", "entry.locator", "keeper.locator AS `of`")
             wanted = stage(hits.select(F.explode(F.array("locator", "of")).alias("locator")).distinct())
             contents = self._fetch(wanted, stage)
             compared = lookup_join(stage(hits.join(contents, "locator")), contents.toDF("of", "original"), ["of"])
@@ -144,7 +144,7 @@ class StreamingDeduplicator:
         return self._decided().filter("entry = keeper").select("key")
 
     def decisions(self) -> DataFrame:
-        """One row per row read so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest`` and ``locator``."""
+        """Per row read so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest`` and ``locator``."""
         decided = self._decided().withColumn("group", F.col("keeper.locator"))
         copies = lasting(decided.filter("entry != keeper").groupBy("group").agg(F.count("*").alias("copies")))
         return lookup_join(decided, copies, ["group"], "left").select(

@@ -26,7 +26,12 @@ from finishline.sources.workspace import Workspace
 
 GOOD_FROM_SCORE = 0.3
 # Host, start of the path, and verdict.
-URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
 # Words that make a host a blocked seed when they are part of its name.
 BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "warez")
 
@@ -50,7 +55,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def archive_audit(records: DataFrame) -> DataFrame:
     """For each WARC record, the size and digest of the payload as stored, and the page that a revisit refers to."""
     size, digest = F.length("payload").cast("long").alias("payload_bytes"), sha256(F.col("payload"))
-    read = lasting(records.select("record_id", "record_type", "page_id", "refers_to", size, digest.alias("payload_digest")))
+    measured = records.select("record_id", "record_type", "page_id", "refers_to", size, digest.alias("payload_digest"))
+    read = lasting(measured)
     stored, revisits = read.filter("refers_to IS NULL"), read.filter("refers_to IS NOT NULL")
     holders = stored.select("record_id", "page_id", "payload_bytes", "payload_digest")
     holders = holders.withColumnsRenamed({"record_id": "refers_to", "page_id": "holder"})
@@ -104,7 +110,8 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Name every document's language with a model that has not seen a held-out third."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(3, 1)
     found = fit_language_model(docs.filter(~held_out)).predict(F.col("text"))
-    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+    predicted = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return predicted.select("doc_id", "held_out", "found.*")
 
 
 def transcript_audit(transcripts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -29,7 +29,7 @@ _GOLDEN = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class SpectrumKernel:
-    """Compares lower-cased texts by their n-grams of 1 to ``longest`` characters, hashed into ``2**slot_bits`` slots."""
+    """Compares lower-cased texts by their n-grams of up to ``longest`` characters, hashed to ``slot_bits`` bits."""
 
     longest: int = 4
     slot_bits: int = 15
@@ -97,7 +97,9 @@ class LanguageModel:
 
         return identify_language(text.cast("string"))
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.4, wanted: Sequence[str] | None = None) -> DataFrame:
+    def keep_identified(
+        self, docs: DataFrame, min_score: float = 0.4, wanted: Sequence[str] | None = None
+    ) -> DataFrame:
         """The rows, with all their columns, whose text is in a ``wanted`` language, by default any learned one."""
         found = self.predict(F.col("text"))
         accepted = found["lang_pred"].isin(list(self.languages if wanted is None else wanted))

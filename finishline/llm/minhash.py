@@ -11,7 +11,9 @@ from xxhash import xxh3_128_digest
 
 from finishline.llm.arrays import distinct, gram_hashes, scramble, utf8_texts, word_hashes
 
-SKETCH_SCHEMA = "key struct<doc_id: bigint, version: bigint>, size bigint, digest binary, tokens array<bigint>, summary binary"
+SKETCH_SCHEMA = (
+    "key struct<doc_id: bigint, version: bigint>, size bigint, digest binary, tokens array<bigint>, summary binary"
+)
 _PARITY_BITS = 1024
 _SHINGLES_AT_ONCE = 1024
 

@@ -58,7 +58,7 @@ class Mix:
         )
 
     def training_order(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` once per use, range-sorted. ``epoch`` and ``position`` replace columns of those names."""
+        """The rows of ``docs`` once per use, range-sorted. ``epoch`` and ``position`` replace any such columns."""
         return (
             self.placements.join(distinct_rows(docs.drop("epoch", "position"), "source"), "key")
             .orderBy("position", "key", "epoch")

@@ -79,7 +79,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _hub_pairs(postings: DataFrame, attempt: int, stage: Stage) -> DataFrame:
-    """Pair each node with the hub that it meets in most lists. Hubs are the most central nodes, and later random ones."""
+    """Pair each node with the hub that it meets in most lists. Hubs are the most central nodes, later random ones."""
     merit = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("centrality")
     hubs = stage(postings.groupBy("token").agg(F.max(F.struct(merit.alias("merit"), "node")).alias("hub")))
     meetings = postings.join(hubs, "token").filter("node != hub.node").groupBy("node", "hub").count()
@@ -188,7 +188,8 @@ def _keepers(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
         prefixes = stage(_prefixes(nodes, minhash, stage))
         candidates = stage(nodes.join(prefixes, "node", "left_semi").select("key", "node", "size", "summary"))
         texts = keyed_texts(docs).dropDuplicates(["key"]).join(candidates, "key")
-        roots = _link_nodes(prefixes, stage(texts.select("node", "size", "summary", "text")), minhash, block_size, stage)
+        texts = stage(texts.select("node", "size", "summary", "text"))
+        roots = _link_nodes(prefixes, texts, minhash, block_size, stage)
 
         grouped = candidates.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
         firsts = stage(grouped.groupBy("root").agg(F.min(_first_document())["key"].alias("keeper")))

@@ -51,7 +51,7 @@ class Windows:
             raise ValueError("minimiser_words must be from 1 to the words of a window")
 
     def find_runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut each text's windows into runs: the ``start`` of the first, the number of ``windows``, the ``minimiser``."""
+        """Cut each text's windows into runs, with their ``start``, number of ``windows`` and ``minimiser``."""
         for batch in batches:
             found = []
             for row, text in enumerate(utf8_texts(batch["text"])):
@@ -93,7 +93,8 @@ class Windows:
             digests = [None] * len(first) + self._digests(runs["packed"], words, first_word[undecided])
             first, last = np.append(first, undecided), np.append(last, undecided)
             start = (runs["start"].to_numpy()[run] + place).astype(np.int32)
-            columns = runs["key"].take(run[first]), start[first], start[last] + self.words, pa.array(digests, pa.binary())
+            keys, digests = runs["key"].take(run[first]), pa.array(digests, pa.binary())
+            columns = keys, start[first], start[last] + self.words, digests
             yield pa.record_batch(list(columns), ["key", "start", "stop", "digest"])
 
     def _digests(self, packed: pa.Array, words: pa.ListArray, first_words: np.ndarray) -> list[bytes]:

@@ -61,7 +61,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 def _transitions(links: DataFrame, stage: Stage) -> DataFrame:
     """For each ``verdict`` and ``host``, the ``share`` of its reputation that goes to each ``neighbour``."""
-    along = links.select(F.lit(ALLOW).alias("verdict"), F.col("source").alias("host"), F.col("target").alias("neighbour"))
+    along = links.select(F.lit(ALLOW), "source", "target").toDF("verdict", "host", "neighbour")
     both = along.union(links.select(F.lit(BLOCK), "target", "source"))
     shares = stage(both.groupBy("verdict", "host").agg((1 / F.count("*")).alias("share")))
     return stage(lookup_join(both, shares, ["verdict", "host"]))

@@ -41,7 +41,9 @@ from finishline.operators.skew import Stage, lookup_join
 from finishline.sources.workspace import Workspace
 
 MANIFEST = "manifest"
-_MANIFEST_SCHEMA = "file string, shard bigint, records bigint, bytes bigint, sha256 string, first_url string, last_url string"
+_MANIFEST_SCHEMA = (
+    "file string, shard bigint, records bigint, bytes bigint, sha256 string, first_url string, last_url string"
+)
 _RECORD_FIELDS = {
     "file": "string",
     "record_id": "string",
@@ -152,7 +154,8 @@ def _info_record(name: str, layout: WarcLayout) -> bytes:
         "WARC-Filename": name,
         "Content-Type": "application/warc-fields",
     }
-    return compress_record(headers, b"software: finishline\r\nformat: WARC File Format 1.1\r\n", layout.compression_level)
+    fields = b"software: finishline\r\nformat: WARC File Format 1.1\r\n"
+    return compress_record(headers, fields, layout.compression_level)
 
 
 def _open_folder(folder: str) -> tuple[FileSystem, str]:
@@ -189,7 +192,8 @@ def _folder_uri(archive: Workspace) -> str:
 
 
 def _task_count(archive: Workspace) -> int:
-    return max(int(archive.spark.conf.get("spark.sql.shuffle.partitions")), archive.spark.sparkContext.defaultParallelism)
+    spark = archive.spark
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def write_warc(pages: DataFrame, archive: Workspace, layout: WarcLayout = WarcLayout()) -> DataFrame:

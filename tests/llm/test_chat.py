@@ -41,7 +41,7 @@ def test_only_as_much_is_escaped_as_the_round_trip_needs(spark):
 
 def test_hostile_and_odd_turns_read_back_exactly(spark):
     dice = random.Random(0)
-    pieces = [*CONTROLS, "&#", "&#38;#", "&#91;INST]", "&#60;/s>", "&#10;", "&", "#", "<", "[", "/s>", "INST]", "\n", "é"]
+    pieces = [*CONTROLS, *"&# &#38;# &#91;INST] &#60;/s> &#10; & # < [ /s> INST]".split(), "\n", "é"]
 
     def hostile(most):
         return "".join(dice.choices(pieces, k=dice.randint(0, most)))
@@ -49,7 +49,8 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
     roles = ["user", "assistant", "system", None]
     rows = [(n // 3, n % 3, dice.choice([*roles, hostile(2)]), hostile(4)) for n in range(1800)]
     rows += [(-1, None, "user", None), (-1, 0, "assistant", LONG), (-1, 1, "user", "b"), (-1, 1, "user", "a")]
-    rows += [(None, 0, "assistant", "twice")] * 2 + [(-2, turn, roles[turn % 2], hostile(3)) for turn in range(-5, 2500)]
+    rows += [(None, 0, "assistant", "twice")] * 2
+    rows += [(-2, turn, roles[turn % 2], hostile(3)) for turn in range(-5, 2500)]
     transcripts = format_conversations(turns(spark, rows)).persist()
     assert tuples(transcript_audit(transcripts).drop("formatted_chars"), "*") == in_order(expected_audit(rows))
     assert tuples(transcripts.filter("conv_id = -2"), "part", "parts") == [(part, 4) for part in range(4)]

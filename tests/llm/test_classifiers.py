@@ -86,7 +86,8 @@ def test_languages_are_learned_beside_odd_rows(spark, without_broadcasts):
     assert model.languages == list(SYLLABLES)
 
     unseen = [(500 + n, prose(500 + n, 8, lang).upper(), lang) for n, lang in enumerate(list(SYLLABLES) * 10)]
-    unseen += [(600, "1 " * 100_000 + prose(1, 99, "cc"), "cc"), (601, "12 ?!", "und"), (602, None, "und"), (603, "", "und")]
+    unseen += [(600, "1 " * 100_000 + prose(1, 99, "cc"), "cc")]
+    unseen += [(601, "12 ?!", "und"), (602, None, "und"), (603, "", "und")]
     found = documents(spark, unseen).select("lang", model.predict(F.col("text"))).collect()
     assert all(guess.lang_pred == lang and (0 < guess.score <= 1) != (lang == "und") for lang, guess in found)
     kept = model.keep_identified(documents(spark, ODD_ROWS), wanted=["bb"])

@@ -38,7 +38,8 @@ def test_decisions_last_over_restarts_whatever_the_digest(spark, tmp_path, works
 def test_odd_rows_and_a_large_group_keep_one_whole_row_each(spark):
     copies = [(1000 + n, "same" + " " * (1 + n % 5) + "text") for n in range(3000)]
     kept = [ODD_ROWS[place] for place in (0, 2, 3, 5, 7, 9, 11, 12, 13, 14)] + copies[:1]
-    assert tuples(drop_exact_duplicates(documents(spark, ODD_ROWS + copies)), "*") == tuples(documents(spark, kept), "*")
+    result = drop_exact_duplicates(documents(spark, ODD_ROWS + copies))
+    assert tuples(result, "*") == tuples(documents(spark, kept), "*")
 
 
 def test_no_rows_give_no_rows(spark, tmp_path, workspace):

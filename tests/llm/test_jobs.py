@@ -19,7 +19,8 @@ def test_quality_is_predicted_for_held_out_documents(spark, larger_dir):
     scores = keyed(jobs.quality_scores(spark, larger_dir), "doc_id")
     assert all(row["held_out"] == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, row in scores.items())
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in scores.values())
-    unseen = [row for row in rows_of(pq.read_table(f"{larger_dir}/labels.parquet")) if scores[row["doc_id"]]["held_out"]]
+    labels = rows_of(pq.read_table(f"{larger_dir}/labels.parquet"))
+    unseen = [row for row in labels if scores[row["doc_id"]]["held_out"]]
     for label in (0, 1):
         right = [scores[row["doc_id"]]["predicted"] == label for row in unseen if row["quality"] == label]
         assert sum(right) >= 0.9 * len(right) > 0

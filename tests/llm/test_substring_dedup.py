@@ -22,7 +22,8 @@ def brute_force(rows, width):
 @pytest.mark.parametrize("windows", [Windows(), Windows(words=3, minimiser_words=1)])
 def test_a_hot_passage_and_odd_rows_equal_brute_force(spark, without_broadcasts, windows):
     passage, base, rare = prose(10, 70), prose(11, 200), prose(12, 50).split()
-    rows = ODD_ROWS + [(100 + n, f"{prose(1000 + n % 150, n % 4)} {passage}\n{prose(2000 + n, 30)}") for n in range(400)]
+    rows = [(100 + n, f"{prose(1000 + n % 150, n % 4)} {passage}\n{prose(2000 + n, 30)}") for n in range(400)]
+    rows += ODD_ROWS
     rows += [(600 + n, mutated(base, n % 40, 2)) for n in range(150)]
     rows += [(20, " ".join(rare * 2)), (21, " ".join(rare[:49])), (22, " ".join(rare).upper()), (23, " ".join(rare))]
     rows += [(30, "la " * 500), (31, "la " * 50 + "di"), (32, "la " * 49)]

@@ -68,7 +68,8 @@ def test_the_longest_rule_decides_on_odd_urls(spark, without_broadcasts):
         (9, "example.net/en/", "", "", None, "allow"),
         (None, None, "", "", None, "allow"),
     ]
-    rules = [*URL_RULES, ("tie.test", "/", "allow"), ("tie.test", "/", "block"), (None, "/", "block"), ("org", "/", None)]
+    rules = [*URL_RULES, ("tie.test", "/", "allow"), ("tie.test", "/", "block")]
+    rules += [(None, "/", "block"), ("org", "/", None)]
     verdicts = judge(spark, [(page_id, url, LONG if page_id == 1 else "") for page_id, url, *_ in cases], rules)
     assert tuples(verdicts, "page_id", "host", "path", "rule", "verdict") == in_order((c[0], *c[2:]) for c in cases)
 
