@@ -102,7 +102,9 @@ class Dataset(NamedTuple):
         return Dataset(self.table.drop(*dropped), features, recipe)
 
 
-def for_both_cohorts(spark: SparkSession, build: Callable[[str], DataFrame], cohorts: Sequence[str] = COHORTS) -> DataFrame:
+def for_both_cohorts(
+    spark: SparkSession, build: Callable[[str], DataFrame], cohorts: Sequence[str] = COHORTS
+) -> DataFrame:
     """Build a table for each cohort, both at once, and stack them."""
     return matrices.stack_cohorts(dict(zip(cohorts, run_for_each(spark, build, cohorts))))
 
@@ -170,7 +172,7 @@ def load_step_weights(workspace: Workspace, interactions: DataFrame) -> DataFram
 def assemble(
     tables: Tables, workspace: Workspace, recipe: Recipe, name: str, cohorts: Sequence[str] = COHORTS
 ) -> Dataset:
-    """Build a recipe's blocks side by side and join them to the labels. Stops unless all have the same users, once each.
+    """Build a recipe's blocks side by side and join them to the labels. Stops unless all match one to one.
 
     Gaps in relational features become -1. Means that the recipe lacks are taken over all the ``cohorts``, and step
     weights from the training cohort.
@@ -182,11 +184,13 @@ def assemble(
 
     def labels(cohort: str) -> DataFrame:
         log = tables.interactions(cohort)
-        return parts.write(f"labels/{cohort}", completion_flags(log, recipe.completion) if cohort == TRAIN else all_users(log))
+        users = completion_flags(log, recipe.completion) if cohort == TRAIN else all_users(log)
+        return parts.write(f"labels/{cohort}", users)
 
     def counts(cohort: str) -> DataFrame:
         columns = [*(BASELINE_FEATURES if recipe.counts else ()), *(ratio_columns() if recipe.ratios else ())]
-        return parts.write(f"counts/{cohort}", summarize_users(stored.early_per_log(cohort)).select("user_id", *columns))
+        summary = summarize_users(stored.early_per_log(cohort))
+        return parts.write(f"counts/{cohort}", summary.select("user_id", *columns))
 
     def scores(cohort: str) -> DataFrame:
         early, names = stored.early(cohort), [f"score_{slot + 1:02d}" for slot in range(recipe.score_slots)]
@@ -203,7 +207,11 @@ def assemble(
         "count": (recipe.counts or recipe.ratios, counts),
         "score": (recipe.score_slots, scores),
     }
-    builders = {block: partial(for_both_cohorts, tables.spark, build, cohorts) for block, (on, build) in offered.items() if on}
+    builders = {
+        block: partial(for_both_cohorts, tables.spark, build, cohorts)
+        for block, (wanted, build) in offered.items()
+        if wanted
+    }
     built, means = dict(zip(builders, run_together(tables.spark, *builders.values()))), recipe.means
     if recipe.series:
         if means is None:

@@ -23,8 +23,9 @@ MONTHS_AT_ONCE = 4
 
 def _finish_times(interactions: DataFrame, completion: Completion) -> DataFrame:
     """When each user first had enough steps, as ``finished_at``; null if never."""
-    solves = interactions.filter(completion.counts()).groupBy("user_id", "step_id").agg(F.min("timestamp").alias("first"))
-    return solves.groupBy("user_id").agg(F.get(F.sort_array(F.collect_list("first")), completion.threshold).alias("finished_at"))
+    solves = interactions.filter(completion.counts()).groupBy("user_id", "step_id").agg(F.min("timestamp").alias("at"))
+    deciding = F.get(F.sort_array(F.collect_list("at")), completion.threshold)
+    return solves.groupBy("user_id").agg(deciding.alias("finished_at"))
 
 
 def monthly_backtest(
@@ -39,8 +40,9 @@ def monthly_backtest(
     with scratch_space(spark) as scratch:
         early = rows_of_both_cuts(interactions, scratch.stage, window).withColumn("start", F.col("cutoff") - window)
         start_month = F.trunc(calendar_date("start"), "month").alias("start_month")
-        by_day = early.groupBy("user_id", start_month, period_start("timestamp", DAY).alias("at"), event_day().alias("active"))
-        days, finishes = scratch.stage(by_day.agg(*action_counts())), scratch.stage(_finish_times(interactions, completion))
+        day = period_start("timestamp", DAY).alias("at"), event_day().alias("active")
+        days = scratch.stage(early.groupBy("user_id", start_month, *day).agg(*action_counts()))
+        finishes = scratch.stage(_finish_times(interactions, completion))
 
         def dataset(counts: DataFrame, known_finishes: DataFrame) -> DataFrame:
             users = add_up_counts(counts, ["user_id", "start_month"], F.col("active"))
@@ -52,7 +54,8 @@ def monthly_backtest(
         def replay(month: datetime.date | None) -> DataFrame:
             begins = F.lit(calendar.timegm(month.timetuple()) if month else None)
             known = dataset(days.filter(F.col("at") < begins), finishes.filter(F.col("finished_at") < begins))
-            sizes, newcomers = dict(class_sizes(known).collect()), everyone.filter(F.col("start_month").eqNullSafe(month))
+            sizes = dict(class_sizes(known).collect())
+            newcomers = everyone.filter(F.col("start_month").eqNullSafe(month))
             if len(sizes) == 2:
                 scored = fit_model(known, BASELINE_FEATURES, forest).score(newcomers)
             else:
@@ -62,6 +65,6 @@ def monthly_backtest(
 
         months = [row.start_month for row in everyone.select("start_month").distinct().collect()]
         scores = stack(run_for_each(spark, replay, months or [None], at_once=MONTHS_AT_ONCE))
-        aucs = roc_auc(scores.dropna(subset=SCORE), ["start_month"]).select("start_month", F.col("auc").alias("month_auc"))
+        aucs = roc_auc(scores.dropna(subset=SCORE), ["start_month"]).selectExpr("start_month", "auc AS month_auc")
         judged = lookup_join(scores, scratch.stage(aucs), ["start_month"], "left")
         return workspace.write("monthly_backtest", judged.select(*scores.columns, "month_auc"))

@@ -78,14 +78,14 @@ def _traffic(interactions: DataFrame) -> DataFrame:
 
 
 def step_stays(interactions: DataFrame) -> DataFrame:
-    """Per step and user: the ``rows``, and when the user ``arrived`` and ``left``. Stored, it saves scans of the log."""
+    """Per step and user: the ``rows``, and when the user ``arrived`` and ``left``. Stored, it saves scans."""
     return interactions.groupBy(*_PAIR).agg(
         F.count("*").alias("rows"), F.min("timestamp").alias("arrived"), F.max("timestamp").alias("left")
     )
 
 
 def steps_touched_early(stays: DataFrame, window: int = EARLY_WINDOW) -> DataFrame:
-    """Each user's ``cutoff`` with every step that they reached by then. A user has no more stays than there are steps."""
+    """Each user's ``cutoff`` with every step reached by then. A user has no more stays than there are steps."""
     with_cutoff = stays.withColumn("cutoff", F.min("arrived").over(Window.partitionBy("user_id")) + window)
     return with_cutoff.filter("arrived <= cutoff").select("user_id", "step_id", "cutoff")
 

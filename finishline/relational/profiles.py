@@ -50,7 +50,8 @@ def _visits_by_condition(
         empty = f"transform(sequence(0, {len(fixed) + blocks.count() - 1}), n -> {case('n', ['NULL'] * len(totals))})"
         cases = f"if(oldest = {window}, concat({cases}, {empty}), {cases})"
     operands = sorted({feature.operand for feature in features} - {"rows", "date", "step_id"})
-    by_condition = spread(visits, "user_id").selectExpr("user_id", "step_id", "recency", *operands, f"inline_outer({cases})")
+    columns = "user_id", "step_id", "recency", *operands, f"inline_outer({cases})"
+    by_condition = spread(visits, "user_id").selectExpr(*columns)
     return by_condition, labels.toDF("number", "condition")
 
 

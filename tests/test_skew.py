@@ -164,7 +164,11 @@ def test_the_label_reads_only_correct_submissions(spark, sample_dir):
 @pytest.mark.usefixtures("without_broadcasts")
 def test_a_step_with_most_of_the_passes_is_scored_by_several_tasks(spark):
     log = spark.range(150_000).selectExpr(
-        "'event' AS log", "id AS user_id", "if(id % 10 = 0, id % 7 + 2, 1) AS step_id", "id AS timestamp", "'passed' AS action"
+        "'event' AS log",
+        "id AS user_id",
+        "if(id % 10 = 0, id % 7 + 2, 1) AS step_id",
+        "id AS timestamp",
+        "'passed' AS action",
     )
     scores = step_scores(log, spark.range(9).selectExpr("id AS step_id", "0.5D AS step_weight"))
     per_task = scores.groupBy(F.spark_partition_id(), "step_id", "score").count().collect()
@@ -177,9 +181,11 @@ def test_a_burst_within_one_second_is_cut_into_blocks_with_the_same_gaps(spark,
     blocks, predecessors = [], gaps.predecessors
     monkeypatch.setattr(gaps, "predecessors", lambda rows, *rest: blocks.append(rows) or predecessors(rows, *rest))
     users = [user**3 for user in range(3_000)]
-    log = made_up.interactions(spark, [(-1, 10, -70, "viewed"), *((user, 10, 0, "viewed") for user in users), (-2, 10, 1, "viewed")])
+    burst = [(user, 10, 0, "viewed") for user in users]
+    log = made_up.interactions(spark, [(-1, 10, -70, "viewed"), *burst, (-2, 10, 1, "viewed")])
     paused = gaps.with_traffic_gaps(log, workspace.stage, burst_rows=100)
-    expected = [(-1, None, None), (0, 70, -1), *((user, 0, before) for before, user in zip(users, users[1:])), (-2, 1, users[-1])]
+    expected = [(-1, None, None), (0, 70, -1), (-2, 1, users[-1])]
+    expected += [(user, 0, before) for before, user in zip(users, users[1:])]
     assert set(map(tuple, paused.select("user_id", "gap_seconds", "previous_user_id").collect())) == set(expected)
     assert blocks[0].groupBy("block").count().agg(F.max("count")).first()[0] < 30
 
@@ -193,5 +199,6 @@ def test_as_of_statistics_scan_a_log_at_most_four_times(spark, sample_dir, monke
     scans = 0
     for table in tables:
         table.collect()
-        scans += len(re.findall(r"FileScan parquet \[[^\]]*\].*step_events", physical_plan(table).partition("== Initial")[0]))
+        executed = physical_plan(table).partition("== Initial Plan ==")[0]
+        scans += len(re.findall(r"FileScan parquet \[[^\]]*\].*step_events", executed))
     assert 2 <= scans <= 4

@@ -33,13 +33,15 @@ def folder(tmp_path_factory):
     submissions = [row for row in THREE_LEARNERS if row[3] in schema.SUBMISSION_STATUSES]
     events = [row for row in THREE_LEARNERS if row not in submissions]
     start = datetime.datetime(1970, 1, 1) + datetime.timedelta(seconds=START)
-    requests = [(n, user, start + datetime.timedelta(seconds=at)) for n, (user, at) in enumerate([(1, 120), (1, 119.5), (77, 0)])]
+    asked = [(0, 1, 120), (1, 1, 119.5), (2, 77, 0)]
+    requests = [(number, user, start + datetime.timedelta(seconds=at)) for number, user, at in asked]
+    later = [(3, 10, 0, "viewed"), (9, 10, 0, "Viewed"), (9, 10, 2 * DAY + 1, "viewed")]
     scores = [(1, 0.9, 1), (2, 0.5, 1), (3, 0.1, 1), (4, 0.6, 1), (4, 0.5, 2), (4, 0.7, 2), (1, None, 2), (77, 0.9, 2)]
     archive = made_up.zip_archive({"a.csv": f"{made_up.HEADER}\n1,2,3,viewed\n1,2\nx,2,3,viewed\n"})
     deliveries = [(1, "logs.zip", start, archive), (2, "logs.zip", start, archive[:-30])]
     tables = {
         **logs("step", events, submissions + [(4, 100 + n, n, "correct") for n in range(41)]),
-        **logs("scoring", [(3, 10, 0, "viewed"), (9, 10, 0, "Viewed"), (9, 10, 2 * DAY + 1, "viewed")], [(3, 10, 5, "passed")]),
+        **logs("scoring", later, [(3, 10, 5, "passed")]),
         "course_steps": made_up.awkward_tables()["course_steps"],
         "cutoff_requests": arrow_table(requests, schema.CUTOFF_REQUEST_SCHEMA),
         "outside_scores": arrow_table(scores, schema.SCORE_SCHEMA),
@@ -51,7 +53,8 @@ def folder(tmp_path_factory):
 
 
 WORKED = [
-    (activity.multi_window_features, "user_id IN (1, 3) AND window_days IN (1, 2, 7)", "user_id window_days viewed correct",
+    (activity.multi_window_features, "user_id IN (1, 3) AND window_days IN (1, 2, 7)",
+     "user_id window_days viewed correct",
      {(1, 1, 1, 3), (1, 2, 2, 3), (1, 7, 2, 4), (3, 1, 0, 0), (3, 2, 0, 0), (3, 7, 0, 1)}),
     (activity.features_at_requested_cutoffs, "true", "request_id visible_rows solved_steps time_since_last",
      {(0, 6, 1, 0), (1, 4, 0, 29.5), (2, 0, 0, None)}),
@@ -80,29 +83,36 @@ def test_a_model_job_takes_window_rule_and_forest_from_the_command_line(spark, f
     rules = ["--window", str(3 * DAY), "--target-action", "passed", "--threshold", "1", "--trees", "3"]
     assert cli.main(["baseline_model_job", folder, "--work-dir", workspace.root, *rules]) == 0
     saved = workspace.child("models/baseline")
-    assert dict(saved.read("predictions").dropna().select("user_id", "completed").collect()) == {1: True, 2: False, 3: False, 4: False}
+    labels = dict(saved.read("predictions").dropna().select("user_id", "completed").collect())
+    assert labels == {1: True, 2: False, 3: False, 4: False}
     assert keyed(workspace.read("baseline_dataset/counts/train"), "user_id")[1]["passed"] == 2
-    assert saved.read_json("forest_settings")["trees"] == 3 and saved.read_json("recipe")["options"]["window"] == 3 * DAY
+    assert saved.read_json("forest_settings")["trees"] == 3
+    assert saved.read_json("recipe")["options"]["window"] == 3 * DAY
 
 
 def test_feature_options(spark):
-    rows = [(1, 10, 0, "viewed"), (1, 10, 10, "viewed"), (1, 10, 10, "viewed"), (2, 10, 4, "viewed"), (2, 10, 2 * DAY, "viewed")]
+    rows = [(user, 10, time, "viewed") for user, time in [(1, 0), (1, 10), (1, 10), (2, 4), (2, 2 * DAY)]]
     features = features_named(["std__gap_by_user", "trend__time_since", "sum__gap_by_step", "max__asof_rows"])
 
     def of_first_user(options):
-        return feature_matrix(made_up.interactions(spark, rows), None, features, options=options).filter("user_id = 1").first()[1:]
+        matrix = feature_matrix(made_up.interactions(spark, rows), None, features, options=options)
+        return matrix.filter("user_id = 1").first()[1:]
 
     assert of_first_user(FeatureOptions()) == pytest.approx((50**0.5, -DAY, 10, 5))
-    changed = FeatureOptions(population_std=True, trend_seconds=HOUR, step_gaps_of_all_users=True, cutoff_period=6 * HOUR)
+    changed = FeatureOptions(
+        population_std=True, trend_seconds=HOUR, step_gaps_of_all_users=True, cutoff_period=6 * HOUR
+    )
     assert of_first_user(changed) == pytest.approx((5, -HOUR, 6, 4))
 
 
 def test_conditions_range_over_any_number_of_block_names(spark, folder):
     template = spark.read.parquet(f"{folder}/course_steps.parquet").limit(1)
     course = template.withColumn("step_id", F.explode(F.expr("sequence(1L, 12000L)")))
-    course, log = course.withColumn("step_block_name", F.expr("'kind ' || step_id")), made_up.interactions(spark, THREE_LEARNERS)
+    course = course.withColumn("step_block_name", F.expr("'kind ' || step_id"))
+    log = made_up.interactions(spark, THREE_LEARNERS)
     coverage = keyed(profiles.condition_coverage(log, course), "condition")
-    assert len(coverage) == 12_007 and coverage["block=kind 10"] == {"condition": "block=kind 10", "early_rows": 12, "users": 3}
+    assert len(coverage) == 12_007
+    assert coverage["block=kind 10"] == {"condition": "block=kind 10", "early_rows": 12, "users": 3}
     counts = keyed(profiles.features_by_condition(log, course, {"n": Feature("count", "rows")}), "user_id", "condition")
     assert len(counts) == 3 * 12_007 and [counts[user, "block=kind 11"]["n"] for user in (1, 2, 3)] == [2, 0, 0]
 
@@ -115,9 +125,11 @@ def test_java_literals_are_no_numbers(spark):
 
 
 def test_dotted_names_pass_through_the_matrix_operators(spark):
-    matrix = small_table(spark, [(1, 2.0, True), (2, made_up.NAN, None)], "user_id bigint, `MEAN(e.x)` double, `a.b` boolean")
+    rows = [(1, 2.0, True), (2, made_up.NAN, None)]
+    matrix = small_table(spark, rows, "user_id bigint, `MEAN(e.x)` double, `a.b` boolean")
     arranged = matrices.arrange_columns(matrices.select_features(matrix, ["a.b", "MEAN(e.x)"]))
-    assert rows_of(matrices.all_numeric(matrices.fill_with_means(arranged)))[1] == {"user_id": 2, "MEAN(e.x)": 2.0, "a.b": -1}
+    filled = matrices.all_numeric(matrices.fill_with_means(arranged))
+    assert rows_of(filled)[1] == {"user_id": 2, "MEAN(e.x)": 2.0, "a.b": -1}
 
 
 def test_selection_stops_if_the_stored_matrix_lacks_a_feature(spark, folder, workspace):
