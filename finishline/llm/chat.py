@@ -11,10 +11,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finishline.llm.documents import computed_once, or_empty
+from finishline.llm.runs import lasting
+from finishline.operators.ordered import running_totals
+from finishline.operators.skew import collapse_copies, expand_copies, lookup_join
 
 TURNS_PER_PART = 1024
 _Replacements = Sequence[tuple[str, str]]
@@ -167,6 +170,26 @@ def text_under_loss(formatted: Column, loss_spans: Column, template: ChatTemplat
     return F.array_join(pieces, "")
 
 
+def _cut_into_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each row's ``part`` of its conversation, and the number of ``parts``.
+
+    Only the rows of longer conversations need numbering. They are range-sorted with their copies collapsed, so many
+    tasks share them even if all have one turn number or are one repeated row.
+    """
+    long = lasting(rows.groupBy("conversation").count().filter(F.col("count") > turns_per_part))
+    whole = {"part": F.lit(0), "parts": F.lit(1)}
+    if long.isEmpty():
+        return rows.withColumns(whole)
+    parts = long.select("conversation", F.ceil(F.col("count") / turns_per_part).cast("int").alias("parts"))
+    rows = lookup_join(rows, parts, ["conversation"], "left", sizes=long)
+    ranges = collapse_copies(rows.filter("parts IS NOT NULL")).repartitionByRange("conversation", "turn")
+    ranges = lasting(ranges.withColumns({"range": F.spark_partition_id(), "through": F.col("copies")}))
+    counted = running_totals(ranges, ["conversation"], ["turn"], F.col("range"), {"through": F.sum})
+    part = F.floor((F.col("number") - 1) / turns_per_part).cast("int").alias("part")
+    cut = expand_copies(counted, ["conversation"], "through").select(*rows.columns, part)
+    return rows.filter("parts IS NULL").withColumns(whole).unionByName(cut)
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -175,24 +198,18 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into transcripts with a loss mask.
 
-    Returns ``conv_id``, ``part``, ``parts``, ``formatted``, ``loss_spans`` and ``escape_level``. Each range of
-    ``turns_per_part`` turn numbers is a transcript of its own, so that many tasks share an endless conversation;
-    ``part`` numbers those from 0 and ``parts`` counts them.
+    Returns ``conv_id``, ``part``, ``parts``, ``formatted``, ``loss_spans`` and ``escape_level``. A conversation is
+    one transcript, however its turns are numbered. Only one of over ``turns_per_part`` rows is cut into transcripts of
+    so many, which bounds what a task holds; ``part`` numbers those from 0 and ``parts`` counts them.
 
     A null text or role is empty. Rows without a turn number come last, ties go by role and text, and repeated rows
     are all rendered. Rows without a conversation id form one conversation. Other columns are ignored.
     """
-    rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(1 << 62)).alias("range"),
-        F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text")).alias("turn"),
-    )
-    in_order = Window.partitionBy("conversation").orderBy("range")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbering = {"part": F.row_number().over(in_order) - 1, "parts": F.count("*").over(whole).cast("int")}
-    numbers = rows.select("conversation", "range").distinct().withColumns(numbering)
+    content = or_empty("role").alias("role"), or_empty("text").alias("text")
+    in_order = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", *content)
+    rows = turns.select(F.struct("conv_id").alias("conversation"), in_order.alias("turn"))
     ordered = F.transform(F.sort_array(F.collect_list("turn")), lambda turn: _turn(turn["role"], turn["text"]))
-    parts = rows.groupBy("conversation", "range").agg(ordered.alias("turns")).join(numbers, ["conversation", "range"])
+    parts = _cut_into_parts(rows, turns_per_part).groupBy("conversation", "part", "parts").agg(ordered.alias("turns"))
 
     checked = template.round_trip(F.col("turns")).alias("checked")
     conv_id = F.col("conversation.conv_id").alias("conv_id")

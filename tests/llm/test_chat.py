@@ -53,13 +53,31 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
     rows += [(-2, turn, roles[turn % 2], hostile(3)) for turn in range(-5, 2500)]
     transcripts = format_conversations(turns(spark, rows)).persist()
     assert tuples(transcript_audit(transcripts).drop("formatted_chars"), "*") == in_order(expected_audit(rows))
-    assert tuples(transcripts.filter("conv_id = -2"), "part", "parts") == [(part, 4) for part in range(4)]
+    assert tuples(transcripts.filter("conv_id = -2"), "part", "parts") == [(part, 3) for part in range(3)]
     texts = [text for (text,) in transcripts.select("formatted").collect()]
     transcripts.unpersist()
     marks = sum(len(re.findall("|".join(map(re.escape, CONTROLS)), text)) for text in texts)
     assert marks == len(texts) + 2 * len(rows)
 
 
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
+    rows = [(1, None, "assistant", "d"), (1, 10**9, "user", "c"), (1, 0, "assistant", "b"), (1, -1, "user", "a")]
+    assert tuples(format_conversations(turns(spark, rows)), "part", "parts", "formatted") == [
+        (0, 1, "<s>[INST]a[/INST][ANSWER]b</s>[INST]c[/INST][ANSWER]d</s>")
+    ]
+
+
+def test_tied_repeated_and_unnumbered_turns_are_cut_into_bounded_parts(spark, without_broadcasts):
+    rows = [(1, 7, "assistant", f"tie {n}") for n in range(250)] + [(2, 0, "assistant", "again")] * 201
+    rows += [(None, None, "assistant", str(n % 7)) for n in range(200)] + [(3, n, "assistant", "") for n in range(100)]
+    transcripts = format_conversations(turns(spark, rows), turns_per_part=100)
+    sizes = {1: [100, 100, 50], 2: [100, 100, 1], None: [100, 100], 3: [100]}
+    assert tuples(transcripts.selectExpr("conv_id", "part", "parts", "size(loss_spans)"), "*") == in_order(
+        (conv_id, part, len(own), size) for conv_id, own in sizes.items() for part, size in enumerate(own)
+    )
+    assert tuples(transcript_audit(transcripts).drop("formatted_chars"), "*") == in_order(expected_audit(rows))
+
+
 def test_a_template_that_cannot_be_read_back_stops_the_job(spark):
     template = ChatTemplate(roles={"user": ("<t>", "</t>"), "assistant": ("<t>", "</t>")})
     with pytest.raises(Exception, match="ambiguous"):
