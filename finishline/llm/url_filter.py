@@ -27,7 +27,7 @@ _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\
 class Propagation:
     """How reputation spreads, and when it blocks a host.
 
-    Each step passes on the fraction ``damping``, until less than ``tolerance`` of the seeds' weight is still moving.
+    Each step passes on the fraction ``damping``, until the ranks are provably within ``tolerance`` of their limit.
     A host is blocked if its distrust is over ``blocking_share`` of its trust and distrust together, and at least
     ``least_distrust`` times the mean over all hosts.
     """
@@ -59,12 +59,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.withColumn("target", ascii_lower(F.col("target")))
 
 
-def _transitions(links: DataFrame, stage: Stage) -> DataFrame:
-    """For each ``verdict`` and ``host``, the ``share`` of its reputation that goes to each ``neighbour``."""
+def _transitions(links: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """For each ``verdict`` and ``host``: a row per ``neighbour`` with the ``count`` of them, and that count alone."""
     along = links.select(F.lit(ALLOW), "source", "target").toDF("verdict", "host", "neighbour")
     both = along.union(links.select(F.lit(BLOCK), "target", "source"))
-    shares = stage(both.groupBy("verdict", "host").agg((1 / F.count("*")).alias("share")))
-    return stage(lookup_join(both, shares, ["verdict", "host"]))
+    degrees = stage(both.groupBy("verdict", "host").count())
+    return stage(lookup_join(both, degrees, ["verdict", "host"], sizes=degrees)), degrees
 
 
 def _normalised(ranks: DataFrame) -> DataFrame:
@@ -74,26 +74,37 @@ def _normalised(ranks: DataFrame) -> DataFrame:
     return ranks.withColumn("rank", F.col("rank") / F.when(trusting, trust or 1.0).otherwise(distrust or 1.0))
 
 
+def _step(ranks: DataFrame, transitions: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
+    """One power iteration: each host's new ``rank``, the rank it had ``before``, and its weight as a ``seed``."""
+    keys, nothing = ["verdict", "host"], F.lit(0.0)
+    passed = lookup_join(transitions, ranks.select(*keys, "rank"), keys, sizes=degrees)
+    return (
+        ranks.select(*keys, "seed", F.col("rank").alias("before"), ((1 - damping) * F.col("seed")).alias("rank"))
+        .union(passed.select("verdict", "neighbour", nothing, nothing, damping * F.col("rank") / F.col("count")))
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in ("seed", "before", "rank")))
+    )
+
+
 def rank_hosts(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that the ``seeds`` reach. Each sums to 1 if it has seeds.
 
     ``seeds`` has ``host`` and ``verdict``, and ``links`` has ``source`` and ``target``. Repeated seeds and links count
     once; nulls and links within a host are ignored. A walk that meets a host without links starts again at a seed.
     """
+    damping = propagation.damping
+    # Every step shrinks the change by at least the damping, so this bounds all that later steps could still move.
+    still_to_move = F.sum(F.abs(F.col("rank") - F.col("before"))) * damping / (1 - damping)
+    unsettled = (2 * still_to_move > propagation.tolerance * F.sum("rank")).alias("unsettled")
     with staging(links.sparkSession) as stage:
         edges = stage(links.filter("source != target").select("source", "target").distinct())
-        transitions = _transitions(edges, stage)
+        transitions, degrees = _transitions(edges, stage)
         starts = seeds.filter(F.col("verdict").isin(ALLOW, BLOCK)).select("verdict", "host").dropna().distinct()
-        ranks = _normalised(stage(starts.withColumn("rank", F.lit(1.0)))).withColumn("moving", F.col("rank"))
-        while (ranks.agg(F.sum("moving")).first()[0] or 0) >= propagation.tolerance:
-            passed = F.col("moving") * F.col("share") * propagation.damping
-            arriving = lookup_join(transitions, ranks.filter("moving > 0"), ["verdict", "host"])
-            ranks = stage(
-                ranks.select("verdict", "host", "rank", F.lit(0.0).alias("moving"))
-                .union(arriving.select("verdict", "neighbour", passed, passed))
-                .groupBy("verdict", "host")
-                .agg(F.sum("rank").alias("rank"), F.sum("moving").alias("moving"))
-            )
+        ranks = _normalised(stage(starts.withColumn("rank", F.lit(1.0)))).withColumn("seed", F.col("rank"))
+        while True:
+            ranks = stage(_step(ranks, transitions, degrees, damping))
+            if ranks.groupBy("verdict").agg(unsettled).filter("unsettled").isEmpty():
+                break
         sums = (F.sum(F.when(F.col("verdict") == verdict, F.col("rank")).otherwise(0.0)) for verdict in (ALLOW, BLOCK))
         return lasting(_normalised(ranks).groupBy("host").agg(*sums).toDF("host", "trust", "distrust"))
 
