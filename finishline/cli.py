@@ -7,7 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import is_dataclass, replace
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -33,11 +33,11 @@ _MODULES = (ingest, activity, steps, series, relational, stored_features, splits
 _MODULES += (modelling, selection, workflows, reports, live)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of ``finishline.plans`` that take a session and a data folder."""
+def all_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of the ``modules`` that take a session and a data folder."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -79,13 +79,14 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument(flag, required=required, default=argparse.SUPPRESS, help=shown, **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES, program: str = "finishline") -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="finishline", description=__doc__)
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--output", help="a new folder for the result as Parquet; without it, show the first rows")
         for parameter in _options_of(job):
@@ -93,10 +94,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES, program: str = "finishline"
+) -> int:
     """Run the job that the arguments name. The exit status is 1 if it stops on bad data or folders."""
-    options = vars(build_parser().parse_args(argv))
-    job, output = all_jobs()[options.pop("job")], options.pop("output")
+    options = vars(build_parser(modules, program).parse_args(argv))
+    job, output = all_jobs(modules)[options.pop("job")], options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("finishline").setLevel(logging.INFO)
     try:
