@@ -109,6 +109,12 @@ def for_both_cohorts(
     return matrices.stack_cohorts(dict(zip(cohorts, run_for_each(spark, build, cohorts))))
 
 
+def folder_for(workspace: Workspace, *settings: FeatureOptions | Completion) -> Workspace:
+    """Where tables that depend on these settings lie: a folder named after what is not default, if anything is."""
+    changed = sorted(item for group in settings for item in asdict(group).items() - asdict(type(group)()).items())
+    return workspace.child(".".join(f"{name}-{to}" for name, to in changed)) if changed else workspace
+
+
 class FeatureMatrices:
     """Computes and stores the cohorts' feature matrices. Each cohort's logs are cut once, for all of them.
 
@@ -116,9 +122,7 @@ class FeatureMatrices:
     """
 
     def __init__(self, tables: Tables, workspace: Workspace, options: FeatureOptions = FeatureOptions()):
-        changed = sorted(asdict(options).items() - asdict(FeatureOptions()).items())
-        self.tables, self.options = tables, options
-        self.workspace = workspace.child(".".join(f"{name}-{to}" for name, to in changed)) if changed else workspace
+        self.tables, self.options, self.workspace = tables, options, folder_for(workspace, options)
         self._cut: dict[str, DataFrame] = {}
         self._cutting = {cohort: Lock() for cohort in COHORTS}
 
