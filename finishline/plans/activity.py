@@ -78,9 +78,13 @@ def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.summarize_users(Tables(spark, data_dir).interactions())
 
 
-def progress_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def progress_ratios(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, window: int = EARLY_WINDOW
+) -> DataFrame:
     """The 18 ratios between a user's early counts: success rate, depth of work and pace."""
-    return activity.baseline_features(Tables(spark, data_dir).interactions()).select("user_id", *ratio_columns())
+    interactions, workspace = Tables(spark, data_dir).interactions(), Workspace.open(spark, work_dir)
+    rows = early.rows_of_both_cuts(interactions, workspace.stage, window)
+    return activity.summarize_users(rows).select("user_id", *ratio_columns())
 
 
 def multi_window_features(

@@ -191,8 +191,10 @@ def test_a_burst_within_one_second_is_cut_into_blocks_with_the_same_gaps(spark,
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize("job", [steps.step_stats_asof, steps.approx_step_stats_asof], ids=lambda job: job.__name__)
-def test_as_of_statistics_scan_a_log_at_most_four_times(spark, sample_dir, monkeypatch, job):
+@pytest.mark.parametrize(
+    "job, most", [(steps.step_stats_asof, 4), (steps.approx_step_stats_asof, 4), (activity.progress_ratios, 3)]
+)
+def test_a_job_scans_a_log_only_a_few_times(spark, sample_dir, monkeypatch, job, most):
     tables, write = [], Workspace.write
     monkeypatch.setattr(Workspace, "write", lambda self, name, table: tables.append(table) or write(self, name, table))
     tables.append(job(spark, sample_dir))
@@ -201,4 +203,4 @@ def test_as_of_statistics_scan_a_log_at_most_four_times(spark, sample_dir, monke
         table.collect()
         executed = physical_plan(table).partition("== Initial Plan ==")[0]
         scans += len(re.findall(r"FileScan parquet \[[^\]]*\].*step_events", executed))
-    assert 2 <= scans <= 4
+    assert 2 <= scans <= most
