@@ -6,8 +6,9 @@ fetched by their locators and compared in full, so a collision of digests never
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ _DECISION = f"key struct<doc_id: bigint, version: bigint>, digest string, entry
 # Every run of ASCII white space that is not already a single space.
 _IRREGULAR_SPACE = r"(?:[\x09-\x0D]|\x20[\x20\x09-\x0D])[\x20\x09-\x0D]*"
 
+# One of Spark's bitmaps has 4 KB, so a broadcast has about 64 MB and covers up to half a billion rows.
+_ROWS_PER_BITMAP, BITMAPS_PER_BROADCAST = 32_768, 16_384
+
 _STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -54,6 +58,29 @@ def _locator() -> Column:
     return F.struct(file.alias("file"), row.alias("row")).alias("locator")
 
 
+def _bitmap_place() -> dict[str, Column]:
+    """For a ``locator``: the ``file`` and ``stretch`` of rows that name its bitmap, and its ``bit`` in that."""
+    row = F.col("locator.row")
+    return {"file": F.col("locator.file"), "stretch": F.floor(row / _ROWS_PER_BITMAP), "bit": row % _ROWS_PER_BITMAP}
+
+
+def _is_set(bitmap: Column, bit: Column) -> Column:
+    byte = F.conv(F.hex(F.substring(bitmap, (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    return F.getbit(byte, (bit % 8).cast("int")) == 1
+
+
+def _file_groups(bitmaps_per_file: Iterable[tuple[str, int]], limit: int) -> Iterator[list[str]]:
+    """Groups of files with at most ``limit`` bitmaps. A file with more is a group by itself."""
+    group, held = [], 0
+    for file, bitmaps in bitmaps_per_file:
+        if group and held + bitmaps > limit:
+            yield group
+            group, held = [], 0
+        group.append(file)
+        held += bitmaps
+    yield group
+
+
 @dataclass(frozen=True)
 class StreamingDeduplicator:
     """Follows ``source``, a Parquet file or a folder to which such files are added and in which none changes.
@@ -67,6 +94,7 @@ class StreamingDeduplicator:
     source: str
     workspace: Workspace
     digest: Callable[[Column], Column] = sha256
+    bitmaps_per_broadcast: int = BITMAPS_PER_BROADCAST
 
     def _pattern(self) -> str:
         """The source as a pattern, because a stream otherwise takes it for a folder."""
@@ -98,12 +126,26 @@ class StreamingDeduplicator:
         return self
 
     def _fetch(self, locators: DataFrame, stage: Stage) -> DataFrame:
-        """The ``content`` at each ``locator``. Only the files named are read."""
-        per_file = locators.groupBy("locator.file").count().collect()
-        rows = locators.sparkSession.read.schema(_SOURCE).parquet(self._pattern())
-        rows = rows.filter(F.col("_metadata.file_path").isin([file for file, _ in per_file])).select(_locator(), "text")
-        contents = stage(rows.join(locators, "locator").select("locator", _content().alias("content")))
-        if contents.count() != sum(count for _, count in per_file):
+        """The ``content`` at each distinct ``locator``. Only the files named are read, each once.
+
+        The wanted rows are broadcast as bitmaps, for a bounded group of files at a time, and picked out where they are
+        read. However many they are, the other texts are never shuffled.
+        """
+        places = locators.withColumns(_bitmap_place()).groupBy("file", "stretch")
+        bitmaps = stage(places.agg(F.bitmap_construct_agg("bit").alias("bitmap")))
+        per_file = bitmaps.groupBy("file").agg(F.count("*"), F.sum(F.bitmap_count("bitmap")).alias("rows")).collect()
+        source = locators.sparkSession.read.schema(_SOURCE).parquet(self._pattern())
+
+        def fetch(files: list[str]) -> DataFrame:
+            rows = source.filter(F.col("_metadata.file_path").isin(files)).select(_locator(), "text")
+            wanted = F.broadcast(bitmaps.filter(F.col("file").isin(files)))
+            marked = rows.withColumns(_bitmap_place()).join(wanted, ["file", "stretch"])
+            found = marked.filter(_is_set(F.col("bitmap"), F.col("bit")))
+            return stage(found.select("locator", _content().alias("content")))
+
+        groups = _file_groups(sorted(row[:2] for row in per_file), self.bitmaps_per_broadcast)
+        contents = reduce(DataFrame.union, map(fetch, groups))
+        if contents.count() != sum(row.rows for row in per_file):
             raise DataError(f"a file of {self.source} was changed or removed after it had been read")
         return contents
 
@@ -117,8 +159,7 @@ class StreamingDeduplicator:
             decided = stage(matched.withColumn("keeper", F.coalesce("keeper", "entry")))
 
             hits = decided.filter("entry != keeper").selectExpr("entry", "entry.locator", "keeper.locator AS `of`")
-            wanted = stage(hits.select(F.explode(F.array("locator", "of")).alias("locator")).distinct())
-            contents = self._fetch(wanted, stage)
+            contents = self._fetch(hits.select(F.explode(F.array("locator", "of")).alias("locator")), stage)
             compared = lookup_join(stage(hits.join(contents, "locator")), contents.toDF("of", "original"), ["of"])
             collided = stage(compared.filter("content != original").select("entry", "content"))
             if not collided.isEmpty():

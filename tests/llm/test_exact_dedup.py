@@ -35,6 +35,21 @@ def test_decisions_last_over_restarts_whatever_the_digest(spark, tmp_path, works
     )
 
 
+def test_hits_are_fetched_from_any_row_of_any_file_without_shuffling_other_texts(
+    spark, tmp_path, workspace, without_broadcasts, stored_plans
+):
+    rows = [0, 7, 8, 32_767, 32_768, 39_999]
+    deliver(tmp_path / "inbox", "large.parquet", [(row, f"text {row}") for row in range(40_000)])
+    for number in (1, 2, 3):
+        deliver(tmp_path / "inbox", f"{number}.parquet", [(number * 100_000 + row, f"text\t{row}") for row in rows])
+    stream = StreamingDeduplicator(str(tmp_path / "inbox"), workspace, bitmaps_per_broadcast=2).catch_up()
+    assert tuples(stream.decisions().filter("NOT kept"), "doc_id", "keep_id", "group_size") == in_order(
+        (number * 100_000 + row, row, 4) for number in (1, 2, 3) for row in rows
+    )
+    fetches = [plan for plan in stored_plans if "regexp_replace" in plan and "bitmap" in plan]
+    assert len(fetches) == 3 and not any("Exchange hashpartitioning" in plan for plan in fetches)
+
+
 def test_odd_rows_and_a_large_group_keep_one_whole_row_each(spark):
     copies = [(1000 + n, "same" + " " * (1 + n % 5) + "text") for n in range(3000)]
     kept = [ODD_ROWS[place] for place in (0, 2, 3, 5, 7, 9, 11, 12, 13, 14)] + copies[:1]
