@@ -76,11 +76,13 @@ def cycling_schedule(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3), contra
 
     Training starts closer to an even mix, by the fraction ``contrast``, and ends as much further from it.
     """
-    sources = docs.select(_stream()).distinct().select("stream.source", F.lit(1).alias("place"))
-    by_initials = F.struct(F.col("source").isNull().alias("unnamed"), F.substring("source", 1, 3).alias("initials"))
-    ranked = running_totals(sources, [], ["source"], by_initials, {"place": F.sum})
+    sources = docs.select(_stream()).distinct().select("stream.source", F.isnull("stream.source").alias("unnamed"))
     weight = F.get(F.lit([float(each) for each in cycle]), ((F.col("place") - 1) % len(cycle)).cast("int"))
-    weighted = lasting(ranked.select("source", weight.alias("weight")))
+    with staging(docs.sparkSession) as stage:
+        ranges = sources.repartitionByRange("unnamed", "source")
+        ranges = stage(ranges.withColumns({"range": F.spark_partition_id(), "place": F.lit(1)}))
+        ranked = running_totals(ranges, [], ["unnamed", "source"], F.col("range"), {"place": F.sum})
+        weighted = lasting(ranked.select("source", weight.alias("weight")))
     even = weighted.agg(F.avg("weight")).first()[0] or 0.0
     shift = contrast * (even - F.col("weight"))
     ends = F.array(F.col("weight") + shift, F.col("weight") - shift)

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from finishline.llm.mixing import Schedule, cycling_schedule, plan_mix
+from finishline.llm.runs import session_settings
 from finishline.session import small_table
 from tests.llm.made_up import CLASHING, ODD_ROWS, documents, in_order, prose, tuples
 
@@ -61,6 +62,14 @@ def test_odd_rows_get_capped_and_reshared_targets(spark):
     assert [row.position for row in order] == sorted(row.position for row in order)
 
 
+def test_weights_cycle_over_many_sources_that_begin_alike(spark):
+    sources = [*sorted(["", "\uffff", "\U0001f600", *(f"www.{number}.test" for number in range(500))]), None]
+    docs = documents(spark, [(doc_id, "text", "aa", source) for doc_id, source in enumerate(sources * 2)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        weights = dict(cycling_schedule(docs, contrast=0).weights.collect())
+    assert weights == {source: [1.0 + place % 3] * 2 for place, source in enumerate(sources)}
+
+
 def test_no_documents_give_an_empty_mix(spark):
     docs = documents(spark, [])
     mix = plan_mix(docs, cycling_schedule(docs))
