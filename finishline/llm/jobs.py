@@ -4,22 +4,25 @@ A job takes a session and a folder that holds ``documents``, ``benchmark``, ``la
 ``conversations`` as ``NAME.parquet``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finishline.llm.chat import ChatTemplate, format_conversations, text_under_loss
-from finishline.llm.decontamination import find_contamination
+from finishline.llm.chat import TURNS_PER_PART, ChatTemplate, format_conversations, text_under_loss
+from finishline.llm.decontamination import WINDOW_WORDS, find_contamination
 from finishline.llm.documents import computed_once
 from finishline.llm.exact_dedup import StreamingDeduplicator, sha256
+from finishline.llm.examples import SampleBound
 from finishline.llm.language import fit_language_model
 from finishline.llm.minhash import MinHash
 from finishline.llm.mixing import cycling_schedule, plan_mix
 from finishline.llm.near_dedup import near_duplicate_groups
 from finishline.llm.quality import fit_quality_model
 from finishline.llm.runs import lasting
-from finishline.llm.substring_dedup import remove_repeated_passages
-from finishline.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, host_links, judge_urls
-from finishline.llm.warc import read_warc, write_warc
+from finishline.llm.substring_dedup import Windows, remove_repeated_passages
+from finishline.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, Propagation, host_links, judge_urls
+from finishline.llm.warc import WarcLayout, read_warc, write_warc
 from finishline.operators.skew import lookup_join
 from finishline.session import small_table
 from finishline.sources.workspace import Workspace
@@ -46,10 +49,17 @@ def _in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Mix the sources at mean weights 1, 2, 3, 1, ... into as many words as there are; say what each document gives."""
-    docs = read_table(spark, folder, "documents")
-    return plan_mix(docs, cycling_schedule(docs)).usage()
+def source_mix(
+    spark: SparkSession,
+    data_dir: str,
+    weights: Sequence[float] = (1, 2, 3),
+    budget: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
+) -> DataFrame:
+    """Mix the sources, which take the ``weights`` in turn, into ``budget`` times their words; list what is taken."""
+    docs = read_table(spark, data_dir, "documents")
+    return plan_mix(docs, cycling_schedule(docs, weights), budget, max_epochs, seed).usage()
 
 
 def archive_audit(records: DataFrame) -> DataFrame:
@@ -66,16 +76,19 @@ def archive_audit(records: DataFrame) -> DataFrame:
     )
 
 
-def warc_round_trip(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+def warc_round_trip(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, layout: WarcLayout = WarcLayout()
+) -> DataFrame:
     """Archive the pages as WARC files in ``work_dir``, then account for each page from those files alone."""
     archive = Workspace.open(spark, work_dir)
-    write_warc(read_table(spark, folder, "pages"), archive)
+    write_warc(read_table(spark, data_dir, "pages"), archive, layout)
     return archive_audit(read_warc(archive))
 
 
-def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
-    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+def benchmark_contamination(spark: SparkSession, data_dir: str, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """How many words of each document lie in windows of the benchmark, and of which items."""
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    found = find_contamination(docs, benchmark, window_words)
     return found.report().select(
         "doc_id",
         "n_words",
@@ -86,30 +99,30 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def exact_duplicates(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+def exact_duplicates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Which document stays in place of each one. Given an earlier ``work_dir``, only new files are read."""
-    stream = StreamingDeduplicator(f"{folder}/documents.parquet", Workspace.open(spark, work_dir))
+    stream = StreamingDeduplicator(f"{data_dir}/documents.parquet", Workspace.open(spark, work_dir))
     return stream.catch_up().decisions().withColumnRenamed("digest", "text_sha256").drop("locator")
 
 
-def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the documents whose sets of word pairs overlap by 80% or more."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"), MinHash(shingle_words=2))
+def near_duplicates(spark: SparkSession, data_dir: str, minhash: MinHash = MinHash(shingle_words=2)) -> DataFrame:
+    """Group similar documents: by default, those whose sets of word pairs overlap by 80% or more."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), minhash)
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str, sample: SampleBound = SampleBound()) -> DataFrame:
     """Score every document with a model of ``labels.quality`` that has not seen the labels of a held-out fifth."""
-    docs, held_out = read_table(spark, folder, "documents"), _in_fold(5, 0)
-    labels = read_table(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
-    model = fit_quality_model(docs.filter(~held_out), labels)
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(5, 0)
+    labels = read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = fit_quality_model(docs.filter(~held_out), labels, sample)
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM_SCORE).cast("int"))
 
 
-def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def language_predictions(spark: SparkSession, data_dir: str, sample: SampleBound = SampleBound()) -> DataFrame:
     """Name every document's language with a model that has not seen a held-out third."""
-    docs, held_out = read_table(spark, folder, "documents"), _in_fold(3, 1)
-    found = fit_language_model(docs.filter(~held_out)).predict(F.col("text"))
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(3, 1)
+    found = fit_language_model(docs.filter(~held_out), sample).predict(F.col("text"))
     predicted = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
     return predicted.select("doc_id", "held_out", "found.*")
 
@@ -142,18 +155,23 @@ def transcript_audit(transcripts: DataFrame, template: ChatTemplate = ChatTempla
     )
 
 
-def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+def chat_transcripts(spark: SparkSession, data_dir: str, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The conversations as training text with a loss mask on the assistant's turns."""
-    return format_conversations(read_table(spark, folder, "conversations"))
+    return format_conversations(read_table(spark, data_dir, "conversations"), turns_per_part=turns_per_part)
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words each document loses to 50-word windows of earlier ones, and a digest of what is left."""
-    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+def repeated_passages(spark: SparkSession, data_dir: str, windows: Windows = Windows()) -> DataFrame:
+    """How many words each document loses to windows of earlier ones, and a digest of what is left."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), windows)
     return cleaned.select("doc_id", "n_words", "n_removed", sha256(F.col("text")).alias("kept_sha256"))
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    blocked_words: Sequence[str] = BLOCKED_HOST_WORDS,
+    propagation: Propagation = Propagation(),
+) -> DataFrame:
     """Allow or block each page by ``URL_RULES``, or else by the reputation that the pages' links give its host."""
-    pages = read_table(spark, folder, "pages")
-    return judge_urls(pages, small_table(spark, URL_RULES, RULE_SCHEMA), host_links(pages), BLOCKED_HOST_WORDS)
+    pages, rules = read_table(spark, data_dir, "pages"), small_table(spark, URL_RULES, RULE_SCHEMA)
+    return judge_urls(pages, rules, host_links(pages), blocked_words, propagation)

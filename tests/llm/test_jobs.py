@@ -1,10 +1,13 @@
 """The corpus jobs on the sample tables."""
 
+import re
 import zlib
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from finishline.cli import main
 from finishline.llm import jobs, jobs_sql
 from tests.compare import assert_same_rows, keyed, rows_of, run_sql
 
@@ -32,3 +35,22 @@ def test_languages_are_predicted_for_held_out_documents(spark, larger_dir):
     assert all(row["held_out"] == (zlib.crc32(b"%d" % doc_id) % 3 == 1) for doc_id, row in found.items())
     right = [found[doc["doc_id"]]["lang_pred"] == doc["lang"] for doc in docs if found[doc["doc_id"]]["held_out"]]
     assert len(found) == len(docs) and sum(right) >= 0.98 * len(right) > 0
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.source_mix, jobs.benchmark_contamination, jobs.exact_duplicates, jobs.chat_transcripts, jobs.url_verdicts],
+    ids=lambda job: job.__name__,
+)
+def test_a_native_job_runs_neither_python_nor_a_cross_join(spark, sample_dir, workspace, stored_plans, job):
+    workspace.write("result", job(spark, sample_dir))
+    forbidden = r"EvalPython|InArrow|InPandas|CartesianProduct|BroadcastNestedLoopJoin"
+    assert len(stored_plans) > 1 and not re.findall(forbidden, "".join(stored_plans))
+
+
+def test_a_job_takes_its_settings_from_the_command_line(spark, tmp_path):
+    texts = pa.table({"doc_id": [1, 2], "text": ["a b c d", "x b c d y"]})
+    pq.write_table(texts, tmp_path / "documents.parquet")
+    options = ["--words", "3", "--minimiser-words", "2", "--output", str(tmp_path / "out")]
+    assert main(["repeated_passages", str(tmp_path), *options], [jobs]) == 0
+    assert {row["doc_id"]: row["n_removed"] for row in rows_of(pq.read_table(tmp_path / "out"))} == {1: 0, 2: 3}
