@@ -83,6 +83,12 @@ class Recipe:
         return cls(**saved | rules | {"weights": workspace.read(STEP_WEIGHTS) if saved["score_slots"] else None})
 
 
+def saved_window(spark: SparkSession, model_path: str) -> int:
+    """The seconds of activity that a saved model learned from: those of the recipe beside it, else the default."""
+    folder = Workspace(spark, model_path.rstrip("/").rpartition("/")[0] or ".")
+    return Recipe.load(folder).options.window if folder.has("recipe") else FeatureOptions().window
+
+
 class Dataset(NamedTuple):
     """A row per cohort and user with the label, null for the scoring cohort, and a column per feature."""
 
