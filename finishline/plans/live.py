@@ -3,11 +3,16 @@
 Each call resumes a streaming job from the progress saved in ``work_dir``, takes in the files that
 are new, stops, and returns the job's table. Schedule it as often as the table should be current. To
 keep a job running instead, or to feed it from another source, see ``finishline.streaming.jobs``.
+
+State that was built for one window or threshold is wrong for another, so each setting keeps its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finishline.schema import EVENT, LOGS, SCORING, SUBMISSION, TRAIN
+from finishline.datasets import folder_for, saved_window
+from finishline.operators.labels import Completion
+from finishline.relational.definitions import FeatureOptions
+from finishline.schema import COMPLETION_THRESHOLD, EARLY_WINDOW, EVENT, LOGS, SCORING, SUBMISSION, TRAIN
 from finishline.sources.tables import LOG_TABLES, Tables
 from finishline.sources.workspace import Workspace
 from finishline.streaming import jobs
@@ -18,8 +23,8 @@ def _stream(spark: SparkSession, data_dir: str, log: str, cohort: str = TRAIN) -
     return log_stream(spark, f"{data_dir}/{LOG_TABLES[cohort, log]}.parquet", log)
 
 
-def _workspace(spark: SparkSession, work_dir: str, name: str) -> Workspace:
-    return Workspace.open(spark, work_dir).child(f"live/{name}")
+def _workspace(spark: SparkSession, work_dir: str, name: str, *settings: FeatureOptions | Completion) -> Workspace:
+    return folder_for(Workspace.open(spark, work_dir), *settings).child(f"live/{name}")
 
 
 def _caught_up(job: jobs.StreamJob) -> DataFrame:
@@ -39,16 +44,22 @@ def refresh_user_summary(spark: SparkSession, data_dir: str, work_dir: str) -> D
     return _caught_up(jobs.track_user_summary(*streams, _workspace(spark, work_dir, "user_summary")))
 
 
-def refresh_baseline_features(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
-    """Bring the first-two-day features up to date, correcting windows that late rows have moved."""
+def refresh_baseline_features(
+    spark: SparkSession, data_dir: str, work_dir: str, window: int = EARLY_WINDOW
+) -> DataFrame:
+    """Bring the early features up to date, correcting windows that late rows have moved."""
     streams = (_stream(spark, data_dir, log) for log in LOGS)
-    return _caught_up(jobs.track_baseline_features(*streams, _workspace(spark, work_dir, "baseline_features")))
+    workspace = _workspace(spark, work_dir, "baseline_features", FeatureOptions(window))
+    return _caught_up(jobs.track_baseline_features(*streams, workspace, window))
 
 
-def refresh_completions(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+def refresh_completions(
+    spark: SparkSession, data_dir: str, work_dir: str, threshold: int = COMPLETION_THRESHOLD
+) -> DataFrame:
     """Bring the list of who has finished the course, and when, up to date."""
     submissions = _stream(spark, data_dir, SUBMISSION)
-    return _caught_up(jobs.track_completions(submissions, _workspace(spark, work_dir, "completions")))
+    workspace = _workspace(spark, work_dir, "completions", Completion(threshold=threshold))
+    return _caught_up(jobs.track_completions(submissions, workspace, threshold))
 
 
 def refresh_step_weights(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
@@ -60,4 +71,5 @@ def refresh_step_weights(spark: SparkSession, data_dir: str, work_dir: str) -> D
 def refresh_predictions(spark: SparkSession, data_dir: str, work_dir: str, model_path: str) -> DataFrame:
     """Score again, with a saved baseline model, the scoring users who have new rows."""
     streams = (_stream(spark, data_dir, log, SCORING) for log in LOGS)
-    return _caught_up(jobs.score_new_users(*streams, model_path, _workspace(spark, work_dir, "predictions")))
+    workspace = _workspace(spark, work_dir, "predictions", FeatureOptions(saved_window(spark, model_path)))
+    return _caught_up(jobs.score_new_users(*streams, model_path, workspace))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from finishline.datasets import saved_window
 from finishline.incremental.batches import BatchId, KeyedTable
 from finishline.incremental.deliveries import ArchiveTable, DeliveryTable
 from finishline.incremental.users import BaselineFeatureTable, FinisherTable, PredictionTable
@@ -18,7 +19,7 @@ from finishline.models.forest import CompletionModel
 from finishline.operators.activity import action_counts, event_day, last_event_time
 from finishline.operators.interactions import as_interactions, stack_logs
 from finishline.operators.steps import pass_rate
-from finishline.schema import SUBMISSION
+from finishline.schema import COMPLETION_THRESHOLD, EARLY_WINDOW, SUBMISSION
 from finishline.sources.workspace import Workspace
 
 _STAGES = ("discovered", "passed")
@@ -87,14 +88,16 @@ def track_user_summary(events: DataFrame, submissions: DataFrame, workspace: Wor
     return StreamJob(summary, KeyedTable(workspace), "update")
 
 
-def track_baseline_features(events: DataFrame, submissions: DataFrame, workspace: Workspace) -> StreamJob:
-    """Keep the first-two-day features current, moving a user's window when an earlier row turns up."""
-    return StreamJob(stack_logs(events, submissions), BaselineFeatureTable(workspace))
+def track_baseline_features(
+    events: DataFrame, submissions: DataFrame, workspace: Workspace, window: int = EARLY_WINDOW
+) -> StreamJob:
+    """Keep the early features current, moving a user's window when an earlier row turns up."""
+    return StreamJob(stack_logs(events, submissions), BaselineFeatureTable(workspace, window))
 
 
-def track_completions(submissions: DataFrame, workspace: Workspace) -> StreamJob:
+def track_completions(submissions: DataFrame, workspace: Workspace, threshold: int = COMPLETION_THRESHOLD) -> StreamJob:
     """Keep the list of finishers current. A late row can move a finish earlier."""
-    return StreamJob(as_interactions(submissions, SUBMISSION), FinisherTable(workspace))
+    return StreamJob(as_interactions(submissions, SUBMISSION), FinisherTable(workspace, threshold))
 
 
 def track_step_weights(events: DataFrame, course: DataFrame, workspace: Workspace) -> StreamJob:
@@ -119,5 +122,9 @@ def track_step_weights(events: DataFrame, course: DataFrame, workspace: Workspac
 
 
 def score_new_users(events: DataFrame, submissions: DataFrame, model_path: str, workspace: Workspace) -> StreamJob:
-    """Keep a saved baseline model's prediction current for every user. The model is loaded once and never refitted."""
-    return StreamJob(stack_logs(events, submissions), PredictionTable(workspace, CompletionModel.load(model_path)))
+    """Keep a saved baseline model's prediction current for every user, over the window that it was fitted on.
+
+    The model is loaded once and never refitted.
+    """
+    table = PredictionTable(workspace, CompletionModel.load(model_path), saved_window(workspace.spark, model_path))
+    return StreamJob(stack_logs(events, submissions), table)

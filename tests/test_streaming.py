@@ -6,13 +6,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from finishline.datasets import Recipe
 from finishline.functions.actions import action_rank, known_action
 from finishline.functions.clock import calendar_date
+from finishline.models.forest import ForestSettings
 from finishline.operators.activity import baseline_features
 from finishline.operators.early import LOG_CUTOFFS, user_cutoffs
+from finishline.operators.labels import label_users
 from finishline.operators.steps import funnel
 from finishline.plans import activity, ingest, live
 from finishline.plans.modelling import fit_baseline_model
+from finishline.relational.definitions import FeatureOptions
+from finishline.schema import HOUR
 from finishline.sources.tables import Tables
 from finishline.streaming import jobs
 from finishline.streaming.sources import log_stream
@@ -22,6 +27,14 @@ from tests.compare import assert_same_rows, run_sql
 WAVES = 3
 
 
+@pytest.fixture
+def arrived_dir(tmp_path):
+    """The awkward tables as folders, in each of which one file has arrived."""
+    for name, table in made_up.awkward_tables().items():
+        made_up.write_tables(tmp_path / f"{name}.parquet", {"all": table})
+    return str(tmp_path)
+
+
 @pytest.fixture
 def replay(spark, tmp_path):
     """Runs a job after each wave of files. One batch's commit gets lost, as in a crash, so Spark repeats it."""
@@ -84,6 +97,27 @@ def test_scoring(spark, sample_dir, awkward_dir, replay, workspace):
     assert_same_rows(replay(live.refresh_predictions, model.save(workspace)).drop(*LOG_CUTOFFS), expected)
 
 
+def test_scoring_follows_the_window_of_the_saved_model(spark, sample_dir, arrived_dir, workspace):
+    model = fit_baseline_model(Tables(spark, sample_dir), HOUR, forest=ForestSettings(trees=5))
+    Recipe(counts=True, options=FeatureOptions(HOUR)).save(workspace)
+    scored = live.refresh_predictions(spark, arrived_dir, workspace.root, model.save(workspace))
+    expected = model.score(baseline_features(Tables(spark, arrived_dir).interactions("scoring"), HOUR))
+    assert_same_rows(scored.drop(*LOG_CUTOFFS), expected)
+
+
+def test_another_window_or_threshold_does_not_resume_the_default_state(spark, arrived_dir, workspace):
+    log, folders = Tables(spark, arrived_dir).interactions(), (arrived_dir, workspace.root)
+    two_days = live.refresh_baseline_features(spark, *folders).drop(*LOG_CUTOFFS)
+    first_hour = live.refresh_baseline_features(spark, *folders, window=HOUR).drop(*LOG_CUTOFFS)
+    assert not first_hour.exceptAll(two_days).isEmpty()
+    assert_same_rows(first_hour, baseline_features(log, HOUR))
+
+    finishers = live.refresh_completions(spark, *folders)
+    starters = live.refresh_completions(spark, *folders, threshold=1).select("user_id", "solved_steps")
+    assert starters.count() > finishers.count()
+    assert_same_rows(starters, label_users(log, 1).filter("completed").select(starters.columns))
+
+
 def test_a_running_job_counts_a_user_once_across_its_batches(spark, awkward_dir, tmp_path, workspace):
     tables = Tables(spark, awkward_dir)
     tables.log("event").repartition(4, F.col("timestamp")).write.parquet(str(tmp_path / "events"))
