@@ -1,14 +1,17 @@
-"""The corpus jobs give the same results when Spark loses shuffle files and has to compute them again."""
+"""The corpus jobs give the same results when shuffle files get lost, or when they crash and are started again."""
 
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from threading import Event
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from finishline.llm import jobs, jobs_sql
+from finishline.llm import jobs, jobs_sql, warc
+from finishline.llm.exact_dedup import StreamingDeduplicator
 from finishline.sources.workspace import Workspace
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -54,3 +57,31 @@ def test_a_mix_that_loses_shuffles_takes_and_places_the_same_documents(spark, sa
         result = workspace.write("result", jobs.source_mix(spark, sample_dir))
     assert disturbed
     assert_same_rows(result, expected)
+
+
+def test_an_archive_whose_writers_died_halfway_is_finished_with_the_same_bytes(spark, sample_dir, workspace):
+    write_shards = warc._write_shards
+
+    def dying_writer(folder, layout, batches):
+        def first_rows():
+            yield from (batch.slice(0, 5) for batch in batches)
+            raise OSError("made up for the test")
+
+        return write_shards(folder, layout, first_rows())
+
+    pages, layout = jobs.read_table(spark, sample_dir, "pages"), warc.WarcLayout(max_file_bytes=4000)
+    crashed, undisturbed = (Workspace.open(spark, workspace.path(name)) for name in ("crashed", "undisturbed"))
+    with patch.object(warc, "_write_shards", dying_writer), pytest.raises(Exception, match="made up for the test"):
+        warc.write_warc(pages, crashed, layout)
+    assert list(Path(crashed.root).glob(".*.open")) and not crashed.has(warc.MANIFEST)
+
+    assert_same_rows(warc.write_warc(pages, crashed, layout), warc.write_warc(pages, undisturbed, layout))
+    assert_same_rows(jobs.archive_audit(warc.read_warc(crashed)), run_sql(jobs_sql.WARC_ROUND_TRIP, sample_dir))
+
+
+def test_a_batch_that_crashes_after_updating_the_state_counts_its_rows_once(spark, sample_dir, workspace):
+    crash = patch.object(StreamingDeduplicator, "_fetch", side_effect=OSError("made up for the test"))
+    with crash, pytest.raises(StreamingQueryException, match="made up for the test"):
+        jobs.exact_duplicates(spark, sample_dir, workspace.root)
+    restarted = jobs.exact_duplicates(spark, sample_dir, workspace.root)
+    assert_same_rows(restarted, run_sql(jobs_sql.EXACT_DUPLICATES, sample_dir))
