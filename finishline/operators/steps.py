@@ -34,6 +34,7 @@ def approximate_funnel(interactions: DataFrame, relative_error: float = 0.01) ->
     """The funnel from HyperLogLog sketches, which shuffles a sketch per step and action instead of users.
 
     ``relative_error`` is the standard deviation of an estimate. ``interactions`` is an exact row count.
+    Unlike those of ``hll_sketch_agg``, these estimates do not depend on how the rows are ordered or partitioned.
     """
     estimates = interactions.groupBy("step_id", action_rank().alias("rank")).agg(
         F.count("*").alias("rows"), F.approx_count_distinct("user_id", relative_error).alias("users")
