@@ -48,7 +48,7 @@ def until_cutoff(rows: DataFrame, cutoffs: DataFrame, cutoff: Column | None = No
     ``cutoff`` defaults to the column of that name. The cut checks as it runs that it loses no user.
     """
     limit = _check_no_user_lost(F.col("cutoff") if cutoff is None else cutoff)
-    return lookup_join(rows, cutoffs, ["user_id"], "left").filter(F.col("timestamp") <= limit)
+    return lookup_join(rows, cutoffs, ["user_id"], "left", hashed=True).filter(F.col("timestamp") <= limit)
 
 
 def early_rows(interactions: DataFrame, window: int = EARLY_WINDOW) -> DataFrame:
@@ -72,7 +72,7 @@ def rows_of_both_cuts(interactions: DataFrame, stage: Stage, window: int = EARLY
     One pass over the log gives the cutoffs and shows which users are hot.
     """
     cutoffs = stage(interactions.groupBy("user_id").agg(*_cutoff_aggregates(window), F.count("*").alias("count")))
-    rows = lookup_join(interactions, cutoffs.drop("count"), ["user_id"], "left", sizes=cutoffs)
+    rows = lookup_join(interactions, cutoffs.drop("count"), ["user_id"], "left", sizes=cutoffs, hashed=True)
     return rows.filter(F.col("timestamp") <= _check_no_user_lost(own_log_cutoff())).drop(*LOG_CUTOFFS)
 
 
@@ -81,7 +81,7 @@ def cutoff_summary(interactions: DataFrame, window: int = EARLY_WINDOW) -> DataF
     cutoffs = user_cutoffs(interactions, window).select("user_id", "cutoff")
     visible = F.col("timestamp") <= F.col("cutoff")
     totals = (
-        lookup_join(interactions, cutoffs, ["user_id"])
+        lookup_join(interactions, cutoffs, ["user_id"], hashed=True)
         .groupBy("user_id", "cutoff")
         .agg(
             F.min("timestamp").alias("start"),

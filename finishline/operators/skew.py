@@ -50,6 +50,12 @@ def spread(table: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFram
     return table.repartition(max(_partition_count(table), at_least), *keys)
 
 
+def heaviest_keys(sizes: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """For a broadcast: the keys whose ``count`` is above ``hot_key_rows``, or the ``MAX_HOT_KEYS`` heaviest of them."""
+    hot = sizes.filter(F.col("count") > hot_key_rows)
+    return F.broadcast(hot.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS).select(*keys))
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -57,6 +63,7 @@ def lookup_join(
     how: Literal["inner", "left"] = "inner",
     hot_key_rows: int = HOT_KEY_ROWS,
     sizes: DataFrame | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, without sending a hot key to one task.
 
@@ -65,16 +72,18 @@ def lookup_join(
     ordinary shuffle join. Adaptive execution cannot do this by itself when ``table`` is an aggregate
     by the same keys. ``rows`` is read more than once on that path, so it should be cheap to read.
     A caller who has stored each key's ``count`` of rows saves one of those reads by passing it as ``sizes``.
+
+    With ``hashed``, each task keeps its part of ``table`` in memory and streams ``rows`` past it instead of sorting
+    them. That suits a narrow table with far fewer rows, such as one per user.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
     keyed = rows.filter(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    sizes = (keyed.groupBy(*keys).count() if sizes is None else sizes).filter(F.col("count") > hot_key_rows)
-    hot_keys = F.broadcast(sizes.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS).select(*keys))
+    hot_keys = heaviest_keys(keyed.groupBy(*keys).count() if sizes is None else sizes, keys, hot_key_rows)
     hot = rows.join(hot_keys, keys, "left_semi").join(F.broadcast(table.join(hot_keys, keys)), keys, how)
-    others = rows.join(hot_keys, keys, "left_anti").join(table, keys, how)
+    others = rows.join(hot_keys, keys, "left_anti").join(table.hint("shuffle_hash") if hashed else table, keys, how)
     return others.unionByName(hot)
 
 
