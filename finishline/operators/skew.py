@@ -12,6 +12,9 @@ HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 COPIES_PER_RUN = 50_000
 MIN_PARTITION_INPUT_BYTES, MAX_PARTITION_INPUT_BYTES = 512 << 10, 32 << 20
+MAX_PARTITIONS = 20_000
+# What Spark reports for an input whose size it does not know.
+_UNKNOWN_BYTES = 2**63 - 1
 
 # Stores an intermediate table and reads it back, as ``Workspace.stage`` does. Spark then knows its size.
 Stage = Callable[[DataFrame], DataFrame]
@@ -32,22 +35,26 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table._jdf.queryExecution().optimizedPlan()) <= limit
 
 
-def _partition_count(table: DataFrame) -> int:
-    """Follows the size of the input files: fast until all cores have work, then slowly up to the session's setting."""
+def _partition_count(table: DataFrame, growth: int) -> int:
+    """Follows the size of the input files: fast until all cores have work, then so that a task's share stays level."""
     spark = table.sparkSession
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
     size = max(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size()))
     for_cores = min(size // MIN_PARTITION_INPUT_BYTES + 1, spark.sparkContext.defaultParallelism)
-    for_size = min(size // MAX_PARTITION_INPUT_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if size >= _UNKNOWN_BYTES:
+        for_size = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    else:
+        for_size = min(size * growth // MAX_PARTITION_INPUT_BYTES, MAX_PARTITIONS)
     return max(for_cores, for_size, 2)
 
 
-def spread(table: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame:
+def spread(table: DataFrame, *keys: Column | str, at_least: int = 1, growth: int = 1) -> DataFrame:
     """Partition by ``keys`` ahead of work that multiplies the rows.
 
     The number of partitions is fixed here, because adaptive execution would merge them by their few bytes.
+    ``growth`` is roughly how many times more memory the work takes than sorting the input's rows would.
     """
-    return table.repartition(max(_partition_count(table), at_least), *keys)
+    return table.repartition(max(_partition_count(table, growth), at_least), *keys)
 
 
 def heaviest_keys(sizes: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:

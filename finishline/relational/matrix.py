@@ -24,6 +24,8 @@ from finishline.sources.workspace import Workspace
 
 # A mean takes 2 running sums and a trend up to 12, while code generation stops at 100 per aggregate.
 RUNNING_SUMS_PER_PASS = 90
+# Those sums, for every user and operand, take several times the memory of the visits. A task runs all passes.
+GROWTH_PER_PASS = 6
 
 
 def _conditions(features: Iterable[Feature]) -> list[Condition]:
@@ -147,8 +149,9 @@ def feature_matrix(
     def from_visits() -> list[Aggregated]:
         if not by_visit:
             return []
-        visits = spread(stage(visits_for(early, history, course, by_visit)), "user_id")
-        return [aggregate_visits(visits, part) for part in passes(by_visit)]
+        parts, stored = passes(by_visit), stage(visits_for(early, history, course, by_visit))
+        visits = spread(stored, "user_id", growth=GROWTH_PER_PASS * len(parts))
+        return [aggregate_visits(visits, part) for part in parts]
 
     visit_blocks, row_blocks = run_together(spark, from_visits, lambda: run_for_each(spark, from_rows, passes(by_row)))
     units = {} if options.trend_seconds == DAY else {"trend": f" * {options.trend_seconds} / {DAY}"}

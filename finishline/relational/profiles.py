@@ -16,6 +16,14 @@ from finishline.relational.matrix import history_for, visits_for
 from finishline.relational.visits import total_column
 from finishline.schema import EARLY_WINDOW
 
+# So many values for every visit take about as much memory as the log's own rows.
+_VALUES_PER_LOG = 4
+
+
+def _by_user(visits: DataFrame, values: int) -> DataFrame:
+    """The visits in partitions small enough for so many values to be derived from each."""
+    return spread(visits, "user_id", growth=2 + values // _VALUES_PER_LOG)
+
 
 def _visits(interactions: DataFrame, course: DataFrame | None, features: Sequence[Feature], window: int) -> DataFrame:
     return visits_for(early_rows(interactions, window), history_for(interactions, features), course, features)
@@ -51,7 +59,7 @@ def _visits_by_condition(
         cases = f"if(oldest = {window}, concat({cases}, {empty}), {cases})"
     operands = sorted({feature.operand for feature in features} - {"rows", "date", "step_id"})
     columns = "user_id", "step_id", "recency", *operands, f"inline_outer({cases})"
-    by_condition = spread(visits, "user_id").selectExpr(*columns)
+    by_condition = _by_user(visits, len(features)).selectExpr(*columns)
     return by_condition, labels.toDF("number", "condition")
 
 
@@ -108,7 +116,7 @@ def describe_steps(
     """Per user and numeric course attribute or step statistic: its distribution over the user's early rows."""
     features = [Feature("mean", operand) for operand in operands]
     visits = _visits(interactions, course, features, window)
-    return _describe(spread(visits, "user_id").selectExpr("user_id", "rows", _row_per_operand(operands)))
+    return _describe(_by_user(visits, len(operands)).selectExpr("user_id", "rows", _row_per_operand(operands)))
 
 
 def describe_pace(early: DataFrame) -> DataFrame:

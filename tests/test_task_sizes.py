@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from finishline.operators import skew
 from finishline.plans import activity, relational, steps
 from tests.test_skew import physical_plan
 
@@ -22,3 +23,13 @@ from tests.test_skew import physical_plan
 )
 def test_the_log_is_not_sorted_to_meet_its_cutoffs(spark, sample_dir, job):
     assert not re.search(r"Sort \[user_id", physical_plan(job(spark, sample_dir)))
+
+
+@pytest.mark.parametrize("job", [relational.early_numeric_features, relational.early_timing_features])
+def test_partitions_of_visits_follow_the_input_beyond_the_sessions_setting(spark, sample_dir, monkeypatch, job):
+    counts = []
+    for share in (2_000, 200):
+        monkeypatch.setattr(skew, "MAX_PARTITION_INPUT_BYTES", share)
+        plan = physical_plan(job(spark, sample_dir))
+        counts.append(int(re.search(r"hashpartitioning\(user_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)[1]))
+    assert counts[1] >= 10 * counts[0]
