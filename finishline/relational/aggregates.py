@@ -7,7 +7,8 @@ smallest on ties, and ``trend`` is a slope per day.
 
 Most features are ``MOMENTS`` of numbers. Side by side they would need hundreds of running sums, too
 many for whole-stage code generation. So their operands are turned into rows, reduced by one narrow
-aggregate, and only then turned back into columns.
+aggregate, and only then turned back into columns. A short list of sums and means of visits
+stays side by side, because a group per operand takes several times the memory.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -136,6 +137,10 @@ def _gather_operands(results: DataFrame, keys: Sequence[str], cells: Mapping[Fea
     )
 
 
+def _as_number(operand: str) -> str:
+    return f"if({operand}, 1D, 0D)" if OPERANDS[operand].role == "boolean" else f"double({operand})"
+
+
 def _operand_by_operand(
     table: DataFrame, keys: Sequence[str], features: Sequence[Feature], formula: Formula, offsets: Mapping[str, str]
 ) -> Aggregated:
@@ -144,7 +149,7 @@ def _operand_by_operand(
     Missing values are dropped, except those of the first operand, which keep every group in the result.
     """
     operands = list(dict.fromkeys(feature.operand for feature in features))
-    values = (f"if({name}, 1D, 0D)" if OPERANDS[name].role == "boolean" else f"double({name})" for name in operands)
+    values = map(_as_number, operands)
     shapes = {feature: feature._replace(operand="value") for feature in features}
     results = (
         table.selectExpr("*", f"array({', '.join(offsets.get(name, '0D') for name in operands)}) AS offsets")
@@ -175,7 +180,14 @@ def _visit_moments(visits: DataFrame, features: Sequence[Feature], keys: Sequenc
         time_totals.append(f"rint({rows} * {variance} + {times} * {times} / {rows}) AS {squares}")
     visits = visits.selectExpr("*", *origins).selectExpr("*", *time_totals)
     offsets = {name: f"double({name} - origin__{name})" for name in centred}
-    return _operand_by_operand(visits, keys, features, _over_visits, offsets)
+    if centred or len(features) > _NARROW:
+        return _operand_by_operand(visits, keys, features, _over_visits, offsets)
+
+    def moment(feature: Feature) -> str:
+        sql = _over_visits(feature._replace(operand=_as_number(feature.operand)))
+        return f"coalesce({sql}, 0D)" if feature.aggregate in _ZERO_WITHOUT_VALUES else sql
+
+    return _side_by_side(visits, keys, features, moment)
 
 
 def _are_moments(features: Sequence[Feature]) -> bool:

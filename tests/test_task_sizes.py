@@ -33,3 +33,9 @@ def test_partitions_of_visits_follow_the_input_beyond_the_sessions_setting(spark
         plan = physical_plan(job(spark, sample_dir))
         counts.append(int(re.search(r"hashpartitioning\(user_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)[1]))
     assert counts[1] >= 10 * counts[0]
+
+
+def test_a_user_has_one_group_per_condition_for_all_means(spark, sample_dir):
+    plan = physical_plan(relational.early_conditional_means(spark, sample_dir))
+    groupings = re.findall(r"HashAggregate\(keys=\[(user_id#\d+L, number.*?)\]", plan)
+    assert {len(keys.split(",")) for keys in groupings} == {2}
