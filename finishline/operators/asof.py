@@ -10,7 +10,7 @@ from finishline.functions.actions import UNKNOWN_RANK, action_bit, action_order
 from finishline.functions.clock import MICROS_PER_SECOND, epoch_micros, period_number, period_start
 from finishline.operators.matrices import stack
 from finishline.operators.ordered import running_totals, totals_asof
-from finishline.operators.skew import Stage, lookup_join, unstaged
+from finishline.operators.skew import Stage, lookup_join, spread, unstaged
 from finishline.operators.steps import early_passes, pass_rate, pass_score
 from finishline.schema import ACTIONS, DAY, EARLY_WINDOW, HOUR
 
@@ -55,6 +55,8 @@ ASOF_USERS = ("asof_mode_user", "asof_last_user")
 ASOF_ACTION_RANKS = ("asof_mode_action", "asof_last_action")
 
 _PAIR = ["step_id", "user_id"]
+# A second of a timeline takes a few times the memory of a row of the log.
+_TIMELINE_GROWTH = 4
 
 
 def _first_times(rows: DataFrame, *extra_keys: str) -> DataFrame:
@@ -63,8 +65,13 @@ def _first_times(rows: DataFrame, *extra_keys: str) -> DataFrame:
 
 
 def _traffic(interactions: DataFrame) -> DataFrame:
-    """What each row adds to its step's timeline by itself."""
-    return interactions.select(
+    """What each row adds to its step's timeline by itself.
+
+    Most rows have their second to themselves, so a task would hold nearly all of a compressed file while adding them
+    up. They are dealt out first, while they are narrow. A busy second stays spread as widely as it was read.
+    """
+    keys = "step_id", period_number("timestamp", DAY), F.spark_partition_id()
+    return spread(interactions, *keys, growth=_TIMELINE_GROWTH).select(
         "step_id",
         "timestamp",
         F.lit(1).alias("rows"),

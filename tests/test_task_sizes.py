@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from finishline.operators import skew
+from finishline.operators.asof import step_history
 from finishline.plans import activity, relational, steps
 from tests.test_skew import physical_plan
 
@@ -39,3 +41,10 @@ def test_a_user_has_one_group_per_condition_for_all_means(spark, sample_dir):
     plan = physical_plan(relational.early_conditional_means(spark, sample_dir))
     groupings = re.findall(r"HashAggregate\(keys=\[(user_id#\d+L, number.*?)\]", plan)
     assert {len(keys.split(",")) for keys in groupings} == {2}
+
+
+def test_one_large_file_does_not_make_one_large_piece_of_timeline(spark, workspace):
+    columns = "id AS user_id", "id % 50 AS step_id", "id * 1000 AS timestamp", "'viewed' AS action"
+    log = workspace.stage(spark.range(20_000, numPartitions=1).selectExpr(*columns))
+    per_task = step_history(log, ["asof_rows"]).changes.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in per_task) == 20_000 and max(row["count"] for row in per_task) < 12_000
