@@ -1,7 +1,7 @@
 """Pauses between consecutive interactions of a user or on a step.
 
-Windows run over distinct rows and span one block of time. A further copy of a row directly follows
-its original, so its gaps are known without a window.
+Windows span one block of time, and run over distinct rows wherever a block could be large. A further copy of a row
+directly follows its original, so its gaps are known without a window.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +19,12 @@ BURST_ROWS = 200_000
 USER_RANGES = 256
 
 
+def _ranked(interactions: DataFrame) -> DataFrame:
+    return interactions.withColumn("action_order", action_order()).drop("log", "action")
+
+
 def _distinct_rows(interactions: DataFrame) -> DataFrame:
-    return collapse_copies(interactions.withColumn("action_order", action_order()).drop("log", "action"))
+    return collapse_copies(_ranked(interactions))
 
 
 def _further_copies(distinct: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def _seconds_since_previous(window: Window) -> Column:
 def _all_rows(originals: DataFrame, copies: DataFrame) -> DataFrame:
     """Drop the rows that were only carried into a block, and bring back the copies and the action's name."""
     own = originals.filter(F.col("copies").isNotNull()).drop("copies", "block")
-    rows = own.withColumn("further_copy", F.lit(False)).unionByName(copies.withColumn("further_copy", F.lit(True)))
+    rows = own.unionByName(copies.withColumn("further_copy", F.lit(True)))
     return rows.withColumn("action", action_name("action_order")).drop("action_order")
 
 
@@ -52,7 +56,7 @@ def with_user_gaps(interactions: DataFrame, block_seconds: int = HOUR) -> DataFr
         padded = padded.unionByName(predecessors(rows, keys, "block", ["timestamp"]), allowMissingColumns=True)
         in_order = Window.partitionBy(*keys, "block").orderBy("timestamp", "action_order", "step_id")
         gaps[name] = _seconds_since_previous(in_order)
-    originals = padded.repartition("user_id", "block").withColumns(gaps)
+    originals = padded.repartition("user_id", "block").withColumns({**gaps, "further_copy": F.lit(False)})
     return _all_rows(originals, _further_copies(distinct).withColumns(dict.fromkeys(GAPS, F.lit(0))))
 
 
@@ -72,19 +76,32 @@ def with_traffic_gaps(interactions: DataFrame, stage: Stage, burst_rows: int = B
     """Add ``gap_seconds`` since anyone's previous row on the step, and that row's ``previous_user_id``.
 
     Rows are ordered by time, user and action rank. Columns pass through as in :func:`with_user_gaps`.
-    A block is a minute. When a whole cohort descends on a step, it is one range of users in one second.
+    A block is an hour of a step. An hour with over ``burst_rows`` rows has its copies set aside and is cut into
+    minutes. When a whole cohort descends on a step, a block is one range of users in one second.
     """
-    distinct, bursts = stage(_distinct_rows(interactions)), _bursts(interactions, burst_rows, stage)
+    keys, hourly = ["step_id", "hour"], interactions.withColumn("hour", period_start("timestamp", HOUR))
+    sizes = stage(hourly.groupBy(*keys).count().filter(F.col("count") > burst_rows))
+    # This has at most a row for every ``burst_rows`` of the log.
+    busy_hours = F.broadcast(sizes.select(*keys))
+    busy = hourly.join(busy_hours, keys, "left_semi").select(*interactions.columns)
+    quiet = _ranked(hourly.join(busy_hours, keys, "left_anti")).withColumn("copies", F.lit(1))
+    quiet = quiet.withColumn("block", F.struct(F.col("hour").alias("begins"), F.lit(0).alias("users"))).drop("hour")
+
+    distinct, bursts = stage(_distinct_rows(busy)), _bursts(busy, burst_rows, stage)
     rows = distinct.withColumn("minute", period_start("timestamp", MINUTE))
     rows = lookup_join(rows, bursts.drop("count"), ["step_id", "minute"], "left", sizes=bursts)
     calm, user_range = F.col("edges").isNull(), F.size(F.filter("edges", lambda edge: edge < F.col("user_id")))
     begins = F.when(calm, F.col("minute")).otherwise(F.col("timestamp")).alias("begins")
     block = F.struct(begins, F.when(calm, 0).otherwise(user_range).alias("users"))
-    rows = rows.select(*distinct.columns, block.alias("block"))
-    carried = predecessors(rows, ["step_id"], "block", ["timestamp", "user_id"])
+    rows = rows.select(*distinct.columns, block.alias("block")).unionByName(quiet)
+    rank = F.expr(f"cast(pmod(timestamp, {HOUR}) as decimal(4, 0)) * {2**64} + user_id")
+    carried = predecessors(rows, ["step_id"], "block", ["timestamp", "user_id"], rank)
     in_order = Window.partitionBy("step_id", "block").orderBy("timestamp", "user_id", "action_order")
+    gap, user = _seconds_since_previous(in_order), F.lag("user_id").over(in_order)
+    same_action = F.lag("action_order").over(in_order).eqNullSafe(F.col("action_order"))
+    repeats = same_action & (gap == 0) & (user == F.col("user_id"))
     originals = rows.unionByName(carried, allowMissingColumns=True).withColumns(
-        {"gap_seconds": _seconds_since_previous(in_order), "previous_user_id": F.lag("user_id").over(in_order)}
+        {"gap_seconds": gap, "previous_user_id": user, "further_copy": repeats}
     )
     copies = _further_copies(distinct).withColumns({"gap_seconds": F.lit(0), "previous_user_id": F.col("user_id")})
     return _all_rows(originals, copies)

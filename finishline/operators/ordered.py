@@ -82,13 +82,19 @@ def totals_asof(
     return running_totals(timeline, [key], ["timestamp"], block, merges, F.col("_asked")).drop("_asked", *times)
 
 
-def predecessors(rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[str]) -> DataFrame:
+def predecessors(
+    rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[str], rank: Column | None = None
+) -> DataFrame:
     """For each block of a key but its first, the ``order`` columns of the last row before the block.
 
-    Stacked under ``rows``, these give ``lag`` something to find at the start of every block.
+    Stacked under ``rows``, these give ``lag`` something to find at the start of every block. ``rank`` is one number
+    that orders a block's rows as several ``order`` columns do.
     """
-    # A plain column keeps the summary a hash aggregate; a struct needs a sort.
-    latest = F.max(F.struct(*order)) if len(order) > 1 else F.struct(F.max(order[0]).alias(order[0]))
+    # Plain columns keep the summary a hash aggregate; a struct needs a sort.
+    if rank is not None:
+        latest = F.struct(F.max(order[0]).alias(order[0]), *(F.max_by(name, rank).alias(name) for name in order[1:]))
+    else:
+        latest = F.max(F.struct(*order)) if len(order) > 1 else F.struct(F.max(order[0]).alias(order[0]))
     return (
         rows.groupBy(*keys, block)
         .agg(latest.alias("_last"))

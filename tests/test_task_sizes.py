@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from finishline.operators import skew
+from finishline.operators import gaps, skew
 from finishline.operators.asof import step_history
 from finishline.plans import activity, relational, steps
+from finishline.sources.tables import Tables
+from tests.compare import assert_same_rows
 from tests.test_skew import physical_plan
 
 
@@ -48,3 +50,10 @@ def test_one_large_file_does_not_make_one_large_piece_of_timeline(spark, workspa
     log = workspace.stage(spark.range(20_000, numPartitions=1).selectExpr(*columns))
     per_task = step_history(log, ["asof_rows"]).changes.groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in per_task) == 20_000 and max(row["count"] for row in per_task) < 12_000
+
+
+def test_quiet_hours_are_not_stored_and_have_the_gaps_of_busy_ones(spark, awkward_dir, workspace):
+    log, stored = Tables(spark, awkward_dir).interactions(), []
+    quiet = gaps.with_traffic_gaps(log, lambda table: stored.append(workspace.stage(table)) or stored[-1])
+    assert all(table.isEmpty() for table in stored) and not quiet.filter("further_copy").isEmpty()
+    assert_same_rows(quiet, gaps.with_traffic_gaps(log, workspace.stage, burst_rows=1))
