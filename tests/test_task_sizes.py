@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from finishline.operators import gaps, skew
 from finishline.operators.asof import step_history
+from finishline.operators.interactions import number_interactions
 from finishline.plans import activity, relational, steps
 from finishline.sources.tables import Tables
 from tests.compare import assert_same_rows
@@ -57,3 +58,17 @@ def test_quiet_hours_are_not_stored_and_have_the_gaps_of_busy_ones(spark, awkwar
     quiet = gaps.with_traffic_gaps(log, lambda table: stored.append(workspace.stage(table)) or stored[-1])
     assert all(table.isEmpty() for table in stored) and not quiet.filter("further_copy").isEmpty()
     assert_same_rows(quiet, gaps.with_traffic_gaps(log, workspace.stage, burst_rows=1))
+
+
+def test_heavy_and_ordinary_users_are_numbered_alike(spark, awkward_dir):
+    log = Tables(spark, awkward_dir).interactions()
+    usual = int(log.groupBy("user_id").count().agg(F.median("count")).first()[0])
+    for hot_key_rows in (0, usual):
+        assert_same_rows(number_interactions(log, hot_key_rows), number_interactions(log))
+
+
+def test_ordinary_users_are_shuffled_once_to_be_numbered(spark, sample_dir):
+    numbered = number_interactions(Tables(spark, sample_dir).interactions())
+    numbered.collect()
+    executed = physical_plan(numbered).partition("== Initial Plan ==")[0]
+    assert executed.count("Exchange hashpartitioning") == 1
