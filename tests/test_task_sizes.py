@@ -9,6 +9,8 @@ from finishline.operators import gaps, skew
 from finishline.operators.asof import step_history
 from finishline.operators.interactions import number_interactions
 from finishline.plans import activity, relational, steps
+from finishline.relational import matrix
+from finishline.relational.definitions import all_features
 from finishline.sources.tables import Tables
 from tests.compare import assert_same_rows
 from tests.test_skew import physical_plan
@@ -72,3 +74,11 @@ def test_ordinary_users_are_shuffled_once_to_be_numbered(spark, sample_dir):
     numbered.collect()
     executed = physical_plan(numbered).partition("== Initial Plan ==")[0]
     assert executed.count("Exchange hashpartitioning") == 1
+
+
+def test_gaps_are_measured_once_for_all_passes(spark, sample_dir, workspace, monkeypatch):
+    calls, log = [], Tables(spark, sample_dir).interactions()
+    monkeypatch.setattr(matrix, "with_user_gaps", lambda rows: calls.append(rows) or gaps.with_user_gaps(rows))
+    features = [item for item in all_features([]) if item.operand == "gap_by_user" and not item.condition]
+    matrix.feature_matrix(log, None, features, workspace.stage)
+    assert len(matrix.passes(features)) > len(calls) == 1
