@@ -59,7 +59,7 @@ def _visits_by_condition(
         cases = f"if(oldest = {window}, concat({cases}, {empty}), {cases})"
     operands = sorted({feature.operand for feature in features} - {"rows", "date", "step_id"})
     columns = "user_id", "step_id", "recency", *operands, f"inline_outer({cases})"
-    by_condition = _by_user(visits, len(features)).selectExpr(*columns)
+    by_condition = _by_user(visits, len(features) * len(totals)).selectExpr(*columns)
     return by_condition, labels.toDF("number", "condition")
 
 

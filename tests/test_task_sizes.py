@@ -82,3 +82,12 @@ def test_gaps_are_measured_once_for_all_passes(spark, sample_dir, workspace, mon
     features = [item for item in all_features([]) if item.operand == "gap_by_user" and not item.condition]
     matrix.feature_matrix(log, None, features, workspace.stage)
     assert len(matrix.passes(features)) > len(calls) == 1
+
+
+def test_trends_get_smaller_partitions_than_means(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_PARTITION_INPUT_BYTES", 2_000)
+    trends, means = (
+        int(re.search(r"user_id#\d+L, (\d+)\), REPARTITION_BY_NUM", physical_plan(job(spark, sample_dir)))[1])
+        for job in (relational.early_trend_features, relational.early_conditional_means)
+    )
+    assert trends > 1.5 * means
