@@ -105,3 +105,9 @@ def test_splits_that_pruning_would_undo_are_not_searched_for():
     users, rows = binned_users(4_000, 9), np.arange(4_000)
     quick, full = (trees.grow_branch(users, rows, 0, 1, way) for way in (rules, Exhaustive(*rules)))
     assert len(quick) > 100 and quick.tobytes() == full.tobytes()
+
+
+def test_users_who_fit_one_task_are_not_routed_tree_by_tree(spark, monkeypatch):
+    monkeypatch.setattr(growing, "_rows_by_bud", None)
+    forest = fit_model(*noisy_users(spark, 30_000, 20), ForestSettings(trees=4, sample_share=1.0))._forest
+    assert [tree.nodes["users"][0].sum() for tree in forest.trees] == [30_000] * 4
