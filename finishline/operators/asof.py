@@ -6,11 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finishline.functions.actions import UNKNOWN_RANK, action_bit, action_order
+from finishline.functions.actions import UNKNOWN_RANK, action_order
 from finishline.functions.clock import MICROS_PER_SECOND, epoch_micros, period_number, period_start
 from finishline.operators.matrices import stack
-from finishline.operators.ordered import running_totals, totals_asof
-from finishline.operators.skew import Stage, lookup_join, spread, unstaged
+from finishline.operators.ordered import Deal, day_dealer, running_totals, totals_asof
+from finishline.operators.skew import Stage, lookup_join, unstaged
 from finishline.operators.steps import early_passes, pass_rate, pass_score
 from finishline.schema import ACTIONS, DAY, EARLY_WINDOW, HOUR
 
@@ -64,24 +64,16 @@ def _first_times(rows: DataFrame, *extra_keys: str) -> DataFrame:
     return rows.groupBy(*_PAIR, *extra_keys).agg(F.min("timestamp").alias("timestamp"))
 
 
-def _traffic(interactions: DataFrame) -> DataFrame:
-    """What each row adds to its step's timeline by itself.
-
-    Most rows have their second to themselves, so a task would hold nearly all of a compressed file while adding them
-    up. They are dealt out first, while they are narrow. A busy second stays spread as widely as it was read.
-    """
-    keys = "step_id", period_number("timestamp", DAY), F.spark_partition_id()
-    return spread(interactions, *keys, growth=_TIMELINE_GROWTH).select(
-        "step_id",
-        "timestamp",
-        F.lit(1).alias("rows"),
-        action_bit().alias("actions"),
-        F.col("timestamp").alias("earliest"),
-        F.col("timestamp").alias("latest"),
-        F.col("user_id").alias("last_user"),
-        action_order().alias("last_action"),
-        *(F.expr(f"if(action = '{action}', 1, 0) AS {action}") for action in ACTIONS),
-    )
+def _with_traffic(entries: DataFrame) -> DataFrame:
+    """Spell out what each row of the log, an entry with a ``last_action``, adds to its step's timeline by itself."""
+    added = {
+        "rows": "1",
+        "actions": f"if(last_action = {UNKNOWN_RANK}, 0, shiftleft(1, last_action))",
+        "earliest": "timestamp",
+        "latest": "timestamp",
+        **{action: f"int(last_action = {rank})" for rank, action in enumerate(ACTIONS)},
+    }
+    return entries.selectExpr("*", *(f"if(last_action IS NULL, NULL, {sql}) AS {name}" for name, sql in added.items()))
 
 
 def step_stays(interactions: DataFrame) -> DataFrame:
@@ -131,10 +123,16 @@ def _standings(interactions: DataFrame, stays: DataFrame, stage: Stage) -> DataF
 class StepHistory(NamedTuple):
     """Everything that changed the named ``statistics`` of any step, and when. It is read every ``period`` seconds."""
 
-    changes: DataFrame
+    entries: DataFrame
     statistics: tuple[str, ...]
+    deal: Deal
     period: int = 1
 
+    @property
+    def changes(self) -> DataFrame:
+        """The entries in full. They are dealt out first, while they are narrow."""
+        return self.deal(self.entries)
+
 
 def _inputs(statistics: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(column for name in statistics for column in _STATISTICS[name].inputs))
@@ -151,24 +149,26 @@ def step_history(
     """
     if stays is None and {"users", "standing"} & set(_inputs(statistics)):
         stays = stage(step_stays(interactions))
-    changes = [_traffic(interactions)]
+    last = F.col("user_id").alias("last_user"), action_order().alias("last_action")
+    entries = [interactions.select("step_id", "timestamp", *last)]
     if "users" in _inputs(statistics):
-        changes.append(_arrivals(stays).withColumn("users", F.lit(1)))
+        entries.append(_arrivals(stays).select("step_id", "timestamp", F.lit(1).alias("users")))
     if "standing" in _inputs(statistics):
-        changes.append(_standings(interactions, stays, stage))
-    return StepHistory(stack(changes), tuple(statistics))
+        entries.append(_standings(interactions, stays, stage))
+    deal = day_dealer(interactions, "step_id", _TIMELINE_GROWTH)
+    return StepHistory(stack(entries), tuple(statistics), lambda rows: _with_traffic(deal(rows)))
 
 
 def with_step_statistics(visits: DataFrame, history: StepHistory) -> DataFrame:
     """To rows with a ``step_id`` and a ``cutoff``, add the step's statistics as they stood at that cutoff."""
-    changes, names, period = history
+    entries, names, deal, period = history
     if not names:
         return visits
     totals = {column: _TOTALS[column] for column in _inputs(names) if column in _TOTALS}
     latest = [column for column in _inputs(names) if column not in totals]
     asking = visits.withColumn("instant", period_start("cutoff", period))
-    instants = asking.select("step_id", F.col("instant").alias("timestamp"))
-    known = totals_asof(changes, instants, "step_id", totals, latest).selectExpr(
+    instants = asking.select("step_id", "instant").distinct().withColumnRenamed("instant", "timestamp")
+    known = totals_asof(entries, instants, "step_id", totals, latest, deal=deal).selectExpr(
         "step_id", "timestamp AS instant", *(f"{_STATISTICS[name].formula} AS {name}" for name in names)
     )
     # Both sides are shuffled for this join, so adaptive execution can split a cutoff that many users share.

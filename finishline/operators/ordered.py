@@ -12,10 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finishline.functions.clock import period_number
+from finishline.operators.skew import heaviest_keys, partition_count
 from finishline.schema import DAY
 
+BUSY_DAY_ROWS = 1_000_000
+
 # An aggregate that can be applied to its own results, such as ``F.sum``, ``F.max`` or ``F.bit_or``.
 Merge = Callable[[str], Column]
+# Partitions a table by key and day; see :func:`day_dealer`.
+Deal = Callable[[DataFrame], DataFrame]
 
 
 def running_totals(
@@ -50,6 +55,44 @@ def running_totals(
     )
 
 
+def day_dealer(log: DataFrame, key: str, growth: int = 1) -> Deal:
+    """A function that sends the rows of a ``key`` and day to the same partition.
+
+    The partitions follow the size of ``log``. A day on which it has over ``BUSY_DAY_ROWS`` rows for the key stays
+    spread as widely as it was read.
+    """
+    keys, day = [key, "_block"], period_number("timestamp", DAY).alias("_block")
+    busy = heaviest_keys(log.groupBy(key, day).count(), keys, BUSY_DAY_ROWS).withColumn("_busy", F.lit(True))
+    partitions, piece = partition_count(log, growth), F.when(F.col("_busy"), F.spark_partition_id())
+
+    def deal(rows: DataFrame) -> DataFrame:
+        marked = rows.select("*", day).join(busy, keys, "left")
+        return marked.select(piece.alias("_piece"), "*").drop("_busy").repartition(partitions, *keys, "_piece")
+
+    return deal
+
+
+def _gathered_at_instants(dealt: DataFrame, key: str, totals: Mapping[str, Merge], latest: Sequence[str]) -> DataFrame:
+    """Merge each change into the next instant of its day, or else into the day's last second, without a shuffle.
+
+    A piece of a busy day does not know all instants, so its changes keep their own second.
+    """
+    part, time = [key, "_block", "_piece"], F.col("timestamp")
+    later = Window.partitionBy(*part).orderBy(time.desc(), F.desc("_asked")).rowsBetween(Window.unboundedPreceding, 0)
+    due = F.coalesce(F.min(F.when(F.col("_asked"), time)).over(later), F.max(time).over(later))
+    # As one number, unlike a struct, time and value can be aggregated without sorting.
+    ranks = {name: F.expr(f"cast(timestamp - _due AS decimal(10, 0)) * {2**64} + {name}") for name in latest}
+    return (
+        dealt.withColumn("_due", F.when(F.col("_piece").isNull(), due).otherwise(time))
+        .groupBy(*part, "_due")
+        .agg(
+            *(merge(name).alias(name) for name, merge in {**totals, "_asked": F.max}.items()),
+            *(F.max_by(name, rank).alias(name) for name, rank in ranks.items()),
+        )
+        .withColumnRenamed("_due", "timestamp")
+    )
+
+
 def totals_asof(
     changes: DataFrame,
     instants: DataFrame,
@@ -57,6 +100,7 @@ def totals_asof(
     totals: Mapping[str, Merge],
     latest: Sequence[str] = (),
     block_seconds: int = DAY,
+    deal: Deal | None = None,
 ) -> DataFrame:
     """As-of aggregate: for each distinct ``(key, timestamp)`` of ``instants``, the key's changes up to then.
 
@@ -65,14 +109,19 @@ def totals_asof(
 
     Changes and instants meet on one timeline with a row per key and second, so the cost grows with
     their sum and not with their product, and a window holds at most ``block_seconds`` rows.
+
+    With ``deal`` from a :func:`day_dealer`, changes are first merged within their day, which leaves the timeline a row
+    per instant and day. Their columns need exist only once they are dealt; those in ``latest`` must be whole numbers.
     """
     asked = instants.select(key, "timestamp", F.lit(True).alias("_asked"))
+    if deal is None:
+        rows = changes.select(key, "timestamp", *totals, *latest).unionByName(asked, allowMissingColumns=True)
+    else:
+        rows = _gathered_at_instants(deal(changes.unionByName(asked, allowMissingColumns=True)), key, totals, latest)
     per_second = {**totals, **dict.fromkeys([*latest, "_asked"], F.max)}
     times = {f"_time_of_{name}": F.when(F.col(name).isNotNull(), F.col("timestamp")) for name in latest}
     timeline = (
-        changes.select(key, "timestamp", *totals, *latest)
-        .unionByName(asked, allowMissingColumns=True)
-        .groupBy(key, "timestamp")
+        rows.groupBy(key, "timestamp")
         .agg(*(merge(name).alias(name) for name, merge in per_second.items()))
         .withColumns(times)
     )

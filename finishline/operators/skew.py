@@ -35,7 +35,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table._jdf.queryExecution().optimizedPlan()) <= limit
 
 
-def _partition_count(table: DataFrame, growth: int) -> int:
+def partition_count(table: DataFrame, growth: int) -> int:
     """Follows the size of the input files: fast until all cores have work, then so that a task's share stays level."""
     spark = table.sparkSession
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
@@ -54,7 +54,7 @@ def spread(table: DataFrame, *keys: Column | str, at_least: int = 1, growth: int
     The number of partitions is fixed here, because adaptive execution would merge them by their few bytes.
     ``growth`` is roughly how many times more memory the work takes than sorting the input's rows would.
     """
-    return table.repartition(max(_partition_count(table, growth), at_least), *keys)
+    return table.repartition(max(partition_count(table, growth), at_least), *keys)
 
 
 def heaviest_keys(sizes: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from finishline.operators import gaps, skew
+from finishline.operators import asof, gaps, ordered, sampling, skew
 from finishline.operators.asof import step_history
 from finishline.operators.interactions import number_interactions
 from finishline.plans import activity, relational, steps
@@ -91,3 +91,24 @@ def test_trends_get_smaller_partitions_than_means(spark, sample_dir, monkeypatch
         for job in (relational.early_trend_features, relational.early_conditional_means)
     )
     assert trends > 1.5 * means
+
+
+def test_a_timeline_has_a_row_per_instant_and_day_and_not_per_second(spark, monkeypatch):
+    timelines, add_up = [], ordered.running_totals
+    monkeypatch.setattr(ordered, "running_totals", lambda rows, *rest: timelines.append(rows) or add_up(rows, *rest))
+    log = spark.range(100_000).selectExpr("-id AS user_id", "1L AS step_id", "id AS timestamp", "'viewed' AS action")
+    visits = spark.range(3).selectExpr("1L AS step_id", "id * 45000 AS cutoff")
+    known = asof.with_step_statistics(visits, step_history(log, ["asof_rows", "asof_last_user"]))
+    assert sorted(known.collect()) == [(1, cutoff, cutoff + 1, -cutoff) for cutoff in (0, 45_000, 90_000)]
+    assert timelines[0].count() == 3 + 2
+    assert not re.search(r"_piece#\d+, \d+\), ENSURE_REQUIREMENTS", physical_plan(known))
+
+
+def test_busy_and_quiet_days_have_the_statistics_of_a_timeline_by_seconds(spark, awkward_dir, monkeypatch):
+    log = Tables(spark, awkward_dir).interactions()
+    names = asof.ASOF_MEASURES + asof.ASOF_USERS + asof.ASOF_ACTION_RANKS
+    visits, history = asof.steps_touched_early(asof.step_stays(log)), step_history(log, names)
+    by_seconds = asof.with_step_statistics(visits, history._replace(entries=history.changes, deal=None))
+    for busy_day_rows in (3, 1_000_000):
+        monkeypatch.setattr(ordered, "BUSY_DAY_ROWS", busy_day_rows)
+        assert_same_rows(asof.with_step_statistics(visits, step_history(log, names)), by_seconds)
