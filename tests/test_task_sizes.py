@@ -112,3 +112,13 @@ def test_busy_and_quiet_days_have_the_statistics_of_a_timeline_by_seconds(spark,
     for busy_day_rows in (3, 1_000_000):
         monkeypatch.setattr(ordered, "BUSY_DAY_ROWS", busy_day_rows)
         assert_same_rows(asof.with_step_statistics(visits, step_history(log, names)), by_seconds)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_the_log_is_neither_sorted_nor_counted_again_to_be_split(spark, awkward_dir, workspace):
+    log = Tables(spark, awkward_dir).interactions()
+    sizes = workspace.stage(log.groupBy("user_id").count())
+    sides = workspace.stage(sampling.split_users(sizes.select("user_id")))
+    for side, rows in sampling.rows_by_side(log, sides, sizes).items():
+        assert not re.search(r"Sort \[user_id|partial_count", physical_plan(rows))
+        assert_same_rows(rows, log.join(sides.filter(F.col("side") == side), "user_id").select(log.columns))
