@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from finishline.functions.actions import action_name, action_order
 from finishline.functions.clock import period_number, period_start
 from finishline.operators.ordered import predecessors
-from finishline.operators.skew import Stage, collapse_copies, expand_copies, lookup_join
+from finishline.operators.skew import HOT_KEY_ROWS, Stage, collapse_copies, expand_copies, heaviest_keys, lookup_join
 from finishline.schema import HOUR, LOG_NUMBERS, MINUTE
 
 _SCOPES = {"gap_by_user": ["user_id"], "gap_by_step": ["user_id", "step_id"]}
@@ -42,21 +42,34 @@ def _all_rows(originals: DataFrame, copies: DataFrame) -> DataFrame:
     return rows.withColumn("action", action_name("action_order")).drop("action_order")
 
 
-def with_user_gaps(interactions: DataFrame, block_seconds: int = HOUR) -> DataFrame:
+def with_user_gaps(interactions: DataFrame, block_seconds: int = HOUR, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add the seconds since the user's previous row, ``gap_by_user``, and since that on the step, ``gap_by_step``.
 
     Rows are ordered by time, action rank and step; a first row has a null gap. ``further_copy`` marks
     all but the first of identical rows. Unknown actions become null and ``log`` is dropped; columns
     that follow from the user or the step pass through.
+
+    A user with over ``hot_key_rows`` rows has their copies set aside and is cut into blocks of ``block_seconds``. Any
+    other user is one block, and is shuffled once. ``interactions`` is read more than once, so it should be stored.
     """
-    distinct = _distinct_rows(interactions)
+    hot_users = heaviest_keys(interactions.groupBy("user_id").count(), ["user_id"], hot_key_rows)
+    distinct = _distinct_rows(interactions.join(hot_users, "user_id", "left_semi").select(*interactions.columns))
     rows = distinct.withColumn("block", period_number("timestamp", block_seconds))
-    padded, gaps = rows, {}
-    for name, keys in _SCOPES.items():
+    others = _ranked(interactions.join(hot_users, "user_id", "left_anti"))
+    padded = rows.unionByName(others.withColumns({"copies": F.lit(1), "block": F.lit(0)}))
+    for keys in _SCOPES.values():
         padded = padded.unionByName(predecessors(rows, keys, "block", ["timestamp"]), allowMissingColumns=True)
-        in_order = Window.partitionBy(*keys, "block").orderBy("timestamp", "action_order", "step_id")
-        gaps[name] = _seconds_since_previous(in_order)
-    originals = padded.repartition("user_id", "block").withColumns({**gaps, "further_copy": F.lit(False)})
+
+    on_step = Window.partitionBy("user_id", "block", "step_id").orderBy("timestamp", "action_order")
+    # Both windows must take the same one of identical rows for the original.
+    by_user = Window.partitionBy("user_id", "block").orderBy("timestamp", "action_order", "step_id", "further_copy")
+    step_gap = _seconds_since_previous(on_step)
+    repeats = step_gap.eqNullSafe(0) & F.lag("action_order").over(on_step).eqNullSafe(F.col("action_order"))
+    originals = (
+        padded.repartition("user_id", "block")
+        .withColumns({"gap_by_step": step_gap, "further_copy": repeats})
+        .select(*padded.columns, _seconds_since_previous(by_user).alias("gap_by_user"), "gap_by_step", "further_copy")
+    )
     return _all_rows(originals, _further_copies(distinct).withColumns(dict.fromkeys(GAPS, F.lit(0))))
 
 
