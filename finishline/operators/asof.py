@@ -93,27 +93,28 @@ def _arrivals(stays: DataFrame) -> DataFrame:
     return stays.select(*_PAIR, F.col("arrived").alias("timestamp"))
 
 
-def _contenders(stays: DataFrame) -> DataFrame:
+def _contenders(stays: DataFrame, stage: Stage) -> DataFrame:
     """The steps' users who can ever have had the most rows there: usually a handful per step.
 
     Whoever does not reach, even in the end, the rows of someone who had already left the step for
     good when they arrived was never in the lead. Leaving them out changes no result.
+
+    That time depends only on the step and the number of rows, so it is looked up in a far smaller table.
     """
-    hours = F.array(period_number("arrived", HOUR), period_number("left", HOUR))
-    ends = stays.select(*_PAIR, "rows", F.posexplode(hours).alias("has_left", "hour"))
-    earlier_hours = Window.partitionBy("step_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    records = (
-        ends.groupBy("step_id", "hour")
-        .agg(F.max(F.when(F.col("has_left") == 1, F.col("rows"))).alias("record"))
-        .withColumn("record", F.coalesce(F.max("record").over(earlier_hours), F.lit(0)))
+    keys = ["step_id", "rows"]
+    longer_stays = Window.partitionBy("step_id").orderBy(F.desc("rows")).rowsBetween(Window.unboundedPreceding, -1)
+    lengths = stays.groupBy(*keys).agg(F.min("left").alias("left"), F.count("*").alias("count"))
+    lengths = stage(lengths.select(*keys, "count", F.min("left").over(longer_stays).alias("outdone")))
+    return (
+        lookup_join(stays, lengths.drop("count"), keys, sizes=lengths)
+        .filter(F.col("arrived") <= F.coalesce("outdone", "arrived"))
+        .select(*_PAIR, F.col("rows").alias("count"))
     )
-    arrivals = ends.filter(F.col("has_left") == 0).join(records, ["step_id", "hour"])
-    return arrivals.filter(F.col("rows") >= F.col("record")).select(*_PAIR, F.col("rows").alias("count"))
 
 
 def _standings(interactions: DataFrame, stays: DataFrame, stage: Stage) -> DataFrame:
     """Each contender's standing on a step over time. It only grows, so the best one so far is the modal user's."""
-    contenders = stage(_contenders(stays))
+    contenders = stage(_contenders(stays, stage))
     contending = lookup_join(interactions, contenders.drop("count"), _PAIR, sizes=contenders)
     per_second = contending.groupBy(*_PAIR, "timestamp").agg(F.count("*").alias("rows"))
     so_far = running_totals(per_second, _PAIR, ["timestamp"], period_number("timestamp", DAY), {"rows": F.sum})

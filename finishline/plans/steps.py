@@ -1,7 +1,5 @@
 """Jobs on the steps of the course: their funnel, their weights, and their state at each user's cutoff."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,7 +85,8 @@ def step_stats_asof(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """For each step that a user touched early, everyone's traffic on it up to that user's cutoff."""
     interactions, workspace = Tables(spark, data_dir).interactions(), Workspace.open(spark, work_dir)
     statistics, stays = asof.ASOF_MEASURES + asof.ASOF_USERS, workspace.write("stays", asof.step_stays(interactions))
-    history = asof.step_history(interactions, statistics, partial(workspace.write, "modal_user_contenders"), stays)
+    names = iter(["stay_lengths", "modal_user_contenders"])
+    history = asof.step_history(interactions, statistics, lambda table: workspace.write(next(names), table), stays)
     return asof.with_step_statistics(asof.steps_touched_early(stays), history)
 
 
