@@ -111,16 +111,20 @@ class BucketedLog:
         self.workspace.write(version, named.hint("rebalance", "_part"), partition_by=["_part"])
         return self._read((f"{version}/_part={part}" for part in self._parts(version) if "added" in part), version)
 
-    def read(self, versions: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
-        """The rows of these finished versions, or only those with the given keys."""
+    def read_buckets(self, versions: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of these finished versions, or of the whole buckets that the keys fall in. No row is shuffled."""
         if not versions:
             raise FileNotFoundError(f"no batch has been applied at {self.workspace.root}")
         layers, buckets = self._layers(versions)
         if keys is None:
             return self._read(chain(*layers.values()), versions[-1])
         touched = keys.select(self._bucket(buckets)).distinct().collect()
-        rows = self._read(chain(*(layers[bucket] for (bucket,) in touched)), versions[-1])
-        return rows.join(keys.select(self.key), self.key, "left_semi")
+        return self._read(chain(*(layers[bucket] for (bucket,) in touched)), versions[-1])
+
+    def read(self, versions: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of these finished versions, or only those with the given keys."""
+        rows = self.read_buckets(versions, keys)
+        return rows if keys is None else rows.join(keys.select(self.key), self.key, "left_semi")
 
 
 class KeyedTable:

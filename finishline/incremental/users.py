@@ -64,7 +64,7 @@ class BaselineFeatureTable(KeyedTable):
 
         changed = self._changed.append(batch_id, cutoffs.join(all_users(seconds), "user_id", "left_semi"))
         if earlier:
-            seconds = seconds.unionByName(self._seconds.read(earlier, changed))
+            seconds = seconds.unionByName(self._seconds.read_buckets(earlier, changed))
         history = lookup_join(seconds, changed, ["user_id"], hashed=True)
         visible = history.filter(F.col("timestamp") <= own_log_cutoff())
         return add_up_counts(visible, cutoffs.columns, event_day()).select("user_id", *BASELINE_FEATURES, *LOG_CUTOFFS)
