@@ -9,6 +9,7 @@ from finishline.functions.actions import logged
 from finishline.functions.clock import period_number
 from finishline.operators.early import early_rows, early_rows_per_log
 from finishline.operators.labels import Completion, with_label
+from finishline.operators.skew import spread
 from finishline.schema import ACTIONS, DAY, EARLY_WINDOW, EVENT
 
 BASELINE_FEATURES = (*ACTIONS, "day")
@@ -58,15 +59,19 @@ def add_up_counts(partial_counts: DataFrame, keys: Sequence[str], day: Column) -
 def features_per_window(interactions: DataFrame, window_days: Sequence[int]) -> DataFrame:
     """The baseline features for several window lengths, all counted from the user's first row in either log.
 
-    The log is counted once per elapsed day; only those counts are repeated for each window.
+    The log is counted once per elapsed day; only those counts are repeated for each window. They are first brought
+    together by user, in partitions that follow the size of the log, so the repeats need no shuffle.
     """
-    longest = max(window_days) * DAY
+    windows, longest = sorted(set(window_days)), max(window_days) * DAY
     days_needed = F.ceil((F.col("timestamp") - F.col("cutoff") + longest) / DAY)
     counts = (
         early_rows(interactions, longest)
         .groupBy("user_id", days_needed.alias("days_needed"), event_day().alias("event_day"))
         .agg(*action_counts())
-        .withColumn("window_days", F.explode(F.lit(sorted(set(window_days)))))
+    )
+    repeated = (
+        spread(counts, "user_id", growth=len(windows))
+        .withColumn("window_days", F.explode(F.lit(windows)))
         .filter(F.col("days_needed") <= F.col("window_days"))
     )
-    return add_up_counts(counts, ["user_id", "window_days"], F.col("event_day"))
+    return add_up_counts(repeated, ["user_id", "window_days"], F.col("event_day"))
